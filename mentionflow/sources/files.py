@@ -15,7 +15,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, missing_ok: boo
     try:
         return spark.read.csv(path, schema=schema, header=True, multiLine=True, escape='"')
     except AnalysisException as err:
-        if missing_ok and _is_missing_path(err):
+        if missing_ok and is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 
@@ -25,12 +25,12 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = cond() if cond else ""
     return name == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
