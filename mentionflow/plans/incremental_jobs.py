@@ -15,6 +15,7 @@ from mentionflow.operators import worklist as wl
 from mentionflow.plans.incremental import RunInputs, Scorer, batch_metrics
 from mentionflow.plans.extraction import MentionExtraction
 from mentionflow.plans.model_jobs import split
+from mentionflow.plans.search_jobs import PHRASES_CTE
 from mentionflow.schemas import QUARANTINE
 from mentionflow.session import scratch_path
 from mentionflow.sources.lists import parse_search_terms
@@ -109,3 +110,38 @@ def search_hits_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = spark.table("staging.search_hits")
     logging.getLogger(__name__).info("staged %d search hits", stored.count())
     return stored
+
+
+# Reference SQL (DuckDB) for the work-list jobs, over the tables as views.
+WORK_LIST_CTE = PHRASES_CTE + """
+, meta AS (
+    SELECT doc_id, any_value(subject_id) AS subject_id, any_value(local_subject_id) AS local_subject_id,
+           any_value(site) AS site, any_value(loaded_at) AS loaded_at, any_value(text) AS text
+    FROM notes GROUP BY doc_id
+), pending AS (
+    SELECT doc_id, subject_id, local_subject_id, site, loaded_at FROM meta
+    WHERE doc_id IN (SELECT doc_id FROM hits) AND doc_id NOT IN (SELECT doc_id FROM processed_notes WHERE doc_id IS NOT NULL)
+), work AS (
+    SELECT row_number() OVER (ORDER BY p.doc_id) AS rn, p.*, m.text FROM pending p JOIN meta m USING (doc_id)
+)
+"""
+PENDING_NOTES_SQL = WORK_LIST_CTE + "SELECT * FROM pending"
+NUMBER_WORK_ITEMS_SQL = WORK_LIST_CTE + "SELECT * FROM work"
+ASSIGN_BATCHES_SQL = WORK_LIST_CTE + """
+SELECT floor((rn - 1) / 10000)::BIGINT AS batch_no, batch_no * 10000 + 1 AS first_rn,
+       batch_no * 10000 + 10001 AS end_rn, count(*) AS n_items
+FROM work GROUP BY 1
+"""
+QUARANTINE_NOTES_SQL = WORK_LIST_CTE + "SELECT doc_id, 'null_text' AS reason FROM work WHERE text IS NULL"
+VALIDATE_NOTES_SQL = """
+WITH d AS (
+    SELECT doc_id, count(*) AS n_rows, bool_or(text IS NULL) AS null_text,
+           bool_or(text IS NOT NULL AND regexp_matches(text, '^[\\s\\x{a0}]*$')) AS blank_text,
+           bool_or(subject_id IS NULL) AS missing_subject
+    FROM notes GROUP BY doc_id
+)
+SELECT doc_id, 'null_text' AS "check", n_rows FROM d WHERE null_text
+UNION ALL SELECT doc_id, 'blank_text', n_rows FROM d WHERE blank_text
+UNION ALL SELECT doc_id, 'missing_subject', n_rows FROM d WHERE missing_subject
+UNION ALL SELECT doc_id, 'repeated_row', n_rows FROM d WHERE n_rows > 1
+"""

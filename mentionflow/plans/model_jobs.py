@@ -142,3 +142,72 @@ def model_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     log.info("selected config %s round %d, saved to %s", best[0], best[1], path)
     table = [(c, r, loss, (c, r) == (best[0], best[1])) for c, r, loss in rows]
     return spark.createDataFrame(table, "config string, round int, val_log_loss double, selected boolean")
+
+
+# Reference SQL (DuckDB) for the label and split jobs, over the tables as views.
+LABELS_CTE = """
+WITH labels(key, label) AS (VALUES
+    ('all other language', 0), ('other person', 0), ('patient', 1), ('direct ancestor', 2),
+    ('other(deployment/travel/etc.)', 0), ('other irrelevant', 0),
+    ('cannot attribute race/ethnicity', 0), ('patient native speaker', 3), ('name', 0),
+    ('patient lived or lives', 4), ('patient_negated', 5), ('patient was born/from', 6),
+    ('patient speaks', 7), ('family member speaks', 0)
+), names(label, class_name) AS (VALUES
+    (0, 'Other'), (1, 'Patient'), (2, 'Direct ancestor'), (3, 'Patient native speaker'),
+    (4, 'Patient lived or lives'), (5, 'Patient_negated'), (6, 'Patient was born/from'),
+    (7, 'Patient speaks')
+), encoded AS (
+    SELECT e.example_id, l.label::INT AS label, n.class_name
+    FROM labelled_examples e
+    LEFT JOIN labels l ON l.key = lower(regexp_replace(e.adjudication, '^\\s+|\\s+$', '', 'g'))
+    LEFT JOIN names n ON n.label = l.label
+), split AS (
+    SELECT example_id, label,
+        CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'valid' ELSE 'test' END AS split
+    FROM (SELECT *, ('0x' || substr(md5('1234:' || example_id), 1, 8))::UBIGINT / 4294967296.0 AS u
+          FROM encoded WHERE label IS NOT NULL)
+), review_labels(key, label) AS (
+    SELECT key, label FROM labels
+    UNION ALL VALUES ('other location (deployment/travel/etc)', 0), ('other', 0)
+), pairs AS (
+    SELECT n.class_name AS label, p.prediction
+    FROM instance_annotations a
+    JOIN review_labels r ON r.key = lower(trim(a.annotated_prediction))
+    JOIN names n ON n.label = r.label
+    JOIN (SELECT DISTINCT instance_id, prediction FROM review_mentions) p USING (instance_id)
+)
+"""
+ENCODE_LABELS_SQL = LABELS_CTE + "SELECT example_id, label, class_name FROM encoded"
+SPLIT_EXAMPLES_SQL = LABELS_CTE + "SELECT example_id, label, split FROM split"
+SPLIT_SIZES_SQL = LABELS_CTE + """
+SELECT split, s.label, n.class_name, count(*) AS n FROM split s JOIN names n USING (label)
+GROUP BY split, s.label, n.class_name
+"""
+CONFUSION_COUNTS_SQL = LABELS_CTE + "SELECT label, prediction, count(*) AS n FROM pairs GROUP BY ALL"
+CLASSIFICATION_REPORT_SQL = LABELS_CTE + """
+, classes AS (SELECT label AS c FROM pairs UNION SELECT prediction FROM pairs)
+, per AS (
+    SELECT c AS label,
+        (SELECT count(*) FROM pairs WHERE label = c AND prediction = c) AS tp,
+        (SELECT count(*) FROM pairs WHERE prediction = c) AS predicted,
+        (SELECT count(*) FROM pairs WHERE label = c) AS support
+    FROM classes
+), scored AS (
+    SELECT label, support,
+        CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+        CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, tp
+    FROM per
+), f AS (
+    SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                   ELSE 2 * precision * recall / (precision + recall) END AS f1
+    FROM scored
+)
+SELECT label, precision, recall, f1, support FROM f
+UNION ALL
+SELECT 'accuracy', sum(tp) / sum(support), sum(tp) / sum(support), sum(tp) / sum(support), sum(support) FROM f
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM f
+"""

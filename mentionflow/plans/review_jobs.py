@@ -166,3 +166,178 @@ def review_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subject_verdict_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject-level verdict counts per subject."""
     return rv.subject_verdict_counts(read_table(spark, tables_dir, "subject_annotations"))
+
+
+# Reference SQL (DuckDB) stating what the review jobs return, over the tables as views.
+REVIEW_ROWS_CTE = """
+WITH rm AS (
+    SELECT * EXCLUDE (_r) FROM (
+        SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY doc_id) AS _r
+        FROM review_mentions) WHERE _r = 1
+), ns AS (
+    SELECT doc_id, min(subject_id) AS note_subject_id FROM notes
+    WHERE subject_id IS NOT NULL GROUP BY doc_id
+), rows AS (
+    SELECT rm.instance_id, coalesce(rm.subject_id, ns.note_subject_id) AS subject_id,
+           rm.norm_term, rm.category1, rm.prediction, rm.probability,
+           rm.marker_context AS snippet, rm.excluded_term
+    FROM rm LEFT JOIN ns USING (doc_id)
+), filtered AS (
+    SELECT * FROM rows
+    WHERE norm_term IN ('veloran', 'tashiki') AND category1 IN ('Archipelago', 'Atoll')
+      AND prediction IN ('Patient', 'Direct ancestor') AND probability BETWEEN 0.5 AND 0.9
+), counts AS (
+    SELECT subject_id, category1, prediction, count(*) AS n FROM rows GROUP BY ALL
+), cat_pivot AS (
+    SELECT subject_id, prediction,
+        sum(CASE WHEN category1 = 'Archipelago' THEN n ELSE 0 END)::BIGINT AS archipelago,
+        sum(CASE WHEN category1 = 'Atoll' THEN n ELSE 0 END)::BIGINT AS atoll,
+        sum(CASE WHEN category1 = 'Mainland' THEN n ELSE 0 END)::BIGINT AS mainland,
+        sum(CASE WHEN category1 = 'Highland' THEN n ELSE 0 END)::BIGINT AS highland,
+        sum(CASE WHEN category1 = 'Coastal' THEN n ELSE 0 END)::BIGINT AS coastal,
+        sum(CASE WHEN category1 = 'Mixed' THEN n ELSE 0 END)::BIGINT AS mixed,
+        sum(CASE WHEN category1 IS NULL THEN n ELSE 0 END)::BIGINT AS uncategorized
+    FROM counts WHERE subject_id IS NOT NULL GROUP BY subject_id, prediction
+), chosen AS (
+    SELECT subject_id, count(*) AS n_rows FROM filtered WHERE subject_id IS NOT NULL GROUP BY subject_id
+), pages AS (
+    SELECT subject_id, category1, prediction, instance_id, pos,
+           ceil(pos / 10)::INT AS page, ceil(n / 10)::INT AS total_pages
+    FROM (SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY subject_id, category1, prediction) AS n
+          FROM rows WHERE subject_id IS NOT NULL
+          WINDOW w AS (PARTITION BY subject_id, category1, prediction ORDER BY instance_id))
+), html AS (
+    SELECT instance_id, '<pre>' || regexp_replace(regexp_replace(
+        replace(replace(replace(snippet, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+        '\\[TERM\\]', '<span class="term">', 'gi'), '\\[/TERM\\]', '</span>', 'gi') || '</pre>' AS html
+    FROM rows
+)
+"""
+
+REVIEW_TABLE_SQL = REVIEW_ROWS_CTE + """
+SELECT instance_id, subject_id, norm_term, category1, prediction, probability, snippet FROM rows
+"""
+FILTERED_REVIEW_ROWS_SQL = REVIEW_ROWS_CTE + """
+SELECT instance_id, subject_id, norm_term, category1, prediction, probability, snippet FROM filtered
+"""
+FACET_VALUES_SQL = REVIEW_ROWS_CTE + """
+, p AS (SELECT * FROM rows WHERE probability BETWEEN 0.5 AND 0.9)
+SELECT 'term' AS facet, norm_term AS value, count(*) AS n_rows FROM p
+WHERE category1 IN ('Archipelago', 'Atoll') AND prediction IN ('Patient', 'Direct ancestor')
+  AND norm_term IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'category', category1, count(*) FROM p
+WHERE norm_term IN ('veloran', 'tashiki') AND prediction IN ('Patient', 'Direct ancestor')
+  AND category1 IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'prediction', prediction, count(*) FROM p
+WHERE norm_term IN ('veloran', 'tashiki') AND category1 IN ('Archipelago', 'Atoll')
+  AND prediction IS NOT NULL GROUP BY ALL
+"""
+PROBABILITY_RANGE_SQL = REVIEW_ROWS_CTE + """
+SELECT min(probability) AS min_probability, max(probability) AS max_probability, count(*) AS n_rows
+FROM rows WHERE norm_term IN ('veloran', 'tashiki') AND category1 IN ('Archipelago', 'Atoll')
+  AND prediction IN ('Patient', 'Direct ancestor')
+"""
+DISTINCT_SUBJECTS_SQL = REVIEW_ROWS_CTE + "SELECT subject_id, n_rows FROM chosen"
+SUBJECT_COUNTS_SQL = REVIEW_ROWS_CTE + "SELECT subject_id, category1, prediction, n FROM counts"
+CATEGORY_PIVOT_SQL = REVIEW_ROWS_CTE + "SELECT * FROM cat_pivot"
+DRILL_TARGETS_SQL = REVIEW_ROWS_CTE + """
+SELECT subject_id, prediction, category, n FROM (
+    UNPIVOT cat_pivot ON archipelago, atoll, mainland, highland, coastal, mixed, uncategorized
+    INTO NAME col VALUE n)
+JOIN (VALUES ('archipelago', 'Archipelago'), ('atoll', 'Atoll'), ('mainland', 'Mainland'),
+             ('highland', 'Highland'), ('coastal', 'Coastal'), ('mixed', 'Mixed'),
+             ('uncategorized', 'uncategorized')) AS names(col, category) USING (col)
+WHERE n > 0
+"""
+DRILL_DOWN_SQL = REVIEW_ROWS_CTE + """
+SELECT instance_id, snippet, count(*) OVER () AS n_total FROM rows
+WHERE subject_id = 1000000000017 AND category1 = 'Atoll' AND prediction = 'Patient'
+"""
+PAGINATE_SNIPPETS_SQL = REVIEW_ROWS_CTE + "SELECT * FROM pages"
+RENDER_SNIPPETS_SQL = REVIEW_ROWS_CTE + "SELECT instance_id, html FROM html"
+RENDER_PAGES_SQL = REVIEW_ROWS_CTE + """
+SELECT subject_id, category1, prediction, page, count(*)::INT AS n_snippets,
+       string_agg(html, '<hr>' ORDER BY pos) AS html
+FROM pages JOIN html USING (instance_id) GROUP BY subject_id, category1, prediction, page
+"""
+REVIEW_QUEUE_SQL = REVIEW_ROWS_CTE + """
+SELECT instance_id, row_number() OVER (ORDER BY instance_id) AS pos,
+       lag(instance_id) OVER (ORDER BY instance_id) AS prev_instance_id,
+       lead(instance_id) OVER (ORDER BY instance_id) AS next_instance_id
+FROM filtered
+"""
+PREVIEW_SLICE_SQL = REVIEW_ROWS_CTE + """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY instance_id) AS pos, instance_id, subject_id, norm_term,
+           category1, prediction, probability, snippet FROM filtered)
+WHERE pos BETWEEN 21 AND 30
+"""
+INSTANCE_DETAILS_SQL = REVIEW_ROWS_CTE + """
+SELECT instance_id, subject_id, norm_term, category1, prediction, probability FROM rows
+WHERE instance_id IN (SELECT instance_id FROM instance_annotations)
+"""
+SUBJECT_PROFILE_SQL = REVIEW_ROWS_CTE + """
+, s AS (SELECT DISTINCT * FROM subjects WHERE subject_id IN (SELECT subject_id FROM chosen))
+SELECT subject_id, name, father_name, mother_maiden_name,
+    CASE WHEN coalesce(city, state, country) IS NULL THEN NULL ELSE concat_ws(', ', city, state, country) END AS address,
+    CASE WHEN coalesce(birth_city, birth_state) IS NULL THEN NULL ELSE concat_ws(', ', birth_city, birth_state) END AS birthplace,
+    CASE WHEN coalesce(facility_name, facility_city, facility_state) IS NULL THEN NULL
+         ELSE concat_ws(', ', facility_name, facility_city, facility_state) END AS facility
+FROM s
+"""
+SUBJECT_SUMMARY_SQL = REVIEW_ROWS_CTE + """
+SELECT * FROM cat_pivot WHERE subject_id IN (SELECT subject_id FROM chosen)
+"""
+STRUCTURED_LOOKUP_SQL = REVIEW_ROWS_CTE + """
+SELECT subject_id, strc_a, strc_b, strc_c, strc_d, strc_other FROM structured_summary
+WHERE subject_id IN (SELECT subject_id FROM chosen)
+"""
+SUBJECT_SIDE_BY_SIDE_SQL = REVIEW_ROWS_CTE + """
+SELECT r.subject_id, count(*) AS n_mentions,
+    count(*) FILTER (WHERE prediction IN ('Patient', 'Patient native speaker', 'Patient lived or lives',
+                                           'Patient was born/from', 'Patient speaks')) AS n_patient,
+    count(*) FILTER (WHERE prediction = 'Patient_negated') AS n_negated,
+    count(*) FILTER (WHERE excluded_term <> 'None') AS n_flagged,
+    any_value(s.strc_a) AS strc_a, any_value(s.strc_b) AS strc_b, any_value(s.strc_c) AS strc_c,
+    any_value(s.strc_d) AS strc_d, any_value(s.strc_other) AS strc_other
+FROM rows r LEFT JOIN structured_summary s USING (subject_id)
+WHERE r.subject_id IS NOT NULL GROUP BY r.subject_id
+"""
+INSTANCE_REVIEW_STATUS_SQL = REVIEW_ROWS_CTE + """
+SELECT instance_id, subject_id,
+    CASE WHEN instance_id IN (SELECT instance_id FROM instance_annotations) THEN 'Reviewed'
+         ELSE 'Unreviewed' END AS status
+FROM rows
+"""
+SUBJECT_REVIEW_STATUS_SQL = REVIEW_ROWS_CTE + """
+, v AS (SELECT TRY_CAST(trim(subject_id) AS BIGINT) AS subject_id, count(*) AS n FROM subject_annotations
+        GROUP BY 1)
+SELECT s.subject_id, CASE WHEN coalesce(v.n, 0) > 0 THEN 'Reviewed' ELSE 'Unreviewed' END AS status,
+       coalesce(v.n, 0) AS n_verdicts
+FROM (SELECT DISTINCT subject_id FROM rows WHERE subject_id IS NOT NULL) s LEFT JOIN v USING (subject_id)
+"""
+REVIEW_PROGRESS_SQL = """
+SELECT lower(trim(annotator)) AS annotator, count(*) AS n,
+    count(*) FILTER (WHERE affirmed = 1) AS n_affirmed, count(*) FILTER (WHERE affirmed = 0) AS n_rejected,
+    count(*) FILTER (WHERE affirmed IS NULL) AS n_unknown
+FROM instance_annotations GROUP BY 1
+"""
+REVIEW_COVERAGE_SQL = REVIEW_ROWS_CTE + """
+SELECT category1, prediction, count(*) AS n_mentions,
+    count(*) FILTER (WHERE instance_id IN (SELECT instance_id FROM instance_annotations)) AS n_reviewed,
+    n_reviewed / n_mentions AS reviewed_share
+FROM rows GROUP BY ALL
+"""
+SUBJECT_VERDICT_COUNTS_SQL = """
+SELECT subject_id,
+    count(*) FILTER (WHERE v = 'documented') AS documented,
+    count(*) FILTER (WHERE v = 'suggested') AS suggested,
+    count(*) FILTER (WHERE v = 'unclear') AS unclear,
+    count(*) FILTER (WHERE v = 'negated') AS negated,
+    count(*) FILTER (WHERE v IS NULL OR v NOT IN ('documented', 'suggested', 'unclear', 'negated')) AS invalid
+FROM (SELECT TRY_CAST(trim(subject_id) AS BIGINT) AS subject_id, lower(trim(verdict)) AS v
+      FROM subject_annotations)
+WHERE subject_id IS NOT NULL GROUP BY subject_id
+"""
