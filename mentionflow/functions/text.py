@@ -33,6 +33,10 @@ def strip_whitespace(c) -> Column:
     return F.regexp_replace(col_(c), F.lit(f"^{WS}+|{WS}+\\z"), F.lit(""))
 
 
+def lstrip_whitespace(c) -> Column:
+    return F.regexp_replace(col_(c), F.lit(f"^{WS}+"), F.lit(""))
+
+
 def rstrip_whitespace(c) -> Column:
     return F.regexp_replace(col_(c), F.lit(f"{WS}+\\z"), F.lit(""))
 

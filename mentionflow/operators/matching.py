@@ -60,52 +60,104 @@ def any_rule_pattern(rules: tuple[Rule, ...]) -> str | None:
     return "|".join(f"(?:{r.pattern})" for r in rules)
 
 
-def rule_hits(sentence: Column, rules: tuple[Rule, ...]) -> Column:
+# Short strings on which a rule is tried before a run: a rule with a zero-length match here would
+# let nearly every sentence through the combined pre-filter, so it is evaluated on its own.
+ZERO_LENGTH_PROBES = ("", "a", "a b", "ab. Cd", "1 2")
+
+_RULE_HITS = f"array<struct<rule_id:int,tag:string,has_empty:boolean,hits:array<{_HIT}>>>"
+
+
+def zero_length_suspects(spark, rules: tuple[Rule, ...]) -> set[int]:
+    """Ids of rules that yield a zero-length match on the probe strings (one tiny query)."""
+    if not rules:
+        return set()
+    probes = F.array(*[F.lit(p) for p in ZERO_LENGTH_PROBES])
+    exprs = [
+        F.exists(probes, _probe_has_empty(r.pattern)).alias(str(r.rule_id)) for r in rules
+    ]
+    row = spark.range(1).select(*exprs).first().asDict()
+    return {int(k) for k, v in row.items() if v}
+
+
+def _probe_has_empty(pattern: str):
+    return lambda x: F.array_contains(F.regexp_extract_all(x, F.lit(pattern), 0), F.lit(""))
+
+
+def _located(sentence: Column, rule: Rule) -> Column:
+    """(rule_id, tag, has_empty, hits) of one rule in a sentence it matches."""
+    wrapped = "((?s:.*?))(?:" + rule.pattern + ")"
+    full = F.regexp_extract_all(sentence, F.lit(wrapped), 0)
+    skipped = F.regexp_extract_all(sentence, F.lit(wrapped), 1)
+    has_empty = F.exists(
+        F.zip_with(full, skipped, lambda f, s: F.length(f) == F.length(s)), lambda e: e
+    )
+    return F.struct(
+        F.lit(rule.rule_id).cast("int").alias("rule_id"),
+        F.lit(rule.tag).alias("tag"),
+        has_empty.alias("has_empty"),
+        F.when(has_empty, F.array().cast(f"array<{_HIT}>"))
+        .otherwise(_positions(full, skipped))
+        .alias("hits"),
+    )
+
+
+def _suspect(sentence: Column, rule: Rule) -> Column:
+    """Like ``_located`` for a rule that may match the empty string: a linear find-all decides
+    whether it matched, and whether emptily, before any positions are computed."""
+    texts = F.regexp_extract_all(sentence, F.lit(rule.pattern), 0)
+    has_empty = F.array_contains(texts, F.lit(""))
+    return F.when(
+        F.size(texts) > 0,
+        F.when(
+            has_empty,
+            F.struct(
+                F.lit(rule.rule_id).cast("int").alias("rule_id"),
+                F.lit(rule.tag).alias("tag"),
+                F.lit(True).alias("has_empty"),
+                F.array().cast(f"array<{_HIT}>").alias("hits"),
+            ),
+        ).otherwise(_located(sentence, rule)),
+    )
+
+
+def rule_hits(sentence: Column, rules: tuple[Rule, ...], suspects: set[int] = frozenset()) -> Column:
     """Array of (rule_id, tag, has_empty, hits) for the rules that match ``sentence``.
 
     ``has_empty`` marks a zero-length match in this sentence; such a rule is invalid everywhere,
-    so its hits are not located (which would cost one entry per word boundary).
+    so its hits are not located (which would cost one entry per word boundary). Regular rules sit
+    behind one combined ``rlike``; ``suspects`` are tried on every sentence.
     """
-    per_rule = []
-    for r in rules:
-        wrapped = "((?s:.*?))(?:" + r.pattern + ")"
-        full = F.regexp_extract_all(sentence, F.lit(wrapped), 0)
-        skipped = F.regexp_extract_all(sentence, F.lit(wrapped), 1)
-        has_empty = F.exists(
-            F.zip_with(full, skipped, lambda f, s: F.length(f) == F.length(s)), lambda e: e
-        )
-        per_rule.append(
-            F.when(
-                sentence.rlike(r.pattern),
-                F.struct(
-                    F.lit(r.rule_id).cast("int").alias("rule_id"),
-                    F.lit(r.tag).alias("tag"),
-                    has_empty.alias("has_empty"),
-                    F.when(has_empty, F.array().cast(f"array<{_HIT}>"))
-                    .otherwise(_positions(full, skipped))
-                    .alias("hits"),
-                ),
-            )
-        )
-    if not per_rule:
-        return F.array().cast(
-            f"array<struct<rule_id:int,tag:string,has_empty:boolean,hits:array<{_HIT}>>>"
-        )
-    return F.filter(F.array(*per_rule), lambda x: x.isNotNull())
-
-
-def candidate_sentences(sentences: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, Observation]:
+    regular = tuple(r for r in rules if r.rule_id not in suspects)
+    odd = tuple(r for r in rules if r.rule_id in suspects)
+    empty = F.array().cast(_RULE_HITS)
+    parts = []
+    if regular:
+        block = F.array(*[F.when(sentence.rlike(r.pattern), _located(sentence, r)) for r in regular])
+        combined = any_rule_pattern(regular)
+        parts.append(block if combined is None else F.when(sentence.rlike(combined), block).otherwise(empty))
+    if odd:
+        parts.append(F.array(*[_suspect(sentence, r) for r in odd]))
+    if not parts:
+        return empty
+    joined = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return F.filter(joined, lambda x: x.isNotNull())
+
+
+def candidate_sentences(
+    sentences: DataFrame, rules: tuple[Rule, ...], suspects: set[int] = frozenset()
+) -> tuple[DataFrame, Observation]:
     """Sentences with at least one located match, and an observation of rules with empty matches.
 
     The observation is filled by the first action on the returned frame, over every sentence
-    that any rule matches; ``invalid_rule_ids`` reads it.
+    that any rule matches; ``invalid_rule_ids`` reads it. Without suspect rules, sentences that
+    no rule matches are dropped by one combined ``rlike`` before anything else is computed.
     """
     sentence = F.col("sentence")
     out = sentences
     combined = any_rule_pattern(rules)
-    if combined is not None:
+    if combined is not None and not suspects:
         out = out.where(sentence.rlike(combined))
-    out = out.withColumn("rule_hits", rule_hits(sentence, rules))
+    out = out.withColumn("rule_hits", rule_hits(sentence, rules, suspects))
     observation = Observation("zero_length_rules")
     flags = [F.max(_empty_match_of(r.rule_id)).alias(str(r.rule_id)) for r in rules] or [
         F.count(F.lit(1)).alias("rows")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.functions.html import render_snippet
 from mentionflow.functions.text import strip_whitespace
+from mentionflow.operators.joins import bounded_broadcast
 from mentionflow.operators.ordering import dense_rank_positions, grouped_positions
 
 REVIEW_COLUMNS = (
@@ -41,19 +42,25 @@ def review_rows(review_mentions: DataFrame, notes: DataFrame) -> DataFrame:
     column ``excluded_term`` is kept for roll-ups; ``review_table`` projects it away.
     """
     mentions = review_mentions.dropDuplicates(["instance_id"])
+    cols = [
+        "instance_id", "subject_id", "norm_term", "category1", "prediction", "probability",
+        F.col("marker_context").alias("snippet"), "excluded_term",
+    ]
+    known = mentions.where(F.col("subject_id").isNotNull()).select(*cols)
+    unknown = mentions.where(F.col("subject_id").isNull())
+    # Only notes of mentions without a subject are looked up, so the notes table is filtered
+    # (by a broadcast key list when it is small enough) before anything is shuffled.
+    needed = bounded_broadcast(unknown.select("doc_id").distinct())
     note_subjects = (
         notes.select("doc_id", F.col("subject_id").alias("note_subject_id"))
         .where(F.col("note_subject_id").isNotNull())
+        .join(needed, "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
     )
-    joined = mentions.join(note_subjects, "doc_id", "left")
-    return joined.select(
-        "instance_id",
-        F.coalesce("subject_id", "note_subject_id").alias("subject_id"),
-        "norm_term", "category1", "prediction", "probability",
-        F.col("marker_context").alias("snippet"),
-        "excluded_term",
+    resolved = unknown.join(note_subjects, "doc_id", "left").withColumn(
+        "subject_id", F.col("note_subject_id")
     )
+    return known.unionByName(resolved.select(*cols))
 
 
 def review_table(rows: DataFrame) -> DataFrame:

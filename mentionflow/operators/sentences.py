@@ -21,7 +21,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionflow.functions.text import NON_WS, WS, rstrip_whitespace
+from mentionflow.functions.text import NON_WS, WS, lstrip_whitespace, rstrip_whitespace
 from mentionflow.session import default_partitions
 
 # Whitespace blocks that always end a sentence (checked as substrings of a whitespace run).
@@ -84,10 +84,20 @@ def sentence_frame(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, radius: in
     )
     chunk = chunk_pattern(max_len)
     by_piece = notes.select("doc_id", F.posexplode(pieces).alias("piece_no", "p"))
-    chunks = F.zip_with(
-        F.regexp_extract_all("p.piece", F.lit(chunk), 1),
-        F.regexp_extract_all("p.piece", F.lit(chunk), 2),
-        lambda gap, body: F.struct(F.length(gap).alias("gap_len"), body.alias("body")),
+    piece = F.col("p.piece")
+    # Only the first piece can start with whitespace (breaks absorb whole whitespace runs), and
+    # most pieces fit in one sentence: those skip the chunking regex.
+    body = F.when(F.col("piece_no") == 0, lstrip_whitespace(piece)).otherwise(piece)
+    single = F.array(F.struct((F.length(piece) - F.length(body)).alias("gap_len"), body.alias("body")))
+    tiled = F.zip_with(
+        F.regexp_extract_all(piece, F.lit(chunk), 1),
+        F.regexp_extract_all(piece, F.lit(chunk), 2),
+        lambda gap, b: F.struct(F.length(gap).alias("gap_len"), b.alias("body")),
+    )
+    chunks = (
+        F.when(F.length(body) == 0, F.array().cast("array<struct<gap_len:int,body:string>>"))
+        .when(F.length(body) <= max_len, single)
+        .otherwise(tiled)
     )
     by_chunk = by_piece.select(
         "doc_id", "piece_no", F.col("p.sep_len").alias("sep_len"),

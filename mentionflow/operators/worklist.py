@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import strip_whitespace
+from mentionflow.operators.joins import bounded_broadcast
 from mentionflow.operators.ordering import dense_rank_positions
 
 METADATA_COLUMNS = ("doc_id", "subject_id", "local_subject_id", "site", "loaded_at")
@@ -30,7 +31,10 @@ def pending_notes(hits: DataFrame, notes: DataFrame, ledger: DataFrame) -> DataF
 def number_work_items(pending: DataFrame, notes: DataFrame) -> DataFrame:
     """rn = 1..N in ascending doc_id order (distributed, no global window), plus the text."""
     numbered = dense_rank_positions(pending.select(*METADATA_COLUMNS), ["doc_id"], "rn")
-    text = notes.select("doc_id", "text").dropDuplicates(["doc_id"])
+    # Only pending notes' text is shuffled: the notes are filtered by the (broadcast when small
+    # enough) pending keys first.
+    keys = bounded_broadcast(numbered.select("doc_id"))
+    text = notes.select("doc_id", "text").join(keys, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return numbered.join(text, "doc_id", "left").select("rn", *METADATA_COLUMNS, "text")
 
 

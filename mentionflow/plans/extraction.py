@@ -30,6 +30,7 @@ from mentionflow.operators.matching import (
     dedupe_spans,
     invalid_rule_ids,
     rule_matches,
+    zero_length_suspects,
 )
 from mentionflow.operators.sentences import MAX_SENTENCE_LEN, distinct_notes, sentence_frame
 from mentionflow.session import materialize
@@ -71,7 +72,8 @@ class MentionExtraction:
 
     @cached_property
     def _materialized(self) -> tuple[DataFrame, set[int]]:
-        cand, observation = candidate_sentences(self.sentences, self.book.mention)
+        suspects = zero_length_suspects(self.notes.sparkSession, self.book.mention)
+        cand, observation = candidate_sentences(self.sentences, self.book.mention, suspects)
         stored = materialize(
             cand.select("doc_id", "sent_num", "sent_start", "sentence", "window", "rule_hits"),
             "candidate-sentences",
