@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionflow.functions.text import strip_whitespace
+from mentionflow.functions.text import NON_WS
 from mentionflow.operators.joins import bounded_broadcast
 from mentionflow.operators.ordering import dense_rank_positions
 
@@ -66,7 +66,8 @@ def validate_notes(notes: DataFrame) -> DataFrame:
     per_doc = notes.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.col("text").isNull()).alias("null_text"),
-        F.max(F.col("text").isNotNull() & (strip_whitespace("text") == "")).alias("blank_text"),
+        # Blank: no non-whitespace character (rlike stops at the first one, so this is cheap).
+        F.max(F.col("text").isNotNull() & ~F.col("text").rlike(NON_WS)).alias("blank_text"),
         F.max(F.col("subject_id").isNull()).alias("missing_subject"),
     ).withColumn("repeated_row", F.col("n_rows") > 1)
     checks = F.array(*[F.when(F.col(c), F.lit(c)) for c in NOTE_CHECKS])

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mentionflow.operators import search
 from mentionflow.operators import worklist as wl
@@ -33,6 +34,7 @@ log = logging.getLogger(__name__)
 
 Scorer = Callable[[DataFrame], DataFrame]
 OUTPUT_COLUMNS = [f.name for f in SCORED_MENTION.fields]
+STORED_MENTION = StructType([*SCORED_MENTION.fields, StructField("batch_id", StringType())])
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
 
@@ -82,8 +84,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    schema = SCORED_MENTION.add("batch_id", "string")
-    return read_parquet_or_empty(spark, path, schema)
+    return read_parquet_or_empty(spark, path, STORED_MENTION)
 
 
 def committed_output(spark: SparkSession, paths: RunPaths) -> DataFrame:
