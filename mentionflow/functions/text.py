@@ -93,3 +93,10 @@ def as_string_set_filter(c, values) -> Column | None:
     if not values:
         return None
     return col_(c).isin(list(values))
+
+
+def decode_label(c, names) -> Column:
+    """'LABEL_<n>' (or a bare integer) to the n-th class name; null when unknown."""
+    idx = F.regexp_replace(col_(c), F.lit("^LABEL_"), F.lit("")).try_cast("int")
+    lookup = F.array(*[F.lit(n) for n in names])
+    return F.when(idx.between(0, len(names) - 1), F.element_at(lookup, idx + 1))

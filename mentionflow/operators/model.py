@@ -100,7 +100,7 @@ class TrainingConfig:
     class_weights: tuple[float, ...]
     patience: int
     max_rounds: int = 50
-    reg_param: float = 0.001
+    reg_param: float = 0.05
     num_features: int = 1 << 15
 
 
@@ -210,6 +210,27 @@ def classify(model: PipelineModel, df: DataFrame, text_col: str = "text") -> Dat
     )
 
 
+def predict_batch_scorer(make_predict_fn, batch_size: int = 256, text_col: str = "marker_context"):
+    """A scorer for a user's own model (for example an ONNX session): ``make_predict_fn`` is run
+    once per executor process and returns a function from a NumPy array of texts to a
+    (n, 8) array of class probabilities. Inference runs in Arrow batches on the executors."""
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    predict = predict_batch_udf(make_predict_fn, return_type=ArrayType(DoubleType()), batch_size=batch_size)
+
+    def score(df: DataFrame) -> DataFrame:
+        probs = predict(F.col(text_col))
+        names = F.array(*[F.lit(n) for n in CLASS_NAMES])
+        return df.withColumn("_p", probs).select(
+            "*",
+            F.element_at(names, F.array_position(F.col("_p"), F.array_max("_p")).cast("int")).alias("prediction"),
+            F.array_max("_p").alias("probability"),
+        ).drop("_p")
+
+    return score
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the pipeline, class names included (they live in its decoding stage)."""
     model.write().overwrite().save(path)

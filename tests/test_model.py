@@ -71,3 +71,34 @@ def test_early_stopping_keeps_the_best_round(spark):
     assert run.losses[run.best_round - 1] == min(run.losses)
     if len(run.losses) < 12:
         assert len(run.losses) - run.best_round == cfg.patience
+
+
+def test_decode_label_and_conform(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from mentionflow.functions.text import decode_label
+    from mentionflow.sources.conform import conform
+
+    df = spark.createDataFrame([("LABEL_1",), ("LABEL_7",), ("LABEL_9",), ("x",)], "raw string")
+    got = [r.name for r in df.select(decode_label("raw", md.CLASS_NAMES).alias("name")).collect()]
+    assert got == ["Patient", "Patient speaks", None, None]
+    out = conform(df, StructType([StructField("label", StringType())]), {"raw": "label"})
+    assert out.columns == ["label"]
+
+
+def test_batch_inference_scorer(spark):
+    import numpy as np
+
+    def make_predict_fn():
+        def predict(texts):
+            out = np.full((len(texts), 8), 0.02)
+            for i, t in enumerate(texts):
+                out[i, 1 if "Patient" in t else 0] = 0.86
+            return out
+        return predict
+
+    score = md.predict_batch_scorer(make_predict_fn, batch_size=4)
+    df = spark.createDataFrame([("a", "Patient is [TERM] oak [/TERM]"), ("b", "Street [TERM] oak [/TERM]")],
+                               "instance_id string, marker_context string")
+    got = {r.instance_id: (r.prediction, round(r.probability, 2)) for r in score(df).collect()}
+    assert got == {"a": ("Patient", 0.86), "b": ("Other", 0.86)}
