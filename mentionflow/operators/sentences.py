@@ -143,3 +143,4 @@ def sentence_frame(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, radius: in
 def split_sentences(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN) -> DataFrame:
     """Numbered sentences of every note with non-null text, once per doc_id."""
     return sentence_frame(distinct_notes(notes), max_len=max_len)
+
