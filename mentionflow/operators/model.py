@@ -8,6 +8,7 @@ names are stored inside the saved pipeline, so a loaded model decodes its own pr
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -161,10 +162,15 @@ class TrainingRun:
 
 
 def train_with_early_stopping(
-    train: DataFrame, valid: DataFrame, config: TrainingConfig
+    train: DataFrame, valid: DataFrame, config: TrainingConfig, parallelism: int = 8
 ) -> TrainingRun:
     """Fit round by round (round r = r optimizer iterations), scoring validation log-loss after
-    each; stop after ``patience`` rounds without a new lowest loss or at ``max_rounds``."""
+    each; stop after ``patience`` rounds without a new lowest loss or at ``max_rounds``.
+
+    Round fits are independent and deterministic, so ``parallelism`` of them run at once (as
+    Spark's tuning tools do); the losses are then read in round order, exactly as if the rounds
+    had run one after another, and speculative rounds past the stop are discarded.
+    """
     features = Pipeline(stages=_feature_stages(config.num_features)).fit(train)
     train_f = _weighted(features.transform(train), config.class_weights).select(
         "features", "label", "weight"
@@ -173,17 +179,30 @@ def train_with_early_stopping(
     evaluator = MulticlassClassificationEvaluator(
         labelCol="label", probabilityCol="probability", metricName="logLoss"
     )
+    has_valid = bool(valid_f.take(1))
+
+    def fit_round(r: int):
+        lr = _classifier(config, r).fit(train_f)
+        loss = evaluator.evaluate(lr.transform(valid_f)) if has_valid else 0.0
+        return lr, loss
+
     losses: list[float] = []
     best, best_round, best_lr = float("inf"), 0, None
-    for r in range(1, config.max_rounds + 1):
-        lr = _classifier(config, r).fit(train_f)
-        loss = evaluator.evaluate(lr.transform(valid_f)) if valid_f.take(1) else 0.0
-        losses.append(loss)
-        log.info("config %s round %d validation log-loss %.6f", config.name, r, loss)
-        if loss < best:
-            best, best_round, best_lr = loss, r, lr
-        elif r - best_round >= config.patience:
-            break
+    stopped = False
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        r = 1
+        while r <= config.max_rounds and not stopped:
+            wave = list(range(r, min(r + parallelism, config.max_rounds + 1)))
+            results = list(pool.map(fit_round, wave))
+            for rnd, (lr, loss) in zip(wave, results):
+                losses.append(loss)
+                log.info("config %s round %d validation log-loss %.6f", config.name, rnd, loss)
+                if loss < best:
+                    best, best_round, best_lr = loss, rnd, lr
+                elif rnd - best_round >= config.patience:
+                    stopped = True
+                    break
+            r = wave[-1] + 1
     train_f.unpersist()
     valid_f.unpersist()
     model = PipelineModel(stages=[*features.stages, best_lr, _decoder()])
