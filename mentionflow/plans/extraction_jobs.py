@@ -188,3 +188,22 @@ def subject_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["repeated_dimension_keys"]
+
+
+def site_yield_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: notes with text, notes with mentions, mentions and flagged mentions, to spot
+    sites whose notes the rules miss or whose contexts are mostly false positives."""
+    notes = read_table(spark, tables_dir, "notes")
+    mentions = extraction(spark, tables_dir).flagged().select("doc_id", "instance_id", "excluded_term")
+    per_note = mentions.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_mentions"),
+        F.count(F.when(F.col("excluded_term") != "None", F.lit(1))).alias("n_flagged"),
+    )
+    sites = notes.where(F.col("text").isNotNull()).select("doc_id", "site").dropDuplicates(["doc_id"])
+    joined = sites.join(per_note, "doc_id", "left")
+    return joined.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n_notes"),
+        F.count("n_mentions").alias("n_notes_with_mentions"),
+        F.coalesce(F.sum("n_mentions"), F.lit(0)).cast("long").alias("n_mentions"),
+        F.coalesce(F.sum("n_flagged"), F.lit(0)).cast("long").alias("n_flagged"),
+    )

@@ -145,3 +145,32 @@ UNION ALL SELECT doc_id, 'blank_text', n_rows FROM d WHERE blank_text
 UNION ALL SELECT doc_id, 'missing_subject', n_rows FROM d WHERE missing_subject
 UNION ALL SELECT doc_id, 'repeated_row', n_rows FROM d WHERE n_rows > 1
 """
+
+
+LATE_AFTER_DAYS = 30
+
+
+def late_notes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes that reached the warehouse more than 30 days after they were written, with the delay
+    and whether the ledger has processed them: the backlog a run picks up late."""
+    notes = read_table(spark, tables_dir, "notes").select("doc_id", "site", "entered_at", "loaded_at")
+    late = notes.dropDuplicates(["doc_id"]).withColumn(
+        "days_late", F.datediff(F.col("loaded_at"), F.col("entered_at"))
+    ).where(F.col("days_late") > LATE_AFTER_DAYS)
+    done = read_table(spark, tables_dir, "processed_notes").select("doc_id").distinct()
+    done = done.withColumn("processed", F.lit(True))
+    return late.join(done, "doc_id", "left").select(
+        "doc_id", "site", "entered_at", "loaded_at", F.col("days_late").cast("int").alias("days_late"),
+        F.coalesce("processed", F.lit(False)).alias("processed"),
+    )
+
+
+LATE_NOTES_SQL = """
+SELECT doc_id, site, entered_at, loaded_at, days_late,
+       doc_id IN (SELECT doc_id FROM processed_notes WHERE doc_id IS NOT NULL) AS processed
+FROM (SELECT doc_id, any_value(site) AS site, any_value(entered_at) AS entered_at,
+             any_value(loaded_at) AS loaded_at,
+             datediff('day', any_value(entered_at)::DATE, any_value(loaded_at)::DATE)::INT AS days_late
+      FROM notes GROUP BY doc_id)
+WHERE days_late > 30
+"""

@@ -26,6 +26,7 @@ CASES = [
     (ij.assign_batches_job, ij.ASSIGN_BATCHES_SQL),
     (ij.quarantine_notes_job, ij.QUARANTINE_NOTES_SQL),
     (ij.validate_notes_job, ij.VALIDATE_NOTES_SQL),
+    (ij.late_notes_job, ij.LATE_NOTES_SQL),
 ]
 
 
@@ -34,3 +35,16 @@ CASES = [
 def test_job_matches_sql(spark, data_root, tables, job, sql):
     tables_dir = os.path.join(data_root, tables)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_site_yield_adds_up(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from mentionflow.plans import extraction_jobs as ej
+
+    sites = ej.site_yield_job(spark, sf0001)
+    totals = sites.agg(F.sum("n_mentions").alias("m"), F.sum("n_notes").alias("n")).first()
+    mentions = ej.extraction(spark, sf0001).mentions.count()
+    notes = spark.read.parquet(os.path.join(sf0001, "notes.parquet")).where("text is not null")
+    assert totals.m == mentions
+    assert totals.n == notes.select("doc_id").distinct().count()
