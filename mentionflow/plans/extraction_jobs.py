@@ -150,9 +150,14 @@ def dimension_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject: notes with mentions, mentions, unflagged mentions, categories, date range."""
+    from mentionflow.operators.categories import MENTION_FIELDS, map_categories
+
     notes = read_table(spark, tables_dir, "notes")
     dim = read_table(spark, tables_dir, "term_categories")
-    mentions = extraction(spark, tables_dir).extract(dim)
+    ex = extraction(spark, tables_dir)
+    # One row per mention (before the category join can repeat it), with the same null rule.
+    flagged = ex.flagged()
+    mentions = flagged.dropna(how="any", subset=[c for c in MENTION_FIELDS if c in flagged.columns])
     meta = (
         notes.select("doc_id", "subject_id", "entered_at")
         .where(F.col("subject_id").isNotNull())
@@ -162,8 +167,8 @@ def subject_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     # note (or per note and category), so a subject that owns a large share of the notes is
     # combined map-side and never gathered into one task.
     per_note = mentions.groupBy("doc_id").agg(
-        F.countDistinct("instance_id").alias("n_ids"),
-        F.countDistinct(F.when(F.col("excluded_term") == "None", F.col("instance_id"))).alias("n_unflagged"),
+        F.count(F.lit(1)).alias("n_ids"),
+        F.count(F.when(F.col("excluded_term") == "None", F.lit(1))).alias("n_unflagged"),
     )
     noted = per_note.join(meta, "doc_id")
     counts = noted.groupBy("subject_id").agg(
@@ -173,7 +178,10 @@ def subject_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("entered_at").alias("first_entered_at"),
         F.max("entered_at").alias("last_entered_at"),
     )
-    note_categories = mentions.where(F.col("category1").isNotNull()).select("doc_id", "category1").distinct()
+    categorised = map_categories(mentions.select("doc_id", "norm_term"), dim)
+    note_categories = (
+        categorised.where(F.col("category1").isNotNull()).select("doc_id", "category1").distinct()
+    )
     categories = (
         note_categories.join(meta.select("doc_id", "subject_id"), "doc_id")
         .groupBy("subject_id")
