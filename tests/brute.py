@@ -1,4 +1,4 @@
-"""Plain-Python statements of the text contracts, used as brute-force oracles in tests."""
+"""Plain-Python statements of the sentence rules, used as brute-force checks in tests."""
 
 import re
 
