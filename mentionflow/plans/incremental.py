@@ -94,13 +94,13 @@ def committed_output(spark: SparkSession, paths: RunPaths) -> DataFrame:
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Replace exactly the ``batch_id`` partitions present in ``df`` (dynamic overwrite)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 def work_list(spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_size: int) -> tuple[DataFrame, RunReport]:
