@@ -102,21 +102,22 @@ def _located(sentence: Column, rule: Rule) -> Column:
 
 
 def _suspect(sentence: Column, rule: Rule) -> Column:
-    """Like ``_located`` for a rule that may match the empty string: a linear find-all decides
-    whether it matched, and whether emptily, before any positions are computed."""
+    """Like ``_located`` for a rule that may match the empty string. When its first match is
+    already empty (the common case for such a rule) one search settles the sentence; otherwise
+    a linear find-all decides before any positions are computed."""
+    matched = sentence.rlike(rule.pattern)
+    first = F.regexp_extract(sentence, rule.pattern, 0)
     texts = F.regexp_extract_all(sentence, F.lit(rule.pattern), 0)
-    has_empty = F.array_contains(texts, F.lit(""))
-    return F.when(
-        F.size(texts) > 0,
-        F.when(
-            has_empty,
-            F.struct(
-                F.lit(rule.rule_id).cast("int").alias("rule_id"),
-                F.lit(rule.tag).alias("tag"),
-                F.lit(True).alias("has_empty"),
-                F.array().cast(f"array<{_HIT}>").alias("hits"),
-            ),
-        ).otherwise(_located(sentence, rule)),
+    empty_hit = F.struct(
+        F.lit(rule.rule_id).cast("int").alias("rule_id"),
+        F.lit(rule.tag).alias("tag"),
+        F.lit(True).alias("has_empty"),
+        F.array().cast(f"array<{_HIT}>").alias("hits"),
+    )
+    return (
+        F.when(matched & (first == ""), empty_hit)
+        .when(matched & F.array_contains(texts, F.lit("")), empty_hit)
+        .when(matched, _located(sentence, rule))
     )
 
 
@@ -158,19 +159,21 @@ def candidate_sentences(
     if combined is not None and not suspects:
         out = out.where(sentence.rlike(combined))
     out = out.withColumn("rule_hits", rule_hits(sentence, rules, suspects))
+    # Ids of rules with an empty match in this sentence; the per-rule flags below are then plain
+    # (code-generated) array lookups rather than one lambda per rule.
+    out = out.withColumn(
+        "_empty_ids",
+        F.transform(F.filter("rule_hits", lambda x: x["has_empty"]), lambda x: x["rule_id"]),
+    )
     observation = Observation("zero_length_rules")
-    flags = [F.max(_empty_match_of(r.rule_id)).alias(str(r.rule_id)) for r in rules] or [
-        F.count(F.lit(1)).alias("rows")
-    ]
-    out = out.observe(observation, *flags)
+    flags = [
+        F.max(F.array_contains("_empty_ids", F.lit(r.rule_id))).alias(str(r.rule_id)) for r in rules
+    ] or [F.count(F.lit(1)).alias("rows")]
+    out = out.observe(observation, *flags).drop("_empty_ids")
     located = F.exists("rule_hits", lambda x: F.size(x["hits"]) > 0)
     return out.where(located), observation
 
 
-def _empty_match_of(rule_id: int) -> Column:
-    return F.exists("rule_hits", lambda x: x["has_empty"] & (x["rule_id"] == F.lit(rule_id)))
-
-
 def invalid_rule_ids(observation: Observation) -> set[int]:
     """Rules that yielded a zero-length match in some sentence, from the observed flags."""
     return {int(k) for k, v in observation.get.items() if k.isdigit() and v}

@@ -102,7 +102,7 @@ class TrainingConfig:
     patience: int
     max_rounds: int = 50
     reg_param: float = 0.05
-    num_features: int = 1 << 15
+    num_features: int = 1 << 16
 
 
 CONFIG_A = TrainingConfig("A", (1, 6, 4, 4, 4, 3, 4, 3), patience=3)
