@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionflow.operators.joins import bounded_broadcast
+from mentionflow.session import spread
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
@@ -19,13 +20,13 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 def note_tokens(notes: DataFrame) -> DataFrame:
     """(doc_id, token): distinct lower-cased tokens of each note (null text gives none)."""
     tokens = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0))
-    return notes.select("doc_id", F.explode(tokens).alias("token"))
+    return spread(notes, "doc_id").select("doc_id", F.explode(tokens).alias("token"))
 
 
 def note_token_positions(notes: DataFrame) -> DataFrame:
     """(doc_id, pos, token) for every token of each note, numbered from 0."""
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0)
-    return notes.select("doc_id", F.posexplode(tokens).alias("pos", "token"))
+    return spread(notes, "doc_id").select("doc_id", F.posexplode(tokens).alias("pos", "token"))
 
 
 def phrase_words(phrases: DataFrame) -> DataFrame:

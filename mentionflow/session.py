@@ -53,3 +53,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for text-heavy stages: the session's shuffle partition setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` only when it has fewer partitions than the target.
+
+    Large inputs already arrive in many splits and are left as they are (no shuffle); a few
+    large files with big row groups would otherwise leave CPU-heavy text work to a few tasks.
+    """
+    n = partitions or default_partitions(df.sparkSession)
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n, key)
+    return df
