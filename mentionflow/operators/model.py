@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import WS_CHARS, strip_whitespace
+from mentionflow.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -275,7 +276,7 @@ def classification_report(pairs: DataFrame) -> DataFrame:
     Works on the confusion counts (at most classes x classes rows), so the pairs table is
     aggregated once and everything after is tiny. An undefined ratio is 0.
     """
-    cm = confusion_counts(pairs).cache()
+    cm = materialize(confusion_counts(pairs), "confusion-counts")
     zero = F.lit(0.0)
     support = cm.groupBy(F.col("label").alias("c")).agg(F.sum("n").alias("support"))
     predicted = cm.groupBy(F.col("prediction").alias("c")).agg(F.sum("n").alias("predicted"))
@@ -296,7 +297,7 @@ def classification_report(pairs: DataFrame) -> DataFrame:
     f1 = F.coalesce(
         F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), zero
     )
-    per = per.withColumn("f1", f1).cache()
+    per = materialize(per.withColumn("f1", f1), "per-class")
     totals = per.agg(
         F.sum("tp").alias("tp"), F.sum("support").alias("total"), F.count(F.lit(1)).alias("k"),
         F.sum("precision").alias("sp"), F.sum("recall").alias("sr"), F.sum("f1").alias("sf"),

@@ -17,7 +17,7 @@ from mentionflow.plans.extraction import MentionExtraction
 from mentionflow.plans.model_jobs import split
 from mentionflow.plans.search_jobs import PHRASES_CTE
 from mentionflow.schemas import QUARANTINE
-from mentionflow.session import scratch_path
+from mentionflow.session import materialize, scratch_path
 from mentionflow.sources.lists import parse_search_terms
 from mentionflow.sources.tables import read_table
 
@@ -85,8 +85,7 @@ def quarantine_notes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per work batch: items, quarantined, matched notes and mentions."""
-    items = work(spark, tables_dir).withColumn("batch_no", wl.batch_no("rn"))
-    items = items.cache()
+    items = materialize(work(spark, tables_dir).withColumn("batch_no", wl.batch_no("rn")), "work-list")
     mentions = MentionExtraction(
         items.where(F.col("text").isNotNull()).select("doc_id", "text"),
         read_table(spark, tables_dir, "rule_lines"),
