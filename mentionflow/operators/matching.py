@@ -13,14 +13,19 @@ invalid; its matches are recognisable in the same pass, so validity costs no sec
 
 from __future__ import annotations
 
+import logging
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import collapse_whitespace, instance_id
 from mentionflow.sources.lists import Rule
 
+log = logging.getLogger(__name__)
+
 _HIT = "struct<start:int,end:int,text:string>"
 
 
@@ -67,6 +72,24 @@ ZERO_LENGTH_PROBES = ("", "a", "a b", "ab. Cd", "1 2")
 _RULE_HITS = f"array<struct<rule_id:int,tag:string,has_empty:boolean,hits:array<{_HIT}>>>"
 
 
+def uncompilable_rules(spark, rules: tuple[Rule, ...]) -> set[int]:
+    """Ids of rules whose pattern Java cannot compile (one tiny query; per rule only on error)."""
+    def compiles(group) -> bool:
+        try:
+            spark.range(1).select(*[F.lit("").rlike(r.pattern) for r in group]).collect()
+            return True
+        except (PySparkException, Py4JJavaError) as err:
+            log.debug("pattern check failed: %s", err)
+            return False
+
+    if not rules or compiles(rules):
+        return set()
+    bad = {r.rule_id for r in rules if not compiles((r,))}
+    if bad:
+        log.warning("ignoring rules that do not compile: %s", sorted(bad))
+    return bad
+
+
 def zero_length_suspects(spark, rules: tuple[Rule, ...]) -> set[int]:
     """Ids of rules that yield a zero-length match on the probe strings (one tiny query)."""
     if not rules:

@@ -30,11 +30,12 @@ from mentionflow.operators.matching import (
     dedupe_spans,
     invalid_rule_ids,
     rule_matches,
+    uncompilable_rules,
     zero_length_suspects,
 )
 from mentionflow.operators.sentences import MAX_SENTENCE_LEN, distinct_notes, sentence_frame
 from mentionflow.session import materialize
-from mentionflow.sources.lists import load_rule_book, split_rule_lines
+from mentionflow.sources.lists import RuleBook, load_rule_book, split_rule_lines
 
 CONTEXT_RADIUS = 2
 
@@ -61,7 +62,16 @@ class MentionExtraction:
     ):
         self.notes = notes
         self.rules = split_rule_lines(rule_lines)
-        self.book = load_rule_book(self.rules)
+        book = load_rule_book(self.rules)
+        spark = notes.sparkSession
+        self.broken = {
+            "mention": uncompilable_rules(spark, book.mention),
+            "exclusion": uncompilable_rules(spark, book.exclusion),
+        }
+        self.book = RuleBook(
+            mention=tuple(r for r in book.mention if r.rule_id not in self.broken["mention"]),
+            exclusion=tuple(r for r in book.exclusion if r.rule_id not in self.broken["exclusion"]),
+        )
         self.max_len = max_len
         self.radius = radius
         self.partitions = partitions
@@ -91,9 +101,15 @@ class MentionExtraction:
         return self._materialized[1]
 
     def parsed_rules(self) -> DataFrame:
-        """Rules with ``valid``: false for a mention rule with a zero-length match."""
-        bad = sorted(self.invalid_rules)
-        invalid = (F.col("rule_set") == "mention") & F.col("rule_id").isin(bad) if bad else F.lit(False)
+        """Rules with ``valid``: false for a mention rule with a zero-length match, and for any
+        rule whose pattern does not compile."""
+        bad = sorted(self.invalid_rules | self.broken["mention"])
+        broken = sorted(self.broken["exclusion"])
+        invalid = F.lit(False)
+        if bad:
+            invalid = invalid | ((F.col("rule_set") == "mention") & F.col("rule_id").isin(bad))
+        if broken:
+            invalid = invalid | ((F.col("rule_set") == "exclusion") & F.col("rule_id").isin(broken))
         return self.rules.select("rule_set", "rule_id", "pattern", "tag", (~invalid).alias("valid"))
 
     def rule_matches(self) -> DataFrame:

@@ -155,3 +155,11 @@ def test_results_ignore_partitioning(spark):
     cols = ["instance_id", "span_start", "span_end", "matched_term"]
     assert sorted(a.mentions.select(*cols).collect()) == sorted(b.mentions.select(*cols).collect())
     assert a.mentions.where(F.col("instance_id").isNull()).count() == 0
+
+
+def test_rules_that_do_not_compile_are_invalid_not_fatal(spark):
+    ex = extraction(spark, ["An oak grew."], mention=(OAK, r"(?i)\b(oak@broken"), exclusion=(r"[z@bad",))
+    rules = {(r.rule_set, r.rule_id): r.valid for r in ex.parsed_rules().collect()}
+    assert rules == {("mention", 1): True, ("mention", 2): False, ("exclusion", 1): False}
+    assert [r.matched_term for r in ex.mentions.collect()] == ["oak"]
+    assert ex.flagged().collect()[0].excluded_term == "None"
