@@ -38,6 +38,32 @@ def number_work_items(pending: DataFrame, notes: DataFrame) -> DataFrame:
     return numbered.join(text, "doc_id", "left").select("rn", *METADATA_COLUMNS, "text")
 
 
+def number_work_keys(pending: DataFrame, notes: DataFrame) -> DataFrame:
+    """Like ``number_work_items`` but without the text: rn, metadata and ``has_text``.
+
+    An incremental run stores this once; the text of each wave of batches is fetched when the
+    wave is processed, so the stored work list never copies note text.
+    """
+    numbered = dense_rank_positions(pending.select(*METADATA_COLUMNS), ["doc_id"], "rn")
+    keys = bounded_broadcast(numbered.select("doc_id"))
+    present = (
+        notes.select("doc_id", F.col("text").isNotNull().alias("has_text"))
+        .join(keys, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max("has_text").alias("has_text"))
+    )
+    return numbered.join(present, "doc_id", "left").select(
+        "rn", *METADATA_COLUMNS, F.coalesce("has_text", F.lit(False)).alias("has_text")
+    )
+
+
+def attach_text(items: DataFrame, notes: DataFrame) -> DataFrame:
+    """Work items with their note text (left join on doc_id; repeated note rows count once)."""
+    keys = bounded_broadcast(items.select("doc_id"))
+    text = notes.select("doc_id", "text").join(keys, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return items.join(text, "doc_id", "left")
+
+
 def batch_no(rn="rn", size: int = BATCH_SIZE):
     col = F.col(rn) if isinstance(rn, str) else rn
     return F.floor((col - 1) / size).cast("long")
@@ -77,5 +103,7 @@ def validate_notes(notes: DataFrame) -> DataFrame:
 
 
 def quarantine(work: DataFrame) -> DataFrame:
-    """Work items that cannot be processed, with the reason (null text)."""
-    return work.where(F.col("text").isNull()).select("doc_id", F.lit("null_text").alias("reason"))
+    """Work items that cannot be processed, with the reason (null text). Accepts a work list
+    with ``text`` or with the ``has_text`` flag."""
+    no_text = ~F.col("has_text") if "has_text" in work.columns else F.col("text").isNull()
+    return work.where(no_text).select("doc_id", F.lit("null_text").alias("reason"))

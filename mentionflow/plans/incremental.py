@@ -114,7 +114,7 @@ def work_list(spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_siz
     hits = search.search_documents(inputs.notes.select("doc_id", "text"), phrases)
     ledger = read_ledger(spark, paths.ledger)
     pending = wl.pending_notes(hits, inputs.notes, ledger)
-    work = wl.number_work_items(pending, inputs.notes).withColumn("batch_no", wl.batch_no("rn", batch_size))
+    work = wl.number_work_keys(pending, inputs.notes).withColumn("batch_no", wl.batch_no("rn", batch_size))
     work.write.mode("overwrite").parquet(paths.work_list)
     stored = spark.read.parquet(paths.work_list)
     report.search_hits = hits.count()
@@ -156,8 +156,8 @@ def run_incremental(
     report.batches = todo
     for start in range(0, len(todo), batches_per_job):
         wave = todo[start:start + batches_per_job]
-        items = work.where(F.col("batch_no").isin(wave))
-        good = items.where(F.col("text").isNotNull())
+        items = work.where(F.col("batch_no").isin(wave) & F.col("has_text"))
+        good = wl.attach_text(items, inputs.notes).where(F.col("text").isNotNull())
         batches = good.select("doc_id", "batch_no")
         scored = (
             score_work_items(good, inputs, scorer)
@@ -194,10 +194,11 @@ def score_work_items(items: DataFrame, inputs: RunInputs, scorer: Scorer) -> Dat
 def batch_metrics(work: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per batch: items, quarantined items, items with mentions and their mentions."""
     per_doc = mentions.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_mentions"))
-    joined = work.select("doc_id", "batch_no", "text").join(per_doc, "doc_id", "left")
+    no_text = ~F.col("has_text") if "has_text" in work.columns else F.col("text").isNull()
+    joined = work.select("doc_id", "batch_no", no_text.alias("no_text")).join(per_doc, "doc_id", "left")
     return joined.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.count(F.when(F.col("text").isNull(), F.lit(1))).alias("n_quarantined"),
+        F.count(F.when(F.col("no_text"), F.lit(1))).alias("n_quarantined"),
         F.count(F.when(F.col("n_mentions") > 0, F.lit(1))).alias("n_matched_notes"),
         F.coalesce(F.sum("n_mentions"), F.lit(0)).cast("long").alias("n_mentions"),
     )

@@ -85,9 +85,12 @@ def quarantine_notes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per work batch: items, quarantined, matched notes and mentions."""
-    items = materialize(work(spark, tables_dir).withColumn("batch_no", wl.batch_no("rn")), "work-list")
+    notes = read_table(spark, tables_dir, "notes")
+    keys = wl.number_work_keys(pending(spark, tables_dir), notes)
+    items = materialize(keys.withColumn("batch_no", wl.batch_no("rn")), "work-list")
+    with_text = wl.attach_text(items.where(F.col("has_text")), notes)
     mentions = MentionExtraction(
-        items.where(F.col("text").isNotNull()).select("doc_id", "text"),
+        with_text.where(F.col("text").isNotNull()).select("doc_id", "text"),
         read_table(spark, tables_dir, "rule_lines"),
     ).mentions.select("doc_id", "instance_id")
     return batch_metrics(items, mentions)
