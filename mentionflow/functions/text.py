@@ -87,13 +87,6 @@ def first_or_default(array, field: str, default: str = "None") -> Column:
     return F.coalesce(F.try_element_at(col_(array), F.lit(1)).getField(field), F.lit(default))
 
 
-def as_string_set_filter(c, values) -> Column | None:
-    """Membership test for a multi-select filter; ``None`` when the filter is unset or empty."""
-    if not values:
-        return None
-    return col_(c).isin(list(values))
-
-
 def decode_label(c, names) -> Column:
     """'LABEL_<n>' (or a bare integer) to the n-th class name; null when unknown."""
     idx = F.regexp_replace(col_(c), F.lit("^LABEL_"), F.lit("")).try_cast("int")

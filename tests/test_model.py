@@ -102,3 +102,14 @@ def test_batch_inference_scorer(spark):
                                "instance_id string, marker_context string")
     got = {r.instance_id: (r.prediction, round(r.probability, 2)) for r in score(df).collect()}
     assert got == {"a": ("Patient", 0.86), "b": ("Other", 0.86)}
+
+
+def test_first_or_default(spark):
+    from mentionflow.functions.text import first_or_default
+
+    df = spark.createDataFrame(
+        [([("oak clinic", "facility")],), ([],), (None,)],
+        "hits array<struct<text:string,tag:string>>",
+    )
+    got = [r.t for r in df.select(first_or_default("hits", "text").alias("t")).collect()]
+    assert got == ["oak clinic", "None", "None"]
