@@ -43,12 +43,17 @@ def break_pattern(blocks=BLANK_LINE_BLOCKS, abbreviations=ABBREVIATIONS) -> str:
     return f"(?={WS})(?:{WS}*(?:{block}){WS}*|(?<=[.!?])(?<!(?i:\\b(?:{abbr}))\\.){WS}+)"
 
 
-def chunk_pattern(max_len: int = MAX_SENTENCE_LEN) -> str:
-    """Regex tiling a piece into (leading whitespace, chunk) pairs of at most ``max_len``."""
+def chunk_pattern(max_len: int = MAX_SENTENCE_LEN, cut_after_limit: bool = False) -> str:
+    """Regex tiling a piece into (leading whitespace, chunk) pairs of at most ``max_len``.
+
+    A long piece is cut at the last whitespace among its first ``max_len`` characters; with
+    ``cut_after_limit`` the whitespace right after them (index ``max_len``) may be used too.
+    """
+    longest_before_cut = max_len - 1 if cut_after_limit else max_len - 2
     return (
         f"(?s)({WS}*)("
         f"{NON_WS}.{{0,{max_len - 1}}}(?={WS}*\\z)"  # the rest fits
-        f"|{NON_WS}.{{0,{max_len - 2}}}(?={WS})"  # cut at the last whitespace that fits
+        f"|{NON_WS}.{{0,{longest_before_cut}}}(?={WS})"  # cut at the last whitespace that fits
         f"|{NON_WS}{{{max_len}}})"  # no whitespace: cut after max_len characters
     )
 
@@ -69,7 +74,9 @@ def distinct_notes(notes: DataFrame, partitions: int | None = None) -> DataFrame
     )
 
 
-def sentence_frame(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, radius: int = 0) -> DataFrame:
+def sentence_frame(
+    notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, radius: int = 0, cut_after_limit: bool = False
+) -> DataFrame:
     """Sentences of every note: doc_id, sent_num, sent_start, sent_end, sentence.
 
     ``notes`` must hold one row per doc_id (see ``distinct_notes``). With ``radius`` > 0 the
@@ -82,7 +89,7 @@ def sentence_frame(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, radius: in
         F.concat(F.array(F.lit("")), F.regexp_extract_all("text", F.lit(brk), 0)),
         lambda piece, sep: F.struct(piece.alias("piece"), F.length(sep).alias("sep_len")),
     )
-    chunk = chunk_pattern(max_len)
+    chunk = chunk_pattern(max_len, cut_after_limit)
     by_piece = notes.select("doc_id", F.posexplode(pieces).alias("piece_no", "p"))
     piece = F.col("p.piece")
     # Only the first piece can start with whitespace (breaks absorb whole whitespace runs), and
@@ -140,7 +147,9 @@ def sentence_frame(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, radius: in
     return out.select(*cols)
 
 
-def split_sentences(notes: DataFrame, max_len: int = MAX_SENTENCE_LEN) -> DataFrame:
+def split_sentences(
+    notes: DataFrame, max_len: int = MAX_SENTENCE_LEN, cut_after_limit: bool = False
+) -> DataFrame:
     """Numbered sentences of every note with non-null text, once per doc_id."""
-    return sentence_frame(distinct_notes(notes), max_len=max_len)
+    return sentence_frame(distinct_notes(notes), max_len=max_len, cut_after_limit=cut_after_limit)
 

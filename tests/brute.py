@@ -40,7 +40,7 @@ def _breaks(text):
     return out
 
 
-def split_sentences(text, max_len=200):
+def split_sentences(text, max_len=200, cut_after_limit=False):
     """List of (start, end_inclusive, sentence)."""
     pieces, pos = [], 0
     for a, b in _breaks(text) + [(len(text), len(text))]:
@@ -54,7 +54,8 @@ def split_sentences(text, max_len=200):
             b -= 1
         while b - a > max_len:
             cut = None
-            for k in range(a + max_len - 1, a, -1):
+            first = a + max_len if cut_after_limit else a + max_len - 1
+            for k in range(first, a, -1):
                 if _is_ws(text[k]):
                     cut = k
                     break

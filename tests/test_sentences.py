@@ -93,3 +93,15 @@ def test_laws_on_delivered_notes(spark, sf001):
         assert all(len(r.sentence) <= 200 for r in got)
         covered = "".join(r.sentence for r in got)
         assert sorted(c for c in covered if not c.isspace()) == sorted(c for c in (text or "") if not c.isspace())
+
+
+def test_cut_may_use_the_whitespace_after_the_limit(spark):
+    text = "a" * 200 + " " + "b" * 10
+    literal = [s for *_, s in sentences(spark, [text])[1]]
+    assert literal == ["a" * 200, "b" * 10]
+    text = "a" * 150 + " " + "c" * 49 + " " + "b" * 10
+    df = notes_df(spark, [text])
+    inclusive = [r.sentence for r in split_sentences(df, cut_after_limit=True).orderBy("sent_num").collect()]
+    assert inclusive == ["a" * 150 + " " + "c" * 49, "b" * 10]
+    assert [s for *_, s in sentences(spark, [text])[1]] == ["a" * 150, "c" * 49 + " " + "b" * 10]
+    assert [s for *_, s in brute.split_sentences(text, cut_after_limit=True)] == inclusive
