@@ -22,6 +22,8 @@ from mentionflow.llm.tables import table
 
 #: Windows start every STRIDE shingles.
 STRIDE = 8
+#: Slots of the table that sorts out most window minima before they are looked up.
+FILTER = 1 << 17
 WORD = re.compile(r"\w+")
 
 
@@ -45,8 +47,8 @@ class ItemSearch:
         for width, members in sorted(groups.items()):
             minima = np.concatenate([self.scrambled(self.items[i][1]).min(axis=1) for i in members])
             order = np.argsort(minima, kind="stable")
-            seen = np.zeros(1 << 20, bool)
-            seen[minima & np.uint64(0xFFFFF)] = True
+            seen = np.zeros(FILTER, bool)
+            seen[minima & np.uint64(FILTER - 1)] = True
             self.groups.append((width, minima[order], np.repeat(members, hashes)[order], seen))
 
     @staticmethod
@@ -75,7 +77,7 @@ class ItemSearch:
                 more = min(reach, width + 1 - reach, low.shape[1] - 1)
                 low = np.minimum(low[:, :-more], low[:, more:])
                 reach += more
-            values = low[seen[low & np.uint64(0xFFFFF)]]
+            values = low[seen[low & np.uint64(FILTER - 1)]]
             if len(values):
                 values = np.unique(values)
                 left, right = np.searchsorted(minima, values), np.searchsorted(minima, values, "right")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 import xxhash
@@ -17,31 +17,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class WordHashes(dict):
+    """Hashes of words, each computed when it is first asked for."""
+
+    def __missing__(self, word) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
 class Shingler:
     """Turns word lists into sets of shingle hashes; remembers about ``limit`` word hashes."""
 
     def __init__(self, size: int = 5, limit: int = 1_000_000):
-        self.size, self.limit, self.known = size, limit, {}
+        self.size, self.limit, self.known = size, limit, WordHashes()
 
-    def hashes(self, words: Iterable) -> np.ndarray:
-        words = list(words)
-        if len(self.known) > self.limit:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh3_64_intdigest(word)
-        return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-
-    def sequence(self, words: Iterable) -> np.ndarray:
+    def sequence(self, words: Sequence) -> np.ndarray:
         """The hash of each shingle in text order; a shorter text is one shingle of all its words."""
-        h = self.hashes(words)
+        if len(self.known) > self.limit:
+            self.known.clear()
+        h = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         size = min(self.size, len(h))
         if not size:
             return h
-        total = np.full(len(h) - size + 1, size, np.uint64)
-        for i in range(size):
-            total = mix(total * STEP + h[i:len(h) - size + 1 + i])
-        return total
+        total = h[:len(h) - size + 1] + np.uint64(size)
+        for i in range(1, size):
+            total = total * STEP + h[i:len(h) - size + 1 + i]
+        return mix(total)
 
-    def distinct(self, words: Iterable) -> np.ndarray:
+    def distinct(self, words: Sequence) -> np.ndarray:
         """The sorted set of shingle hashes."""
         return np.unique(self.sequence(words))
