@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.shingles import Shingler
-from mentionflow.llm.tables import table
+from mentionflow.llm.tables import free_name, table
+from mentionflow.session import materialize
 
 #: Windows start every STRIDE shingles.
 STRIDE = 8
@@ -125,6 +126,16 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     return found.select(F.col("id").cast(kinds[0]).alias(id_col), F.col("item").cast(kinds[1]).alias(item_col), "containment")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, with all their columns.
+
+    Rows with a null id stay. ``options`` are those of :func:`contained_items`.
+    """
+    name = free_name(docs, "contaminated_id")
+    found = contained_items(docs, benchmark, id_col=id_col, **options).select(F.col(id_col).alias(name)).where(F.col(name).isNotNull()).distinct()
+    return docs.join(materialize(found, "contaminated"), F.col(id_col) == F.col(name), "left_anti")
+
+
 def contaminated_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the share of it they hold."""
     return contained_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

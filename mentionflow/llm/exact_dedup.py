@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.hash_filter import repeated
+from mentionflow.llm.hash_filter import hash_filter
 from mentionflow.llm.tables import free_name, table
 from mentionflow.session import materialize
 
@@ -25,8 +25,8 @@ def mark_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     rows = materialize(docs.select(F.col(id_col).alias("id"),
                                    F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)).alias("text_hash")), "text-hashes")
     hashed = F.xxhash64("text_hash")
-    may_repeat = repeated(rows.select(hashed.alias("h")), "h", rows.count())
-    marked = materialize(rows.withColumn("may_repeat", may_repeat(hashed)), "marked-hashes")
+    may_repeat = hash_filter(rows.select(hashed.alias("h")), "h", rows.count(), least=2)
+    marked = materialize(rows.withColumn("may_repeat", may_repeat.column(hashed)), "marked-hashes")
     single = marked.where(~F.col("may_repeat")).select("id", "text_hash", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     several = marked.where("may_repeat").drop("may_repeat")
     # Stored, so that the join below reads both sides through shuffles and Spark can split a hot text.
@@ -44,9 +44,9 @@ def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     """
     name = free_name(docs, "text_hash")
     digest = F.sha2(F.coalesce(text_col, F.lit("")), 256)
-    may_repeat = repeated(docs.select(F.xxhash64(digest).alias("h")), "h", docs.count())
+    may_repeat = hash_filter(docs.select(F.xxhash64(digest).alias("h")), "h", docs.count(), least=2)
     flag = free_name(docs, "may_repeat")
-    rows = docs.withColumn(name, digest).withColumn(flag, may_repeat(F.xxhash64(name)))
+    rows = docs.withColumn(name, digest).withColumn(flag, may_repeat.column(F.xxhash64(name)))
     several = rows.where(F.col(flag))
     keep = several.groupBy(F.col(name).alias("kept_hash")).agg(F.max(id_col).alias("kept_id"))
     stays = several.join(keep, (F.col(name) == F.col("kept_hash")) & F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
