@@ -97,8 +97,8 @@ def _components(rows: DataFrame, members: DataFrame, percent: int, shingle_words
               .agg(F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("found"), F.sum("nodes").alias("nodes"))
               .withColumn("take", F.size("found") - least_shared_sql(percent) + 1).where("take > 0"))
     keys = materialize(rarest.select("node", "n", F.size("found").alias("known"), (F.col("nodes") / F.col("n")).alias("typical"),
-                                     F.explode(F.slice("found", F.lit(1), F.col("take").cast("int"))).alias("x"))
-                       .select("node", "n", "known", "typical", "x.shingle"), "candidate-keys")
+                                     F.posexplode(F.slice("found", F.lit(1), F.col("take").cast("int"))).alias("place", "x"))
+                       .select("node", "n", (F.col("known") - F.col("place")).alias("rest"), "typical", "x.shingle"), "candidate-keys")
 
     # One leader for each document. Copies differ less from their original than from each other, and
     # the original's shingles are the most widespread; it leads all that share a rare shingle with it.
@@ -114,11 +114,11 @@ def _components(rows: DataFrame, members: DataFrame, percent: int, shingle_words
     largest = materialize(per_label.groupBy("shingle").agg(F.count("*").alias("labels"), F.max(F.struct("size", "label")).alias("x"))
                           .where("labels > 1").select("shingle", F.col("x.label").alias("largest")), "mixed-shingles")
     mixed = materialize(grouped.join(largest, "shingle"), "mixed-keys")
-    minor = mixed.where("label <> largest").select("shingle", F.col("node").alias("a"), F.col("n").alias("size_a"), F.col("known").alias("known_a"), F.col("label").alias("label_a"))
-    others = mixed.select("shingle", F.col("node").alias("b"), F.col("n").alias("size_b"), F.col("known").alias("known_b"), F.col("label").alias("label_b"), "largest")
+    minor = mixed.where("label <> largest").select("shingle", F.col("node").alias("a"), F.col("n").alias("size_a"), F.col("rest").alias("rest_a"), F.col("label").alias("label_a"))
+    others = mixed.select("shingle", F.col("node").alias("b"), F.col("n").alias("size_b"), F.col("rest").alias("rest_b"), F.col("label").alias("label_b"), "largest")
     pairs = (minor.join(others, "shingle").where("label_a <> label_b and (label_b = largest or a < b)")
-             # Two sets have no more in common than what either shares with any other.
-             .where(F.least("known_a", "known_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
+             # From their first common shingle on, two sets have no more in common than what either still shares with any other.
+             .where(F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
              .select("a", "size_a", "b", "size_b").distinct())
     return connected_components(links.union(_verified(pairs, sets, percent)))
 
