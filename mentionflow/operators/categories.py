@@ -23,9 +23,9 @@ def repeated_dimension_keys(term_categories: DataFrame) -> DataFrame:
     )
 
 
-def report_repeated_keys(term_categories: DataFrame, sample: int = 20) -> list[str]:
-    """Log (and return a sample of) the repeated dimension keys."""
-    keys = [r["norm_term"] for r in repeated_dimension_keys(term_categories).limit(sample).collect()]
+def report_repeated_keys(term_categories: DataFrame) -> list[str]:
+    """Log and return all repeated dimension keys."""
+    keys = [r["norm_term"] for r in repeated_dimension_keys(term_categories).collect()]
     if keys:
         log.warning("term_categories repeats norm_term values: %s", keys)
     return keys

@@ -59,8 +59,11 @@ def _has_backreference(pattern: str) -> bool:
 
 
 def any_rule_pattern(rules: tuple[Rule, ...]) -> str | None:
-    """One alternation of all rules, usable as a pre-filter; None when it would be unsafe."""
-    if not rules or any(_has_backreference(r.pattern) for r in rules):
+    """One alternation of all rules, usable as a pre-filter; None when it would be unsafe.
+
+    Numbered references would mean other groups in it, and group names might repeat.
+    """
+    if not rules or any(_has_backreference(r.pattern) or re.search(r"\(\?<[A-Za-z]", r.pattern) for r in rules):
         return None
     return "|".join(f"(?:{r.pattern})" for r in rules)
 
@@ -108,9 +111,14 @@ def _probe_has_empty(pattern: str):
 
 def _located(sentence: Column, rule: Rule) -> Column:
     """(rule_id, tag, has_empty, hits) of one rule in a sentence it matches."""
-    wrapped = "((?s:.*?))(?:" + rule.pattern + ")"
-    full = F.regexp_extract_all(sentence, F.lit(wrapped), 0)
-    skipped = F.regexp_extract_all(sentence, F.lit(wrapped), 1)
+    if _has_backreference(rule.pattern):  # the rule's groups must keep their numbers
+        texts = F.regexp_extract_all(sentence, F.lit(rule.pattern), 0)
+        skipped = F.slice(F.split(sentence, rule.pattern, -1), F.lit(1), F.size(texts))
+        full = F.zip_with(skipped, texts, lambda gap, hit: F.concat(gap, hit))
+    else:
+        wrapped = "((?s:.*?))(?:" + rule.pattern + ")"
+        full = F.regexp_extract_all(sentence, F.lit(wrapped), 0)
+        skipped = F.regexp_extract_all(sentence, F.lit(wrapped), 1)
     has_empty = F.exists(
         F.zip_with(full, skipped, lambda f, s: F.length(f) == F.length(s)), lambda e: e
     )

@@ -39,8 +39,8 @@ def break_pattern(blocks=BLANK_LINE_BLOCKS, abbreviations=ABBREVIATIONS) -> str:
     """Regex for a whole whitespace run that ends a sentence."""
     block = "|".join(_java_literal(b) for b in blocks)
     abbr = "|".join(re.escape(a[:-1]) for a in abbreviations)
-    # The leading lookahead rejects non-whitespace positions with one class test.
-    return f"(?={WS})(?:{WS}*(?:{block}){WS}*|(?<=[.!?])(?<!(?i:\\b(?:{abbr}))\\.){WS}+)"
+    # Only the start of a whitespace run is tried, so long runs take linear time.
+    return f"(?<!{WS})(?={WS})(?:{WS}*(?:{block}){WS}*|(?<=[.!?])(?<!(?i:\\b(?:{abbr}))\\.){WS}+)"
 
 
 def chunk_pattern(max_len: int = MAX_SENTENCE_LEN, cut_after_limit: bool = False) -> str:

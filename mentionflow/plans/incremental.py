@@ -18,16 +18,15 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mentionflow.operators import search
 from mentionflow.operators import worklist as wl
 from mentionflow.plans.extraction import EXTRACT_COLUMNS, MentionExtraction
 from mentionflow.schemas import LEDGER, QUARANTINE, SCORED_MENTION
-from mentionflow.sources.files import is_missing_path, read_parquet_or_empty
+from mentionflow.sources.files import read_parquet_or_empty
 from mentionflow.sources.lists import parse_search_terms
 
 log = logging.getLogger(__name__)
@@ -36,6 +35,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 OUTPUT_COLUMNS = [f.name for f in SCORED_MENTION.fields]
 STORED_MENTION = StructType([*SCORED_MENTION.fields, StructField("batch_id", StringType())])
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
+WORK_SUMMARY = StructType([StructField("search_hits", LongType())])
 
 
 @dataclass
@@ -51,6 +51,10 @@ class RunPaths:
     def work_list(self) -> str:
         return f"{self.run_dir.rstrip('/')}/work_list"
 
+    @property
+    def work_summary(self) -> str:
+        return f"{self.run_dir.rstrip('/')}/work_summary"
+
     @property
     def quarantine(self) -> str:
         return f"{self.run_dir.rstrip('/')}/quarantine"
@@ -104,12 +108,17 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 
 
 def work_list(spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_size: int) -> tuple[DataFrame, RunReport]:
-    """The run's numbered work list, computed and stored once, or read back on a restart."""
+    """The run's numbered work list, computed and stored once, or read back on a restart.
+
+    The summary beside it is written last: without one the list may be incomplete, and as no
+    batch starts before, it is built again.
+    """
     report = RunReport()
-    existing = _read_if_present(spark, paths.work_list)
-    if existing is not None:
+    summary = read_parquet_or_empty(spark, paths.work_summary, WORK_SUMMARY).first()
+    if summary:
         log.info("resuming from stored work list %s", paths.work_list)
-        return existing, report
+        report.search_hits = summary["search_hits"]
+        return spark.read.parquet(paths.work_list), report
     phrases = parse_search_terms(inputs.search_terms)
     hits = search.search_documents(inputs.notes.select("doc_id", "text"), phrases)
     ledger = read_ledger(spark, paths.ledger)
@@ -118,18 +127,10 @@ def work_list(spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_siz
     work.write.mode("overwrite").parquet(paths.work_list)
     stored = spark.read.parquet(paths.work_list)
     report.search_hits = hits.count()
+    spark.createDataFrame([(report.search_hits,)], WORK_SUMMARY).coalesce(1).write.mode("overwrite").parquet(paths.work_summary)
     return stored, report
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return None
-        raise
-
-
 def run_incremental(
     spark: SparkSession,
     inputs: RunInputs,
@@ -181,7 +182,7 @@ def run_incremental(
 
 
 def _batch_id_col(run_id: str):
-    return F.concat(F.lit(f"{run_id}-"), F.lpad(F.col("batch_no").cast("string"), 4, "0"))
+    return F.format_string("%s-%04d", F.lit(run_id), F.col("batch_no"))
 
 
 def score_work_items(items: DataFrame, inputs: RunInputs, scorer: Scorer) -> DataFrame:

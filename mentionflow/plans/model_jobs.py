@@ -82,7 +82,7 @@ def model_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "example_id", F.col("prediction").alias("p0"), F.col("probability").alias("q0")
     )
     other = spark.newSession()
-    loaded = md.load_model(path)
+    loaded = md.load_model(path, other)
     examples2 = read_table(other, tables_dir, "labelled_examples").select("example_id", "text")
     after = md.classify(loaded, examples2).select("example_id", "prediction", "probability")
     joined = after.join(before, "example_id")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from mentionflow.functions.text import WS, strip_whitespace
 
 RULE_DELIMITER = "@"
-MAX_RULES = 10_000
 
 
 def parse_search_terms(search_terms: DataFrame) -> DataFrame:
@@ -102,10 +101,8 @@ class RuleBook:
 
 
 def load_rule_book(rules: DataFrame) -> RuleBook:
-    """Collect the parsed rules (configuration, size-checked) into a ``RuleBook``."""
-    rows = rules.select("rule_set", "rule_id", "pattern", "tag").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; split the rule list")
+    """Collect the parsed rules (configuration) into a ``RuleBook``."""
+    rows = rules.select("rule_set", "rule_id", "pattern", "tag").collect()
     by_set: dict[str, list[Rule]] = {"mention": [], "exclusion": []}
     for r in rows:
         by_set.setdefault(r["rule_set"], []).append(Rule(int(r["rule_id"]), r["pattern"], r["tag"]))

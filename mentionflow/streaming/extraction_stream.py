@@ -1,7 +1,7 @@
 """Continuous extraction as note files arrive.
 
 A file stream of notes feeds ``foreachBatch``; every micro-batch runs the incremental run on the
-notes it brings, with a run id derived from the epoch. The stream checkpoint records which files
+notes it brings, with a run id derived from the stream's own id, which lives in its checkpoint, and the epoch. The stream checkpoint records which files
 were consumed; the ledger records which notes were processed. A restarted stream replays an
 unfinished epoch under the same run id, so its batches are rewritten in place (dynamic partition
 overwrite) and already-ledgered notes are skipped: nothing is lost and nothing is written twice.
@@ -9,6 +9,8 @@ overwrite) and already-ledgered notes are skipped: nothing is lost and nothing i
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -38,12 +40,16 @@ def stream_mentions(
         .parquet(notes_dir)
     )
 
+    stream_id: Future[str] = Future()
+
     def process(batch: DataFrame, epoch_id: int) -> None:
-        run_id = f"stream-{epoch_id:06d}"
+        run_id = f"stream-{stream_id.result()}-{epoch_id:06d}"
         inputs = RunInputs(batch, search_terms, rule_lines, term_categories)
         paths = RunPaths(output=output, ledger=ledger, run_dir=f"{runs_dir.rstrip('/')}/{run_id}")
         run_incremental(batch.sparkSession, inputs, paths, run_id, scorer)
 
     writer = notes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    query = writer.start()
+    stream_id.set_result(query.id)
+    return query

@@ -123,10 +123,10 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, tmp_path):
     stream_paths = _paths(tmp_path / "stream", spark)
     inputs = _inputs(spark)
 
-    def start():
+    def start(checkpoint="ckpt"):
         return stream_mentions(
             spark, inbox, notes.schema, inputs.search_terms, inputs.rule_lines, inputs.term_categories,
-            stream_paths.output, stream_paths.ledger, stream_paths.run_dir, os.path.join(base, "ckpt"), _scorer,
+            stream_paths.output, stream_paths.ledger, stream_paths.run_dir, os.path.join(base, checkpoint), _scorer,
         )
 
     start().awaitTermination()
@@ -138,6 +138,10 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, tmp_path):
     ledger = [r.doc_id for r in inc.read_ledger(spark, stream_paths.ledger).collect() if r.batch_id.startswith("stream-")]
     assert sorted(ledger) == [1, 2, 4, 6]
 
+    spark.createDataFrame([(20, 1, 1, "1", T0, "oak")], NOTES).write.parquet(inbox, mode="append")
+    start("another").awaitTermination()
+    assert inc.read_ledger(spark, stream_paths.ledger).where("doc_id = 20").count() == 1
+
 
 def test_work_list_checks(spark):
     from mentionflow.operators import worklist as wl
