@@ -165,8 +165,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", te
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, split, vocabulary = _codec(shared.value, pattern)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
+            for start in range(0, len(batch), 250):
+                part = batch.iloc[start:start + 250]
                 ids = list(codes.texts(split, part["text"].tolist()))
                 decoded = [b"".join(map(vocabulary.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]
                 yield pd.DataFrame({"id": part["id"], "ids": ids, "decoded": decoded})

@@ -100,6 +100,19 @@ def _vote(features: np.ndarray, classes: list[str], machines: dict) -> tuple[np.
     return best, sure[np.arange(len(features)), best]
 
 
+def _classify(features: np.ndarray, families: dict, machines: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The language of each row, by family first, and how sure both steps are."""
+    names = sorted(families)
+    family, sure = _vote(features, names, machines[""])
+    found = np.full(len(features), "", object)
+    for i, name in enumerate(names):
+        if (rows := family == i).any():
+            best, inner = _vote(features[rows], families[name], machines[name])
+            found[rows] = np.array(families[name], object)[best]
+            sure[rows] *= inner
+    return found, sure
+
+
 def predict_languages(docs: DataFrame, model: dict, *, text_col: str = "text", out_col: str = "lang_pred",
                       score_col: str = "score") -> DataFrame:
     """``docs`` with a language and a score from 0 to 1.
@@ -114,17 +127,9 @@ def predict_languages(docs: DataFrame, model: dict, *, text_col: str = "text", o
         families, machines = shared.value["families"], shared.value["machines"]
         lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         known = np.array([bool(families) and t is not None and any(map(str.isalpha, t)) for t in texts], bool)
-        if known.any():
-            features = np.stack([trigram_features(t) for t in texts[known]])
-            names = sorted(families)
-            family, sure = _vote(features, names, machines[""])
-            found = np.full(len(features), "", object)
-            for i, name in enumerate(names):
-                if (rows := family == i).any():
-                    best, inner = _vote(features[rows], families[name], machines[name])
-                    found[rows] = np.array(families[name], object)[best]
-                    sure[rows] *= inner
-            lang[known], score[known] = found, sure
+        for start in range(0, int(known.sum()), 500):  # features take more memory than texts
+            at = np.flatnonzero(known)[start:start + 500]
+            lang[at], score[at] = _classify(np.stack([trigram_features(t) for t in texts.iloc[at]]), families, machines)
         return pd.DataFrame({out_col: lang, score_col: score})
 
     result = free_name(docs, "language")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mentionflow.llm.components import connected_components
 from mentionflow.llm.hash_filter import HashFilter, hash_filter
 from mentionflow.llm.shingles import Shingler
-from mentionflow.llm.tables import free_name, table
+from mentionflow.llm.tables import free_name, small_batches, table
 from mentionflow.session import materialize
 
 
@@ -63,8 +63,8 @@ def linked_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
-        for batch in batches:
-            nodes, sets = zip(*shingle_sets(batch["text"], shingler)) if len(batch) else ((), ())
+        for batch in small_batches(batches):
+            nodes, sets = zip(*shingle_sets(batch["text"], shingler))
             yield pd.DataFrame({"id": batch["id"], "node": nodes, "n": [len(x) for x in sets],
                                 "first": [x[:first_shingles(len(x), percent)].view(np.int64) if len(x) else x.view(np.int64) for x in sets]})
 
@@ -139,7 +139,7 @@ def _whole_sets(rows: DataFrame, wanted: HashFilter, shingle_words: int) -> Data
     """The shingle sets of the nodes that pass a filter; each task gives a node once."""
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, given = Shingler(shingle_words), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for node, found in shingle_sets(batch["text"], shingler):
                 if len(found) and node not in given and wanted.test(np.array([node]))[0]:

@@ -18,7 +18,7 @@ class PieceCodes:
     time only.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[bytes]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list], Sequence[bytes]], limit: int = 300_000):
         self.encode, self.limit, self.codes = encode, limit, {}
 
     def learn(self, pieces: Iterable) -> None:
@@ -31,7 +31,7 @@ class PieceCodes:
         """The ids of ``pieces``, one after the other."""
         return b"".join(map(self.codes.__getitem__, pieces))
 
-    def texts(self, pieces_of: Callable, texts: Sequence, block_chars: int = 4_000_000) -> Iterable[bytes]:
+    def texts(self, pieces_of: Callable, texts: Sequence, block_chars: int = 1_000_000) -> Iterable[bytes]:
         """The ids of each text, in order; works on blocks of texts to bound memory."""
         block, chars = [], 0
         for text in texts:

@@ -113,7 +113,7 @@ class Gains(dict):
         self[word] = gain
         return gain
 
-    def profile(self, text: str | None, limit: int = 1_500_000) -> np.ndarray:
+    def profile(self, text: str | None, limit: int = 500_000) -> np.ndarray:
         """Number and share of windows that gain at least 1, 2, ... bytes, and the text's length."""
         if len(self) > limit:
             self.clear()
