@@ -210,6 +210,18 @@ def invalid_rule_ids(observation: Observation) -> set[int]:
     return {int(k) for k, v in observation.get.items() if k.isdigit() and v}
 
 
+def rules_with_empty_match(sentences: DataFrame, rules: tuple[Rule, ...]) -> set[int]:
+    """Ids of rules with a zero-length match in any ``sentence``: one aggregate over all of them."""
+    if not rules:
+        return set()
+    sentence = F.col("sentence")
+    flags = [
+        F.max(sentence.rlike(r.pattern) & F.array_contains(F.regexp_extract_all(sentence, F.lit(r.pattern), 0), F.lit("")))
+        .alias(str(r.rule_id)) for r in rules
+    ]
+    return {int(k) for k, v in sentences.agg(*flags).first().asDict().items() if v}
+
+
 def _valid(rule_hits_col: Column, invalid: set[int]) -> Column:
     if not invalid:
         return rule_hits_col

@@ -11,6 +11,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -230,22 +231,43 @@ def classify(model: PipelineModel, df: DataFrame, text_col: str = "text") -> Dat
     )
 
 
+def tolerant(predict, attempts: int = 2):
+    """``predict`` for arrays of texts, with a row of NaN for each text it fails on.
+
+    A failing array is tried again, then in halves, so that only the texts at fault are lost.
+    """
+    def tried(texts):
+        for _ in range(attempts):
+            try:
+                return np.asarray(predict(texts), float)
+            except Exception as error:  # whatever a user's model raises
+                log.warning("scoring %d texts failed: %s", len(texts), error)
+        if len(texts) == 1:
+            return np.full((1, len(CLASS_NAMES)), np.nan)
+        half = len(texts) // 2
+        return np.concatenate([tried(texts[:half]), tried(texts[half:])])
+
+    return tried
+
+
 def predict_batch_scorer(make_predict_fn, batch_size: int = 256, text_col: str = "marker_context"):
     """A scorer for a user's own model (for example an ONNX session): ``make_predict_fn`` is run
     once per executor process and returns a function from a NumPy array of texts to a
-    (n, 8) array of class probabilities. Inference runs in Arrow batches on the executors."""
+    (n, 8) array of class probabilities. Inference runs in Arrow batches on the executors. Texts on
+    which the model keeps failing get a null prediction and probability."""
     from pyspark.ml.functions import predict_batch_udf
     from pyspark.sql.types import ArrayType, DoubleType
 
-    predict = predict_batch_udf(make_predict_fn, return_type=ArrayType(DoubleType()), batch_size=batch_size)
+    predict = predict_batch_udf(lambda: tolerant(make_predict_fn()), return_type=ArrayType(DoubleType()), batch_size=batch_size)
 
     def score(df: DataFrame) -> DataFrame:
         probs = predict(F.col(text_col))
+        failed = F.exists("_p", lambda p: p.isNull() | F.isnan(p))
         names = F.array(*[F.lit(n) for n in CLASS_NAMES])
         return df.withColumn("_p", probs).select(
             "*",
-            F.element_at(names, F.array_position(F.col("_p"), F.array_max("_p")).cast("int")).alias("prediction"),
-            F.array_max("_p").alias("probability"),
+            F.when(~failed, F.element_at(names, F.array_position(F.col("_p"), F.array_max("_p")).cast("int"))).alias("prediction"),
+            F.when(~failed, F.array_max("_p")).alias("probability"),
         ).drop("_p")
 
     return score

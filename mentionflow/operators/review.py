@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionflow.functions.html import render_snippet
@@ -39,12 +39,12 @@ def review_rows(review_mentions: DataFrame, notes: DataFrame) -> DataFrame:
     """One row per instance_id of the scored mentions, with the subject resolved.
 
     The subject comes from the mention row, else from a notes row of the same doc_id. The extra
-    column ``excluded_term`` is kept for roll-ups; ``review_table`` projects it away.
+    columns ``excluded_term`` and ``doc_id`` are kept for roll-ups; ``review_table`` drops them.
     """
     mentions = review_mentions.dropDuplicates(["instance_id"])
     cols = [
         "instance_id", "subject_id", "norm_term", "category1", "prediction", "probability",
-        F.col("marker_context").alias("snippet"), "excluded_term",
+        F.col("marker_context").alias("snippet"), "excluded_term", "doc_id",
     ]
     known = mentions.where(F.col("subject_id").isNotNull()).select(*cols)
     unknown = mentions.where(F.col("subject_id").isNull())
@@ -385,3 +385,53 @@ def subject_verdict_counts(subject_annotations: DataFrame) -> DataFrame:
     counts.append(F.count(F.when(F.col("v").isNull(), F.lit(1))).alias("invalid"))
     return parsed.groupBy("subject_id").agg(*counts)
 
+
+def subject_timeline(rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """Mentions per subject, UTC year of the note, category and class, with the year before in which
+    the subject had the same category and class.
+
+    Mentions without a subject, or whose note is unknown or undated, are left out.
+    """
+    days = F.floor(F.unix_seconds("entered_at") / 86_400).cast("int")  # free of the session's time zone
+    dates = notes.select("doc_id", F.year(F.date_from_unix_date(days)).alias("year")).where("year is not null")
+    group = ["subject_id", "category1", "prediction"]
+    counts = (rows.where("subject_id is not null").join(dates.dropDuplicates(["doc_id"]), "doc_id")
+              .groupBy("subject_id", "year", "category1", "prediction").agg(F.count("*").alias("n_mentions")))
+    return counts.withColumn("prev_year", F.lag("year").over(Window.partitionBy(*group).orderBy("year")))
+
+
+def subject_cohort(rows: DataFrame, reviewed: DataFrame, subject_annotations: DataFrame, structured: DataFrame) -> DataFrame:
+    """Subjects with evidence about themselves, per category, after the reviewers' corrections.
+
+    ``reviewed`` has ``instance_id, reviewed_class``, which takes the place of the prediction.
+    ``verdicts`` are the reviewers' verdicts on the subject; ``recorded`` says whether the structured
+    data already holds one of the four main flags.
+    """
+    own = F.coalesce("reviewed_class", "prediction")
+    flagged = F.coalesce(F.col("excluded_term") != "None", F.lit(False))
+    evidence = (rows.where("subject_id is not null").join(reviewed.dropDuplicates(["instance_id"]), "instance_id", "left")
+                .where(own.isin(*PATIENT_CLASSES)).groupBy("subject_id", "category1")
+                .agg(F.count("*").alias("n_evidence"), F.count("reviewed_class").alias("n_reviewed"), F.count_if(flagged).alias("n_flagged")))
+    verdicts = (subject_annotations.select(parsed_subject_id().alias("subject_id"), canonical_verdict().alias("v"))
+                .groupBy("subject_id").agg(F.sort_array(F.collect_set("v")).alias("verdicts")))
+    known = structured.where("1 in (strc_a, strc_b, strc_c, strc_d)").select("subject_id", F.lit(True).alias("known")).distinct()
+    return evidence.join(verdicts, "subject_id", "left").join(known, "subject_id", "left").select(
+        "subject_id", "category1", "n_evidence", "n_reviewed", "n_flagged",
+        F.coalesce("verdicts", F.array().cast("array<string>")).alias("verdicts"), F.coalesce("known", F.lit(False)).alias("recorded"))
+
+
+def publish_mentions(scored: DataFrame, stored: DataFrame, notes: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Review rows after a run's scored mentions replaced stored ones of the same ``instance_id``.
+
+    ``stored`` are review rows. Of several rows of a scored mention, that with the lowest category
+    counts. ``origin`` is run or stored; ``reviewed`` says whether a reviewer's verdict is stored.
+    """
+    values = ["doc_id", "norm_term", "prediction", "probability", "marker_context"]
+    lowest = F.min(F.struct(F.col("category1").isNull().alias("none"), "category1", *values)).alias("x")
+    subjects = notes.where("subject_id is not null").select("doc_id", "subject_id").dropDuplicates(["doc_id"])
+    fresh = (scored.groupBy("instance_id").agg(lowest).select("instance_id", "x.*").join(subjects, "doc_id", "left")
+             .withColumnRenamed("marker_context", "snippet").select(*REVIEW_COLUMNS, F.lit("run").alias("origin")))
+    kept = stored.join(scored.select("instance_id"), "instance_id", "left_anti").select(*REVIEW_COLUMNS, F.lit("stored").alias("origin"))
+    verdicts = annotations.select("instance_id", F.lit(True).alias("has_verdict")).distinct()
+    return (fresh.unionByName(kept).join(verdicts, "instance_id", "left")
+            .withColumn("reviewed", F.coalesce("has_verdict", F.lit(False))).drop("has_verdict"))

@@ -5,6 +5,8 @@ Writes go below the shared checkpoint folder; each job returns what it reads bac
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionflow.session import scratch_path
@@ -12,6 +14,8 @@ from mentionflow.sources import annotations as an
 from mentionflow.sources.catalog import ensure_annotation_tables, load_tables
 from mentionflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 REVIEW_NAMESPACE = "review"
 
 
@@ -21,9 +25,13 @@ def read_stored_annotations_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def save_subject_annotations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subject verdicts saved into an empty subject annotation table; the stored rows."""
-    target = scratch_path(spark, "subject-annotations")
-    an.save_subject_annotations(read_table(spark, tables_dir, "subject_annotations"), target)
+    """Subject verdicts saved into an empty subject annotation table; the stored rows.
+
+    Refused rows are stored in a table of their own, which the log names.
+    """
+    target, refused = scratch_path(spark, "subject-annotations"), scratch_path(spark, "refused-subject-annotations")
+    an.save_subject_annotations(read_table(spark, tables_dir, "subject_annotations"), target).write.parquet(refused)
+    log.info("refused subject verdicts are in %s", refused)
     return an.read_subject_annotations(spark, target)
 
 

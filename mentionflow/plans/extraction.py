@@ -17,6 +17,7 @@ matches, so it is a small fraction of the text, and it cuts the lineage for the
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ from mentionflow.operators.matching import (
     dedupe_spans,
     invalid_rule_ids,
     rule_matches,
+    rules_with_empty_match,
     uncompilable_rules,
     zero_length_suspects,
 )
@@ -45,11 +47,25 @@ EXTRACT_COLUMNS = (
 )
 
 
+def invalid_mention_rules(notes: DataFrame, rule_lines: DataFrame) -> set[int]:
+    """Ids of mention rules that match empty text in any sentence of any note.
+
+    Reads every text once and shuffles none. Jobs that extract from parts of the notes decide
+    this first, so that every part is matched with the same rules.
+    """
+    spark = notes.sparkSession
+    rules = load_rule_book(split_rule_lines(rule_lines)).mention
+    broken = uncompilable_rules(spark, rules)
+    sentences = sentence_frame(notes.select("doc_id", "text").where(F.col("text").isNotNull())).select("sentence")
+    return rules_with_empty_match(sentences, tuple(r for r in rules if r.rule_id not in broken))
+
+
 class MentionExtraction:
     """Builds and shares the stages of one extraction over a notes DataFrame.
 
     ``notes`` needs doc_id and text; repeated rows of a doc_id must be copies. ``rule_lines``
-    holds raw rule lines (rule_set, line_no, line).
+    holds raw rule lines (rule_set, line_no, line). Which mention rules are invalid is decided on
+    these notes, unless ``invalid_rules`` names them.
     """
 
     def __init__(
@@ -59,6 +75,7 @@ class MentionExtraction:
         max_len: int = MAX_SENTENCE_LEN,
         radius: int = CONTEXT_RADIUS,
         partitions: int | None = None,
+        invalid_rules: Collection[int] | None = None,
     ):
         self.notes = notes
         self.rules = split_rule_lines(rule_lines)
@@ -68,8 +85,10 @@ class MentionExtraction:
             "mention": uncompilable_rules(spark, book.mention),
             "exclusion": uncompilable_rules(spark, book.exclusion),
         }
+        self.decided = None if invalid_rules is None else set(invalid_rules)
+        unused = self.broken["mention"] | (self.decided or set())
         self.book = RuleBook(
-            mention=tuple(r for r in book.mention if r.rule_id not in self.broken["mention"]),
+            mention=tuple(r for r in book.mention if r.rule_id not in unused),
             exclusion=tuple(r for r in book.exclusion if r.rule_id not in self.broken["exclusion"]),
         )
         self.max_len = max_len
@@ -88,7 +107,7 @@ class MentionExtraction:
             cand.select("doc_id", "sent_num", "sent_start", "sentence", "window", "rule_hits"),
             "candidate-sentences",
         )
-        return stored, invalid_rule_ids(observation)
+        return stored, invalid_rule_ids(observation) if self.decided is None else self.decided
 
     @property
     def candidates(self) -> DataFrame:
@@ -97,7 +116,7 @@ class MentionExtraction:
 
     @property
     def invalid_rules(self) -> set[int]:
-        """Mention rules with a zero-length match somewhere, observed while storing candidates."""
+        """Mention rules with a zero-length match somewhere: as given, or observed while storing candidates."""
         return self._materialized[1]
 
     def parsed_rules(self) -> DataFrame:

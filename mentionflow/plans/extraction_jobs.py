@@ -215,3 +215,27 @@ def site_yield_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("n_mentions"), F.lit(0)).cast("long").alias("n_mentions"),
         F.coalesce(F.sum("n_flagged"), F.lit(0)).cast("long").alias("n_flagged"),
     )
+
+
+#: The revision that the impact job tries: the mention rule to leave out, and one to put before all others.
+RETIRED_RULE, NEW_RULE = 5, r"(?i)\b(ondaic|interpreter)\b@language"
+
+
+def rule_changes(current: DataFrame, revised: DataFrame) -> DataFrame:
+    """Mentions that two extractions of the same notes don't share, or tag differently."""
+    old = current.select("instance_id", "doc_id", "matched_term", F.col("tag").alias("old_tag"))
+    new = revised.select("instance_id", F.col("doc_id").alias("new_doc"), F.col("matched_term").alias("new_term"), F.col("tag").alias("new_tag"))
+    change = (F.when(F.col("new_doc").isNull(), "removed").when(F.col("doc_id").isNull(), "added")
+              .when(~F.col("old_tag").eqNullSafe(F.col("new_tag")), "retagged"))
+    return old.join(new, "instance_id", "full").withColumn("change", change).where("change is not null").select(
+        "instance_id", F.coalesce("doc_id", "new_doc").alias("doc_id"), F.coalesce("matched_term", "new_term").alias("matched_term"),
+        "change", "old_tag", "new_tag")
+
+
+def rule_change_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mention gained, lost or tagged differently under a revised rule list, before it is adopted."""
+    notes, lines = read_table(spark, tables_dir, "notes"), read_table(spark, tables_dir, "rule_lines")
+    before_all = lines.agg((F.least(F.min("line_no"), F.lit(1)) - 1).cast("int").alias("line_no"))
+    revised = lines.where(f"rule_set <> 'mention' or line_no <> {RETIRED_RULE}").select("rule_set", "line_no", "line").unionByName(
+        before_all.select(F.lit("mention").alias("rule_set"), "line_no", F.lit(NEW_RULE).alias("line")))
+    return rule_changes(extraction(spark, tables_dir).mentions, MentionExtraction(notes, revised).mentions)

@@ -7,9 +7,11 @@ Exactly-once without transactions:
 * Output and ledger are Parquet tables partitioned by ``batch_id`` and written with dynamic
   partition overwrite: rewriting a batch replaces it instead of adding copies.
 * Per wave of batches the output is written first and the ledger last. A batch is done when it
-  is in the ledger; readers use ``committed_output`` and never see unledgered batches.
-* Null-text notes are quarantined with a reason and kept out of the ledger, so a later run
-  retries them.
+  is in the ledger; readers use ``committed_output`` and never see unledgered notes.
+* Notes with null text, and notes with a mention that the scorer could not score, are quarantined
+  with a reason and kept out of the ledger, so a later run retries them.
+* Which rules are invalid is decided once, over all notes, and stored with the work list. The text
+  of pending notes is read once for all waves.
 """
 
 from __future__ import annotations
@@ -20,22 +22,25 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from mentionflow.operators import search
 from mentionflow.operators import worklist as wl
-from mentionflow.plans.extraction import EXTRACT_COLUMNS, MentionExtraction
+from mentionflow.plans.extraction import EXTRACT_COLUMNS, MentionExtraction, invalid_mention_rules
 from mentionflow.schemas import LEDGER, QUARANTINE, SCORED_MENTION
+from mentionflow.session import materialize
 from mentionflow.sources.files import read_parquet_or_empty
 from mentionflow.sources.lists import parse_search_terms
 
 log = logging.getLogger(__name__)
 
+#: Adds ``prediction`` and ``probability``; a null prediction says that a mention could not be scored.
 Scorer = Callable[[DataFrame], DataFrame]
 OUTPUT_COLUMNS = [f.name for f in SCORED_MENTION.fields]
 STORED_MENTION = StructType([*SCORED_MENTION.fields, StructField("batch_id", StringType())])
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
-WORK_SUMMARY = StructType([StructField("search_hits", LongType())])
+WORK_SUMMARY = StructType([StructField("search_hits", LongType()), StructField("invalid_rules", ArrayType(IntegerType()))])
+FAILURE = StructType([StructField("doc_id", LongType()), StructField("batch_id", StringType())])
 
 
 @dataclass
@@ -55,6 +60,10 @@ class RunPaths:
     def work_summary(self) -> str:
         return f"{self.run_dir.rstrip('/')}/work_summary"
 
+    @property
+    def failures(self) -> str:
+        return f"{self.run_dir.rstrip('/')}/scoring_failures"
+
     @property
     def quarantine(self) -> str:
         return f"{self.run_dir.rstrip('/')}/quarantine"
@@ -62,10 +71,14 @@ class RunPaths:
 
 @dataclass
 class RunInputs:
+    """What a run reads. ``invalid_rules`` are mention rules to leave out; when None, the run finds
+    those that match empty text anywhere in ``notes``."""
+
     notes: DataFrame
     search_terms: DataFrame
     rule_lines: DataFrame
     term_categories: DataFrame
+    invalid_rules: frozenset[int] | None = None
 
 
 @dataclass
@@ -73,6 +86,7 @@ class RunReport:
     search_hits: int = 0
     pending_notes: int = 0
     quarantined: int = 0
+    scoring_failed: int = 0
     matched_notes: int = 0
     mentions: int = 0
     scored_rows: int = 0
@@ -92,23 +106,28 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def committed_output(spark: SparkSession, paths: RunPaths) -> DataFrame:
-    """Output rows of batches already recorded in the ledger (what readers should see)."""
-    ledgered = read_ledger(spark, paths.ledger).select("batch_id").distinct()
-    return read_output(spark, paths.output).join(ledgered, "batch_id", "left_semi")
+    """Output rows of notes already recorded in the ledger by their batch (what readers should see)."""
+    ledgered = read_ledger(spark, paths.ledger).select("batch_id", "doc_id")
+    return read_output(spark, paths.output).join(ledgered, ["batch_id", "doc_id"], "left_semi")
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the ``batch_id`` partitions present in ``df`` (dynamic overwrite)."""
+    """Replace exactly the ``batch_id`` partitions present in ``df`` (dynamic overwrite).
+
+    A batch has a fixed number of notes, so one task can write it, into one file.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition("batch_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
     )
 
 
-def work_list(spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_size: int) -> tuple[DataFrame, RunReport]:
-    """The run's numbered work list, computed and stored once, or read back on a restart.
+def work_list(
+    spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_size: int
+) -> tuple[DataFrame, RunReport, list[int]]:
+    """The run's numbered work list and invalid rules, computed and stored once, or read back on a restart.
 
     The summary beside it is written last: without one the list may be incomplete, and as no
     batch starts before, it is built again.
@@ -118,17 +137,21 @@ def work_list(spark: SparkSession, inputs: RunInputs, paths: RunPaths, batch_siz
     if summary:
         log.info("resuming from stored work list %s", paths.work_list)
         report.search_hits = summary["search_hits"]
-        return spark.read.parquet(paths.work_list), report
+        return spark.read.parquet(paths.work_list), report, summary["invalid_rules"]
     phrases = parse_search_terms(inputs.search_terms)
-    hits = search.search_documents(inputs.notes.select("doc_id", "text"), phrases)
+    hits = materialize(search.search_documents(inputs.notes.select("doc_id", "text"), phrases), "search-hits")
     ledger = read_ledger(spark, paths.ledger)
     pending = wl.pending_notes(hits, inputs.notes, ledger)
     work = wl.number_work_keys(pending, inputs.notes).withColumn("batch_no", wl.batch_no("rn", batch_size))
     work.write.mode("overwrite").parquet(paths.work_list)
     stored = spark.read.parquet(paths.work_list)
     report.search_hits = hits.count()
-    spark.createDataFrame([(report.search_hits,)], WORK_SUMMARY).coalesce(1).write.mode("overwrite").parquet(paths.work_summary)
-    return stored, report
+    invalid = inputs.invalid_rules
+    if invalid is None:
+        invalid = invalid_mention_rules(inputs.notes, inputs.rule_lines)
+    summary = [(report.search_hits, sorted(invalid))]
+    spark.createDataFrame(summary, WORK_SUMMARY).coalesce(1).write.mode("overwrite").parquet(paths.work_summary)
+    return stored, report, sorted(invalid)
 
 
 def run_incremental(
@@ -145,35 +168,34 @@ def run_incremental(
 
     ``on_stage(stage, batches)`` is called after 'output' and after 'ledger' of each wave.
     """
-    work, report = work_list(spark, inputs, paths, batch_size)
+    work, report, invalid = work_list(spark, inputs, paths, batch_size)
     report.pending_notes = work.count()
-    quarantined = wl.quarantine(work)
-    quarantined.write.mode("overwrite").parquet(paths.quarantine)
-    report.quarantined = spark.read.schema(QUARANTINE).parquet(paths.quarantine).count()
 
-    done = read_ledger(spark, paths.ledger).select("batch_id").distinct()
+    # Stored, because the waves below add to the ledger.
+    done = materialize(read_ledger(spark, paths.ledger).select("batch_id").distinct(), "done-batches")
     ids = work.select("batch_no").distinct().withColumn("batch_id", _batch_id_col(run_id))
     todo = sorted(r["batch_no"] for r in ids.join(done, "batch_id", "left_anti").collect())
     report.batches = todo
+    if todo:
+        items = work.where(F.col("has_text")).withColumn("batch_id", _batch_id_col(run_id)).join(done, "batch_id", "left_anti")
+        extracted = materialize(extract_work_items(items, inputs, invalid), "extracted-mentions")
     for start in range(0, len(todo), batches_per_job):
         wave = todo[start:start + batches_per_job]
-        items = work.where(F.col("batch_no").isin(wave) & F.col("has_text"))
-        good = wl.attach_text(items, inputs.notes).where(F.col("text").isNotNull())
-        batches = good.select("doc_id", "batch_no")
-        scored = (
-            score_work_items(good, inputs, scorer)
-            .join(batches, "doc_id")
-            .withColumn("batch_id", _batch_id_col(run_id))
-        )
-        _write_partitions(scored.select(*OUTPUT_COLUMNS, "batch_id"), paths.output)
+        in_wave = F.col("batch_no").isin(wave)
+        scored = materialize(scorer(extracted.where(in_wave)).withColumn("batch_id", _batch_id_col(run_id)), "scored-mentions")
+        failed = scored.where(F.col("prediction").isNull()).select("doc_id", "batch_id").distinct()
+        _write_partitions(failed, paths.failures)
+        good = scored.join(failed, ["doc_id", "batch_id"], "left_anti")
+        _write_partitions(good.select(*OUTPUT_COLUMNS, "batch_id"), paths.output)
         if on_stage:
             on_stage("output", wave)
-        ledger_rows = good.withColumn("batch_id", _batch_id_col(run_id)).select(*LEDGER_COLUMNS)
-        _write_partitions(ledger_rows, paths.ledger)
+        ledger_rows = items.where(in_wave).join(failed.select("doc_id"), "doc_id", "left_anti")
+        _write_partitions(ledger_rows.select(*LEDGER_COLUMNS), paths.ledger)
         if on_stage:
             on_stage("ledger", wave)
 
-    mine = read_output(spark, paths.output).where(F.col("batch_id").startswith(f"{run_id}-"))
+    _write_quarantine(spark, work, paths, report)
+    mine = committed_output(spark, paths).where(F.col("batch_id").startswith(f"{run_id}-"))
     report.scored_rows = mine.count()
     report.mentions = mine.select("instance_id").distinct().count()
     report.matched_notes = mine.select("doc_id").distinct().count()
@@ -181,15 +203,28 @@ def run_incremental(
     return report
 
 
+def _write_quarantine(spark: SparkSession, work: DataFrame, paths: RunPaths, report: RunReport) -> None:
+    """Store the notes that the run set aside, with the reason, and count them."""
+    failed = read_parquet_or_empty(spark, paths.failures, FAILURE).select("doc_id").distinct()
+    # A batch may have failed before a stop and succeeded after it.
+    failed = failed.join(read_ledger(spark, paths.ledger).select("doc_id"), "doc_id", "left_anti")
+    aside = wl.quarantine(work).unionByName(failed.withColumn("reason", F.lit("scoring_failed")))
+    aside.write.mode("overwrite").parquet(paths.quarantine)
+    stored = spark.read.schema(QUARANTINE).parquet(paths.quarantine)
+    reasons = {r["reason"]: r["count"] for r in stored.groupBy("reason").count().collect()}
+    report.quarantined, report.scoring_failed = sum(reasons.values()), reasons.get("scoring_failed", 0)
+
+
 def _batch_id_col(run_id: str):
     return F.format_string("%s-%04d", F.lit(run_id), F.col("batch_no"))
 
 
-def score_work_items(items: DataFrame, inputs: RunInputs, scorer: Scorer) -> DataFrame:
-    """Extraction over the given work items, categorised and scored."""
-    extraction = MentionExtraction(items.select("doc_id", "text"), inputs.rule_lines)
+def extract_work_items(items: DataFrame, inputs: RunInputs, invalid_rules: list[int]) -> DataFrame:
+    """Categorised mentions of the given work items, with ``batch_no``."""
+    notes = wl.attach_text(items.select("doc_id"), inputs.notes)
+    extraction = MentionExtraction(notes, inputs.rule_lines, invalid_rules=invalid_rules)
     extracted = extraction.extract(inputs.term_categories).select(*EXTRACT_COLUMNS)
-    return scorer(extracted)
+    return extracted.join(items.select("doc_id", "batch_no"), "doc_id")
 
 
 def batch_metrics(work: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from mentionflow.operators import model as md
 from mentionflow.operators import search
 from mentionflow.operators import worklist as wl
 from mentionflow.plans.incremental import RunInputs, Scorer, batch_metrics
-from mentionflow.plans.extraction import MentionExtraction
+from mentionflow.plans.extraction import MentionExtraction, invalid_mention_rules
 from mentionflow.plans.model_jobs import split
 from mentionflow.plans.search_jobs import PHRASES_CTE
 from mentionflow.schemas import QUARANTINE
@@ -89,9 +89,10 @@ def batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = wl.number_work_keys(pending(spark, tables_dir), notes)
     items = materialize(keys.withColumn("batch_no", wl.batch_no("rn")), "work-list")
     with_text = wl.attach_text(items.where(F.col("has_text")), notes)
+    rules = read_table(spark, tables_dir, "rule_lines")
     mentions = MentionExtraction(
-        with_text.where(F.col("text").isNotNull()).select("doc_id", "text"),
-        read_table(spark, tables_dir, "rule_lines"),
+        with_text.where(F.col("text").isNotNull()).select("doc_id", "text"), rules,
+        invalid_rules=invalid_mention_rules(notes, rules),
     ).mentions.select("doc_id", "instance_id")
     return batch_metrics(items, mentions)
 
@@ -104,7 +105,7 @@ def search_hits_staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     location = scratch_path(spark, "staging")
     ensure_namespace(spark, "staging", location)
-    current = hits(spark, tables_dir)
+    current = materialize(hits(spark, tables_dir), "search-hits")
     for _ in range(2):
         current.write.mode("overwrite").option("path", f"{location}/search_hits").saveAsTable(
             "staging.search_hits"

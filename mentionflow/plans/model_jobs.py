@@ -47,6 +47,8 @@ def split_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit(spark: SparkSession, tables_dir: str, config: md.TrainingConfig = md.CONFIG_B) -> md.TrainingRun:
     """Train with class weights and early stopping on the validation split."""
+    unlabelled = encoded(spark, tables_dir).where(F.col("label").isNull()).count()
+    log.info("left out %d examples without a known label", unlabelled)
     parts = split(spark, tables_dir).select("example_id", "text", "label", "split")
     train = parts.where(F.col("split") == "train")
     valid = parts.where(F.col("split") == "valid")

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionflow.operators import model as md
 from mentionflow.operators import review as rv
+from mentionflow.plans.model_jobs import LABELS_CTE
 from mentionflow.sources.tables import read_table
 
 REVIEW_FILTERS = rv.ReviewFilters(
@@ -168,6 +170,22 @@ def subject_verdict_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
     return rv.subject_verdict_counts(read_table(spark, tables_dir, "subject_annotations"))
 
 
+def subject_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and year, mentions by category and class: when evidence appears and whether it persists."""
+    return rv.subject_timeline(rows(spark, tables_dir), read_table(spark, tables_dir, "notes"))
+
+
+def subject_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects with evidence about themselves, with reviewers' verdicts and structured flags."""
+    reviewed = read_table(spark, tables_dir, "instance_annotations").select(
+        "instance_id", md.class_name(md.reviewer_label("annotated_prediction")).alias("reviewed_class")
+    )
+    return rv.subject_cohort(
+        rows(spark, tables_dir), reviewed.where("reviewed_class is not null"),
+        read_table(spark, tables_dir, "subject_annotations"), read_table(spark, tables_dir, "structured_summary"),
+    )
+
+
 # Reference SQL (DuckDB) stating what the review jobs return, over the tables as views.
 REVIEW_ROWS_CTE = """
 WITH rm AS (
@@ -180,7 +198,7 @@ WITH rm AS (
 ), rows AS (
     SELECT rm.instance_id, coalesce(rm.subject_id, ns.note_subject_id) AS subject_id,
            rm.norm_term, rm.category1, rm.prediction, rm.probability,
-           rm.marker_context AS snippet, rm.excluded_term
+           rm.marker_context AS snippet, rm.excluded_term, rm.doc_id
     FROM rm LEFT JOIN ns USING (doc_id)
 ), filtered AS (
     SELECT * FROM rows
@@ -341,3 +359,28 @@ FROM (SELECT TRY_CAST(trim(subject_id) AS BIGINT) AS subject_id, lower(trim(verd
       FROM subject_annotations)
 WHERE subject_id IS NOT NULL GROUP BY subject_id
 """
+SUBJECT_TIMELINE_SQL = REVIEW_ROWS_CTE + """
+, dated AS (
+    SELECT subject_id, year::INT AS year, category1, prediction, count(*) AS n_mentions
+    FROM rows JOIN (SELECT doc_id, year(min(entered_at)) AS year FROM notes GROUP BY doc_id) USING (doc_id)
+    WHERE subject_id IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+)
+SELECT *, lag(year) OVER (PARTITION BY subject_id, category1, prediction ORDER BY year) AS prev_year FROM dated
+"""
+SUBJECT_COHORT_SQL = LABELS_CTE + REVIEW_ROWS_CTE.replace("WITH rm", ", rm", 1) + """
+, reviewed AS (
+    SELECT instance_id, any_value(class_name) AS class_name
+    FROM instance_annotations JOIN review_labels ON key = lower(trim(annotated_prediction)) JOIN names USING (label) GROUP BY instance_id
+), verdicts AS (
+    SELECT TRY_CAST(trim(subject_id) AS BIGINT) AS subject_id,
+           list_sort(list(DISTINCT upper(trim(verdict)[1]) || lower(trim(verdict)[2:]))) AS verdicts
+    FROM subject_annotations WHERE lower(trim(verdict)) IN ('documented', 'suggested', 'unclear', 'negated') GROUP BY 1
+), recorded AS (SELECT DISTINCT subject_id FROM structured_summary WHERE strc_a = 1 OR strc_b = 1 OR strc_c = 1 OR strc_d = 1)
+SELECT rows.subject_id, category1, count(*) AS n_evidence, count(class_name) AS n_reviewed,
+       count(*) FILTER (WHERE excluded_term <> 'None') AS n_flagged, coalesce(any_value(verdicts), []) AS verdicts,
+       rows.subject_id IN (SELECT subject_id FROM recorded WHERE subject_id IS NOT NULL) AS recorded
+FROM rows LEFT JOIN reviewed USING (instance_id) LEFT JOIN verdicts ON verdicts.subject_id = rows.subject_id
+WHERE rows.subject_id IS NOT NULL AND coalesce(class_name, prediction) IN
+    ('Patient', 'Patient native speaker', 'Patient lived or lives', 'Patient was born/from', 'Patient speaks')
+GROUP BY rows.subject_id, category1
+"""

@@ -32,8 +32,14 @@ def stream_mentions(
     scorer: Scorer,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    invalid_rules: frozenset[int] | None = None,
 ) -> StreamingQuery:
-    """Start the extraction stream over Parquet note files in ``notes_dir``."""
+    """Start the extraction stream over Parquet note files in ``notes_dir``.
+
+    A stream can't see later notes. Give it the ``invalid_rules`` that
+    ``plans.extraction.invalid_mention_rules`` found on a full table, or every micro-batch decides
+    on its own notes which rules are invalid.
+    """
     notes = (
         spark.readStream.schema(notes_schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -44,7 +50,7 @@ def stream_mentions(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         run_id = f"stream-{stream_id.result()}-{epoch_id:06d}"
-        inputs = RunInputs(batch, search_terms, rule_lines, term_categories)
+        inputs = RunInputs(batch, search_terms, rule_lines, term_categories, invalid_rules)
         paths = RunPaths(output=output, ledger=ledger, run_dir=f"{runs_dir.rstrip('/')}/{run_id}")
         run_incremental(batch.sparkSession, inputs, paths, run_id, scorer)
 

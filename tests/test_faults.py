@@ -3,13 +3,18 @@
 import os
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from mentionflow.operators import matching
 from mentionflow.operators.categories import report_repeated_keys
+from mentionflow.operators.model import predict_batch_scorer
+from mentionflow.operators.review import publish_mentions
 from mentionflow.operators.sentences import break_pattern
 from mentionflow.plans import incremental as inc
+from mentionflow.plans.extraction_jobs import rule_changes
 from mentionflow.sources.lists import Rule
+from tests.helpers import rule_lines_df
 from tests.test_extraction import extraction, spans
 from tests.test_incremental import _inputs, _paths, _scorer
 
@@ -49,3 +54,59 @@ def test_long_whitespace_runs_split_in_linear_time(spark):
     began = time.time()
     assert text.select(F.size(F.split("s", break_pattern()))).first()[0] == 3
     assert time.time() - began < 20
+
+
+def _failing_on(word):
+    def make():
+        def predict(texts):
+            if any(word in t for t in texts):
+                raise ValueError(word)
+            return np.tile([0.2, 0.8, 0, 0, 0, 0, 0, 0], (len(texts), 1))
+
+        return predict
+
+    return predict_batch_scorer(make)
+
+
+def test_notes_that_cannot_be_scored_are_set_aside_and_retried(spark, tmp_path):
+    paths, inputs = _paths(tmp_path, spark), _inputs(spark)
+    first = inc.run_incremental(spark, inputs, paths, "r1", _failing_on("birth"), batch_size=2)
+    assert (first.scoring_failed, first.quarantined, first.mentions) == (1, 1, 4)
+    assert [tuple(r) for r in spark.read.parquet(paths.quarantine).collect()] == [(1, "scoring_failed")]
+    assert {r.prediction for r in inc.committed_output(spark, paths).collect()} == {"Patient"}
+    again = inc.RunPaths(paths.output, paths.ledger, os.path.join(str(tmp_path), "again"))
+    second = inc.run_incremental(spark, inputs, again, "r2", _scorer, batch_size=2)
+    assert (second.pending_notes, second.mentions, second.quarantined) == (1, 1, 0)
+    assert inc.committed_output(spark, paths).count() == 5
+
+
+def test_rules_are_judged_on_all_notes_whatever_the_batches(spark, tmp_path):
+    inputs = _inputs(spark)
+    # Matches nothing but the empty text before "elm", which only note 4 has.
+    inputs.rule_lines = rule_lines_df(spark, (r"(?i)\boak\b|(?=elm)@tree",))
+    for size in (1, 10):
+        report = inc.run_incremental(spark, inputs, _paths(tmp_path / str(size), spark), "r", _scorer, batch_size=size, batches_per_job=1)
+        assert (report.pending_notes, report.mentions) == (4, 0)
+
+
+def test_rule_changes(spark):
+    texts = ["oak and elm", "an ash"]
+    old = extraction(spark, texts, mention=("oak@tree", "elm@tree")).mentions
+    new = extraction(spark, texts, mention=("oak@plant", "ash@tree")).mentions
+    found = sorted((r.matched_term, r.change, r.old_tag, r.new_tag) for r in rule_changes(old, new).collect())
+    assert found == [("ash", "added", None, "tree"), ("elm", "removed", "tree", None), ("oak", "retagged", "tree", "plant")]
+    assert rule_changes(old, old).count() == 0
+
+
+def test_published_mentions_replace_stored_ones(spark):
+    scored = spark.createDataFrame(
+        [("1_0_2", 1, "oak", c, "Patient", 0.9, "[TERM] oak [/TERM]") for c in ("Mixed", None, "Atoll")] + [("2_0_2", 2, "elm", None, "Other", 0.5, "x")],
+        "instance_id string, doc_id long, norm_term string, category1 string, prediction string, probability double, marker_context string")
+    stored = spark.createDataFrame([("1_0_2", 7, "old", "Atoll", "Other", 0.4, "y"), ("3_0_2", 8, "ash", "Atoll", "Other", 0.4, "z")],
+                                   "instance_id string, subject_id long, norm_term string, category1 string, prediction string, probability double, snippet string")
+    notes = spark.createDataFrame([(1, 10), (1, 10), (2, None)], "doc_id long, subject_id long")
+    verdicts = spark.createDataFrame([("3_0_2",), ("3_0_2",)], "instance_id string")
+    found = sorted((r.instance_id, r.subject_id, r.norm_term, r.category1, r.origin, r.reviewed)
+                   for r in publish_mentions(scored, stored, notes, verdicts).collect())
+    assert found == [("1_0_2", 10, "oak", "Atoll", "run", False), ("2_0_2", None, "elm", None, "run", False),
+                     ("3_0_2", 8, "ash", "Atoll", "stored", True)]

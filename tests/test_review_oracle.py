@@ -30,6 +30,8 @@ CASES = [
     (rj.review_progress_job, rj.REVIEW_PROGRESS_SQL),
     (rj.review_coverage_job, rj.REVIEW_COVERAGE_SQL),
     (rj.subject_verdict_counts_job, rj.SUBJECT_VERDICT_COUNTS_SQL),
+    (rj.subject_timeline_job, rj.SUBJECT_TIMELINE_SQL),
+    (rj.subject_cohort_job, rj.SUBJECT_COHORT_SQL),
 ]
 
 
