@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.operators.ordering import dense_rank_positions, grouped_positions
@@ -26,6 +27,21 @@ def test_grouped_positions_with_a_hot_group_and_null_keys(spark):
     assert by_group["cold"] == [(1, "z", 1)]
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 7, 40])
+def test_groups_that_cross_ranges_are_numbered_without_a_gap(spark, partitions):
+    sizes = {None: 3, "a": 1, "b": 160, "c": 2, "d": 45, "e": 1}
+    rows = [(g, i) for g, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, item int").repartition(5)
+    out = grouped_positions(df, ["g"], ["item"], "pos", "n", partitions=partitions)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(((g, i, i + 1, sizes[g]) for g, i in rows), key=str)
+
+
+def test_grouped_positions_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "g string, item int")
+    out = grouped_positions(df, ["g"], ["item"], "pos", "n")
+    assert out.columns == ["g", "item", "pos", "n"] and out.count() == 0
+
+
 def _phrases(spark, lines):
     rows = [(i + 1, p) for i, p in enumerate(lines)]
     return parse_search_terms(spark.createDataFrame(rows, "line_no int, phrase string"))
