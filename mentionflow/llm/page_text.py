@@ -1,10 +1,13 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from few layouts. Each page is reduced to its text blocks and the tree of
-elements that hold them, in which equal neighbours count once. The trees of a host are aligned
-with its most common one by simple tree matching. A place that holds the same text on every page
-is part of the template; places whose text varies are content, unless their elements say that
-they hold menus, adverts or the like.
+Each page is reduced to its text blocks and the tree of elements that hold them, in which equal
+children of an element count once. The trees of all pages of a host are laid on top of each other
+from the root down, and the places of its most common layout are compared. A place that holds the same text on every page is part of the template; places whose
+text varies are content, unless their elements say that they hold menus, adverts or the like.
+
+What an element says of itself can be wrong: a class may describe the page around a sidebar. No
+element counts as an aside that contains the page's article or, where none is marked, most of the
+text that varies.
 """
 
 from __future__ import annotations
@@ -13,9 +16,12 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from mentionflow.llm.tables import table
 from mentionflow.llm.url_reputation import url_host
@@ -26,14 +32,18 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold main text.
-ASIDE = set("aside audio button canvas datalist dialog footer form head iframe nav noscript object script select style svg "
-            "template textarea title video".split())
-#: Words in a class, id or role that say the same of an element.
-ASIDE_WORDS = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
+#: Elements whose content is not text of the page.
+NO_TEXT = set("audio button canvas datalist head iframe noscript object script select style svg template textarea title video".split())
+#: Elements made for what surrounds the main text; so is a header outside an article.
+ASIDE = set("aside dialog footer nav".split())
+#: Classes, ids and roles that say the same of an element.
+ASIDE_NAMES = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
                   "contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
                   "notices pagination popup promo related replies reply search share sharing sidebar social sponsor sponsored "
-                  "subscribe toolbar widget".split())
+                  "subscribe toolbar widget "
+                  "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu "
+                  "main-nav main-navigation nav-menu related-articles related-posts share-buttons site-footer site-header "
+                  "site-navigation social-links widget-area".split())
 #: A start tag that ends an open element of the same kind.
 CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -45,15 +55,19 @@ DEEPEST = 40
 
 
 class PageBlocks(HTMLParser):
-    """Text blocks of a page, each with its place in the page's tree of elements."""
+    """Text blocks of a page, each with its place in the tree of elements and the aside around it."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.tree: list[tuple[int, str]] = [(0, "page")]
-        self.children: dict[tuple[int, str], int] = {}
-        # Open elements: tag, place, whether aside, whether within the article.
-        self.open: list[tuple[str, int, bool, bool]] = [("page", 0, False, False)]
-        self.blocks: list[tuple[int, bool, str]] = []
+        # A place is known by the labels from the root down to it.
+        self.places: dict[tuple[int, str], int] = {}
+        # Of each aside the one around it, and whether its tag says so; the first is the page itself.
+        self.asides: list[tuple[int, bool]] = [(0, False)]
+        # Of each outermost article its tag and the aside around it; the first stands for none.
+        self.articles: list[tuple[str, int]] = [("", 0)]
+        # Open elements: tag, depth, place, aside, article; an aside of -1 has no text.
+        self.open: list[tuple[str, int, int, int, int]] = [("page", 0, 0, 0, 0)]
+        self.blocks: list[tuple[int, int, int, str]] = []
         self.parts: list[str] = []
         self.feed(html or "")
         self.close()
@@ -61,27 +75,36 @@ class PageBlocks(HTMLParser):
 
     def end_block(self) -> None:
         if self.parts:
-            _, place, aside, article = self.open[-1]
-            if not aside and (text := " ".join("".join(self.parts).split())):
-                self.blocks.append((place, article, text))
+            _, _, place, aside, article = self.open[-1]
+            if aside >= 0 and (text := " ".join("".join(self.parts).split())):
+                self.blocks.append((place, aside, article, text))
             self.parts = []
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
 
+    def aside_of(self, tag: str, names: str, attrs: list) -> int:
+        """The aside that text within a new element belongs to."""
+        _, _, _, aside, article = self.open[-1]
+        if aside < 0 or tag in NO_TEXT:
+            return -1
+        by_tag = tag in ASIDE or (tag == "header" and not article)
+        if tag in ("html", "body", "main") or not (by_tag or tag == "form" or not ASIDE_NAMES.isdisjoint(names.split()) or any(k == "hidden" for k, _ in attrs)):
+            return aside
+        self.asides.append((aside, by_tag))
+        return len(self.asides) - 1
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID and tag in INLINE:
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        words = set(re.findall(r"[a-z]+", names))
-        _, place, aside, article = self.open[-1]
-        hidden = bool(words & ASIDE_WORDS) or tag in ASIDE or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
         if tag in INLINE:
-            if hidden:  # its text must not run into the block around it
+            if (aside := self.aside_of(tag, names, attrs)) != self.open[-1][3]:  # its text must not run into the block around it
                 self.end_block()
-                self.open.append((tag, place, True, article))
+                _, depth, place, _, article = self.open[-1]
+                self.open.append((tag, depth, place, aside, article))
             return
         self.end_block()
         if tag in VOID:
@@ -89,18 +112,20 @@ class PageBlocks(HTMLParser):
         closing = CLOSING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         while self.open[-1][0] in closing:
             self.open.pop()
-        _, place, aside, article = self.open[-1]
-        depth = self.tree[place][0]
+        aside = self.aside_of(tag, names, attrs)
+        _, depth, place, _, article = self.open[-1]
         if depth < DEEPEST:
-            label = tag + "".join(f".{w}" for w in sorted(words))
-            if (place, label) not in self.children:
-                self.children[place, label] = len(self.tree)
-                self.tree.append((depth + 1, label))
-            place = self.children[place, label]
-        self.open.append((tag, place, aside or hidden, article or tag in ("article", "main")))
+            label = tag + "".join(f".{w}" for w in sorted(set(re.findall(r"[a-z]+", names)))) if names else tag
+            if (place, label) not in self.places:
+                self.places[place, label] = xxhash.xxh3_64_intdigest(label, place)
+            depth, place = depth + 1, self.places[place, label]
+        if tag in ("article", "main") and (not article or (tag == "main" and self.articles[article][0] != "main")):
+            self.articles.append((tag, aside))
+            article = len(self.articles) - 1
+        self.open.append((tag, depth, place, aside, article))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE and not (self.open[-1][0] == tag and self.open[-1][2]):
+        if tag in INLINE and self.open[-1][0] != tag:
             return
         self.end_block()
         for i in range(len(self.open) - 1, 0, -1):
@@ -108,41 +133,37 @@ class PageBlocks(HTMLParser):
                 del self.open[i:]
                 break
 
-    def layout(self) -> tuple[str, list[int]]:
-        """The tree, parents before children, and the line of each place in it."""
-        below: dict[int, list[int]] = {}
-        for (parent, _), child in self.children.items():
-            below.setdefault(parent, []).append(child)
-        order, todo = [], [0]
-        while todo:
-            order.append(place := todo.pop())
-            todo += reversed(below.get(place, []))
-        line = {place: i for i, place in enumerate(order)}
-        return "\n".join(f"{self.tree[p][0]} {self.tree[p][1]}" for p in order), [line[p] for p in range(len(self.tree))]
-
-
-def read_tree(layout: str) -> list:
-    """Nested ``[label, line, children]`` of a layout."""
-    path: list[list] = []
-    for i, line in enumerate(layout.split("\n")):
-        depth, _, label = line.partition(" ")
-        node = [label, i, []]
-        del path[int(depth):]
-        if path:
-            path[-1][2].append(node)
-        path.append(node)
-    return path[0]
-
-
-def match_trees(a: list, b: list) -> list[tuple[int, int]]:
-    """Simple tree matching: the largest set of line pairs that keeps labels, ancestors and order."""
-    if a[0] != b[0]:
-        return []
-    best = [[[] for _ in range(len(b[2]) + 1)] for _ in range(len(a[2]) + 1)]
-    for i, x in enumerate(a[2], 1):
-        for j, y in enumerate(b[2], 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + match_trees(x, y), key=len)
-    return [(a[1], b[1])] + best[-1][-1]
+    def marked_article(self) -> int | None:
+        """The aside around the page's article, if the page marks a single one that has text."""
+        own = [self.articles[i] for i in sorted({article for _, aside, article, _ in self.blocks if article and aside == self.articles[article][1]})]
+        for choice in ([x for x in own if x[0] == "main"], [x for x in own if not x[1]], own):
+            if choice:
+                return choice[0][1] if len(choice) == 1 else None
+        return None
+
+    def candidates(self) -> list[tuple[int, int, str]]:
+        """Place, aside and text of all blocks but those known to lie in an aside."""
+        blocks = [x for x in self.blocks if x[2]] or self.blocks  # only the article, where one is marked
+        around = self.marked_article()
+        if around is None:
+            beside = [False]
+            for outer, by_tag in self.asides[1:]:
+                beside.append(by_tag or beside[outer])
+            return [(place, aside, text) for place, aside, _, text in blocks if not beside[aside]]
+        real = {0}
+        while around:
+            real.add(around)
+            around = self.asides[around][0]
+        return [(place, 0, text) for place, aside, _, text in blocks if aside in real]
+
+
+def _signed(value: int) -> int:
+    """An unsigned 64-bit value as Spark holds it."""
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _hash(texts: list[str]) -> int:
+    return _signed(xxhash.xxh3_64_intdigest("\n".join(texts)))
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,17 +172,40 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out = []
             for row, host, html in batch.iloc[start:start + 500].itertuples(index=False, name=None):
                 page = PageBlocks(html)
-                layout, line = page.layout()
-                chosen = [x for x in page.blocks if x[1]] or page.blocks  # only the article, where one is marked
-                out.append((row, host, layout, [{"line": line[place], "text": text} for place, _, text in chosen]))
-            yield pd.DataFrame(out, columns=["row", "host", "layout", "blocks"])
-
-
-def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [(host, layout, own, other) for host, layout, usual in batch[["host", "layout", "usual"]].itertuples(index=False, name=None)
-                 for own, other in match_trees(read_tree(layout), read_tree(usual))]
-        yield pd.DataFrame(found, columns=["host", "layout", "line", "place"])
+                blocks = page.candidates()
+                # Of each place the texts together, so that a place with several blocks is compared as a whole.
+                texts: dict[int, list[str]] = {}
+                for place, _, text in blocks:
+                    texts.setdefault(place, []).append(text)
+                line = {place: i for i, place in enumerate(texts)}
+                # Pages with the same text are copies, whatever the asides around it say.
+                plain = [text for _, aside, text in blocks if not aside]
+                if 2 * sum(map(len, plain)) < sum(len(x[2]) for x in blocks):
+                    plain = [x[2] for x in blocks]
+                out.append((row, host, _hash([str(x) for x in texts]), _hash(plain),
+                            [{"place": _signed(p), "text": _hash(t)} for p, t in texts.items()],
+                            [x[0] for x in page.asides] if any(x[1] for x in blocks) else [0],
+                            [{"line": line[place], "aside": aside, "text": text} for place, aside, text in blocks]))
+            yield pd.DataFrame(out, columns=["row", "host", "layout", "page", "places", "asides", "blocks"])
+
+
+def content_blocks(line: np.ndarray, aside: np.ndarray, size: np.ndarray, asides: np.ndarray, template: np.ndarray | None) -> np.ndarray:
+    """Which blocks are content: not of the template, nor in an aside with at most half of the other text."""
+    varying = np.ones(len(line), bool) if template is None else ~np.isin(line, template)
+    if len(asides) == 1:
+        return varying
+    held = np.bincount(aside, size * varying, len(asides))
+    for i in range(len(asides) - 1, 0, -1):  # an aside comes after the one around it
+        held[asides[i]] += held[i]
+    beside = np.zeros(len(asides), bool)
+    for i in range(1, len(asides)):
+        beside[i] = beside[asides[i]] or 2 * held[i] <= held[0]
+    return varying & ~beside[aside]
+
+
+@F.pandas_udf(ArrayType(BooleanType()))
+def _content(line: pd.Series, aside: pd.Series, size: pd.Series, asides: pd.Series, template: pd.Series) -> pd.Series:
+    return pd.Series([content_blocks(*x) for x in zip(line, aside, size, asides, template)], dtype=object)
 
 
 def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_pages: int = 3) -> DataFrame:
@@ -175,22 +219,22 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
     """
     named = pages.select(F.struct(F.col(id_col).alias("id"), F.col(url_col).alias("url")).alias("page"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     rows = named.select(F.to_json("page").alias("row"), "host", "html")
-    parsed = materialize(rows.mapInPandas(_parse, "row string, host string, layout string, blocks array<struct<line:int,text:string>>"), "page-blocks")
-
-    layouts = parsed.groupBy("host", "layout").agg(F.count("*").alias("pages"))
-    usual = layouts.groupBy("host").agg(F.max(F.struct("pages", "layout"))["layout"].alias("usual"))
-    places = materialize(layouts.join(usual, "host").mapInPandas(_align, "host string, layout string, line int, place int"), "page-places")
-
-    # Of each page and line the texts together, so that a place with several blocks is compared as a whole.
-    lines = parsed.select("host", "layout", F.xxhash64("blocks").alias("page"), F.explode(F.array_distinct("blocks.line")).alias("line"),
-                          "blocks").withColumn("text", F.xxhash64(F.expr("filter(blocks, x -> x.line = line)"))).drop("blocks")
-    constant = (lines.join(places, ["host", "layout", "line"]).groupBy("host", "place")
-                .agg(F.count("*").alias("pages"), F.min("text").alias("a"), F.max("text").alias("b"), F.min("page").alias("c"), F.max("page").alias("d"))
-                .where((F.col("pages") >= least_pages) & (F.col("a") == F.col("b")) & (F.col("c") != F.col("d"))))
-    template = materialize(places.join(constant, ["host", "place"]).groupBy("host", "layout").agg(F.collect_set("line").alias("template")), "page-templates")
+    parsed = materialize(rows.mapInPandas(_parse, "row string, host string, layout long, page long, places array<struct<place:long,text:long>>, "
+                                                  "asides array<int>, blocks array<struct<line:int,aside:int,text:string>>"), "page-blocks")
+
+    sizes = parsed.groupBy("host", "layout").agg(F.count("*").alias("pages"), F.first("places.place").alias("places"))
+    usual = sizes.groupBy("host").agg(F.max(F.struct("pages", "layout", "places"))["places"].alias("places")).select("host", F.explode("places").alias("place"))
+    constant = (parsed.select("host", "page", F.explode("places").alias("x")).groupBy("host", "x.place")
+                .agg(F.count("*").alias("pages"), F.min("x.text").alias("a"), F.max("x.text").alias("b"), F.min("page").alias("c"), F.max("page").alias("d"))
+                .where((F.col("pages") >= least_pages) & (F.col("a") == F.col("b")) & (F.col("c") != F.col("d"))).select("host", "place").join(usual, ["host", "place"], "left_semi"))
+    layouts = parsed.groupBy("host", "layout").agg(F.first("places.place").alias("places"))
+    template = materialize(layouts.select("host", "layout", F.posexplode("places").alias("line", "place")).join(constant, ["host", "place"])
+                           .groupBy("host", "layout").agg(F.collect_set("line").alias("template")), "page-templates")
     kind = named.schema["page"].dataType.simpleString()
-    text = F.expr("array_join(transform(filter(blocks, x -> template is null or not array_contains(template, x.line)), x -> x.text), '\\n')")
-    return (parsed.join(template, ["host", "layout"], "left").select(F.from_json("row", kind).alias("page"), text.alias("text"))
+    content = _content("blocks.line", "blocks.aside", F.expr("transform(blocks, x -> length(x.text))"), "asides", "template")
+    text = F.expr("array_join(transform(filter(blocks, (x, i) -> content[i]), x -> x.text), '\\n')")
+    return (parsed.join(template, ["host", "layout"], "left").select("row", "blocks", content.alias("content"))
+            .select(F.from_json("row", kind).alias("page"), text.alias("text"))
             .select(F.col("page.id").alias(id_col), F.col("page.url").alias(url_col), "text"))
 
 

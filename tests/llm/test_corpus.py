@@ -187,6 +187,25 @@ def test_main_text_leaves_out_template_and_asides(spark):
     assert found == {i: f"Title {i}\nFirst & bold line {i}\nSecond" for i in range(6)} | {9: "", None: "", 10: "cut of"}
 
 
+def page_texts(spark, *bodies):
+    """The main text of pages of one host."""
+    rows = [(i, "http://a.com/", html) for i, html in enumerate(bodies)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [found[i] for i in range(len(rows))]
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><nav>menu</nav><p>{}</p><div class='sidebar'>x</div>",
+    "<body class='sidebar'><p>{}</p>",
+    "<body><div class='post has-comments'><p>{}</p></div>",
+    "<body><form id='search'><div class='nav'>a menu</div><div class='widget'><p>{}</p></div></form><footer>foot</footer>",
+    "<body><div class='sidebar'><article>{}</article></div><div class='comments'>a reader's much longer answer to all of it</div>",
+    "<body><main class='share'>{}<article class='comment'>one</article><article class='comment'>two</article></main>"])
+def test_names_of_outer_elements_hide_no_article(spark, page):
+    texts = [f"The text of page {i}" for i in range(4)]
+    assert page_texts(spark, *map(page.format, texts)) == texts
+
+
 def test_cheapest_repairs_equal_exhaustive_search():
     for roles in product((0, 1, 2, None), repeat=4):
         cost = {chat_format.START: 0}
