@@ -143,18 +143,17 @@ class PageBlocks(HTMLParser):
 
     def candidates(self) -> list[tuple[int, int, str]]:
         """Place, aside and text of all blocks but those known to lie in an aside."""
-        blocks = [x for x in self.blocks if x[2]] or self.blocks  # only the article, where one is marked
         around = self.marked_article()
         if around is None:
             beside = [False]
             for outer, by_tag in self.asides[1:]:
                 beside.append(by_tag or beside[outer])
-            return [(place, aside, text) for place, aside, _, text in blocks if not beside[aside]]
+            return [(place, aside, text) for place, aside, _, text in self.blocks if not beside[aside]]
         real = {0}
         while around:
             real.add(around)
             around = self.asides[around][0]
-        return [(place, 0, text) for place, aside, _, text in blocks if aside in real]
+        return [(place, 0, text) for place, aside, _, text in self.blocks if aside in real]
 
 
 def _signed(value: int) -> int:

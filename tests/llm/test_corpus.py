@@ -206,6 +206,13 @@ def test_names_of_outer_elements_hide_no_article(spark, page):
     assert page_texts(spark, *map(page.format, texts)) == texts
 
 
+def test_main_text_beside_teasers_in_articles(spark):
+    page = "<div class='story'><p>Story {0} at length</p></div><div class='related'><article>Teaser {0}</article><article>Other {0}</article></div>"
+    assert page_texts(spark, *(page.format(i) for i in range(4))) == [f"Story {i} at length" for i in range(4)]
+    page = "<div class='story'>Story {0}</div><article>Teaser {0}</article>"
+    assert all(text.startswith(f"Story {i}") for i, text in enumerate(page_texts(spark, *(page.format(i) for i in range(4)))))
+
+
 def test_cheapest_repairs_equal_exhaustive_search():
     for roles in product((0, 1, 2, None), repeat=4):
         cost = {chat_format.START: 0}
