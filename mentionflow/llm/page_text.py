@@ -2,7 +2,8 @@
 
 Each page is reduced to its text blocks and the tree of elements that hold them, in which equal
 children of an element count once. The trees of all pages of a host are laid on top of each other
-from the root down, and the places of its most common layout are compared. A place that holds the same text on every page is part of the template; places whose
+from the root down, so that every place is compared on all pages that have it, whatever else their
+layouts hold. A place that holds the same text on every page is part of the template; places whose
 text varies are content, unless their elements say that they hold menus, adverts or the like.
 
 What an element says of itself can be wrong: a class may describe the page around a sidebar. No
@@ -221,11 +222,9 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
     parsed = materialize(rows.mapInPandas(_parse, "row string, host string, layout long, page long, places array<struct<place:long,text:long>>, "
                                                   "asides array<int>, blocks array<struct<line:int,aside:int,text:string>>"), "page-blocks")
 
-    sizes = parsed.groupBy("host", "layout").agg(F.count("*").alias("pages"), F.first("places.place").alias("places"))
-    usual = sizes.groupBy("host").agg(F.max(F.struct("pages", "layout", "places"))["places"].alias("places")).select("host", F.explode("places").alias("place"))
     constant = (parsed.select("host", "page", F.explode("places").alias("x")).groupBy("host", "x.place")
                 .agg(F.count("*").alias("pages"), F.min("x.text").alias("a"), F.max("x.text").alias("b"), F.min("page").alias("c"), F.max("page").alias("d"))
-                .where((F.col("pages") >= least_pages) & (F.col("a") == F.col("b")) & (F.col("c") != F.col("d"))).select("host", "place").join(usual, ["host", "place"], "left_semi"))
+                .where((F.col("pages") >= least_pages) & (F.col("a") == F.col("b")) & (F.col("c") != F.col("d"))).select("host", "place"))
     layouts = parsed.groupBy("host", "layout").agg(F.first("places.place").alias("places"))
     template = materialize(layouts.select("host", "layout", F.posexplode("places").alias("line", "place")).join(constant, ["host", "place"])
                            .groupBy("host", "layout").agg(F.collect_set("line").alias("template")), "page-templates")

@@ -213,6 +213,13 @@ def test_main_text_beside_teasers_in_articles(spark):
     assert all(text.startswith(f"Story {i}") for i, text in enumerate(page_texts(spark, *(page.format(i) for i in range(4)))))
 
 
+def test_template_of_rarer_layouts(spark):
+    usual = [f"<div class='story'><p>Story {i}</p></div>" for i in range(6)]
+    # Each of these has a layout of its own.
+    rarer = [f"<div class='shop'><p>Free delivery</p><h2>Thing {i}</h2><h{i + 3}>Price {i}</h{i + 3}></div>" for i in range(3)]
+    assert page_texts(spark, *usual, *rarer) == [f"Story {i}" for i in range(6)] + [f"Thing {i}\nPrice {i}" for i in range(3)]
+
+
 def test_cheapest_repairs_equal_exhaustive_search():
     for roles in product((0, 1, 2, None), repeat=4):
         cost = {chat_format.START: 0}
