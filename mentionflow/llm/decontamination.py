@@ -3,11 +3,14 @@
 A short item hardly changes the MinHash of a long document. Items are therefore grouped by size,
 and each document is seen as overlapping windows not much longer than the items of a group: an
 item that a window contains makes up most of it, so that at least one of a few minima agrees.
-Every agreeing item is then verified by the exact share of its shingles in the whole document.
+Where that could fail, with the shortest items, some of the item's own shingles are looked up
+instead: so many that a document without any of them can't hold enough of the rest.
+Every item found is then verified by the exact share of its shingles in the whole document.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import batched
@@ -23,8 +26,10 @@ from mentionflow.session import materialize
 
 #: Windows start every STRIDE shingles.
 STRIDE = 8
-#: Slots of the table that sorts out most window minima before they are looked up.
+#: Slots of the table that sorts out most values before they are looked up.
 FILTER = 1 << 17
+#: Minima must miss fewer items than this share of them; others are searched for by their shingles.
+NEGLIGIBLE = 1e-6
 WORD = re.compile(r"\w+")
 
 
@@ -33,24 +38,69 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+class Owners:
+    """Finds the items that have any of some values."""
+
+    def __init__(self, values: np.ndarray, items: np.ndarray):
+        order = np.argsort(values, kind="stable")
+        self.values, self.items, self.seen = values[order], items[order], np.zeros(FILTER, bool)
+        self.seen[values & np.uint64(FILTER - 1)] = True
+
+    def of(self, values: np.ndarray) -> set[int]:
+        found: set[int] = set()
+        values = values[self.seen[values & np.uint64(FILTER - 1)]]
+        if len(values):
+            values = np.unique(values)
+            left, right = np.searchsorted(self.values, values), np.searchsorted(self.values, values, "right")
+            for a, b in zip(left.tolist(), right.tolist()):
+                found.update(self.items[a:b].tolist())
+        return found
+
+
 class ItemSearch:
-    """Benchmark items by size, with their MinHash values."""
+    """Benchmark items by size, with their MinHash values or, for the shortest, some of their shingles."""
 
     def __init__(self, items: list[tuple], size: int, hashes: int, threshold: float):
-        self.shingler, self.threshold = Shingler(size), threshold
+        self.size, self.threshold = size, threshold
         rng = np.random.default_rng(1)
         self.factors = rng.integers(1, 2 ** 63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.items = [(name, self.shingler.distinct(words)) for name, text in items if len(words := words_of(text)) >= size]
+        # Of each item its name, the words in one of its shingles, and the shingles.
+        self.shinglers, self.items = {size: Shingler(size)}, []
+        for name, text in items:
+            if len(words := words_of(text)) >= size:
+                length = min(size, len(words))
+                if length not in self.shinglers:
+                    self.shinglers[length] = Shingler(length)
+                self.items.append((name, length, self.shinglers[length].distinct(words)))
         groups: dict[int, list[int]] = {}
-        for i, (_, shingles) in enumerate(self.items):
-            groups.setdefault(self.width(len(shingles)), []).append(i)
-        self.groups = []
-        for width, members in sorted(groups.items()):
-            minima = np.concatenate([self.scrambled(self.items[i][1]).min(axis=1) for i in members])
-            order = np.argsort(minima, kind="stable")
-            seen = np.zeros(FILTER, bool)
-            seen[minima & np.uint64(FILTER - 1)] = True
-            self.groups.append((width, minima[order], np.repeat(members, hashes)[order], seen))
+        short: dict[int, list[int]] = {}
+        for i, (_, length, shingles) in enumerate(self.items):
+            if length < size or self.missed(len(shingles)) > NEGLIGIBLE:
+                short.setdefault(length, []).append(i)
+            else:
+                groups.setdefault(self.width(len(shingles)), []).append(i)
+        self.groups = [(width, Owners(np.concatenate([self.scrambled(self.items[i][2]).min(axis=1) for i in members]), np.repeat(members, hashes)))
+                       for width, members in sorted(groups.items())]
+        self.short = {length: self.rarest(members) for length, members in short.items()}
+
+    def least(self, n: int) -> int:
+        """How many of n shingles a document must have."""
+        return max(1, math.ceil(self.threshold * n - 1e-9))
+
+    def missed(self, n: int) -> float:
+        """The chance that no minimum agrees although a window has just enough of an item's n shingles."""
+        least, window = self.least(n), (self.width(n) + 1) * STRIDE
+        return (1 - least / (window + n - least)) ** len(self.factors)
+
+    def rarest(self, members: list[int]) -> Owners:
+        """Of each item the shingles that fewest others have, one more than a document may lack."""
+        every, counts = np.unique(np.concatenate([self.items[i][2] for i in members]), return_counts=True)
+        chosen = []
+        for i in members:
+            shingles = self.items[i][2]
+            order = np.argsort(counts[np.searchsorted(every, shingles)], kind="stable")
+            chosen.append(shingles[order[:len(shingles) - self.least(len(shingles)) + 1]])
+        return Owners(np.concatenate(chosen), np.repeat(members, [len(x) for x in chosen]))
 
     @staticmethod
     def width(n: int) -> int:
@@ -67,31 +117,28 @@ class ItemSearch:
 
     def find(self, text: str | None) -> list[tuple]:
         """Items of which at least the threshold share of shingles is in the text, with that share."""
-        sequence = self.shingler.sequence(words_of(text))
-        if not len(sequence):
+        if not (words := words_of(text)):
             return []
-        blocks = np.minimum.reduceat(self.scrambled(sequence), np.arange(0, len(sequence), STRIDE), axis=1)
-        candidates: set[int] = set()
-        reach, low = 1, blocks  # low: minima of windows of so many strides
-        for width, minima, owners, seen in self.groups:
-            while reach < width + 1 and low.shape[1] > 1:  # a window that starts anywhere in its first stride
-                more = min(reach, width + 1 - reach, low.shape[1] - 1)
-                low = np.minimum(low[:, :-more], low[:, more:])
-                reach += more
-            values = low[seen[low & np.uint64(FILTER - 1)]]
-            if len(values):
-                values = np.unique(values)
-                left, right = np.searchsorted(minima, values), np.searchsorted(minima, values, "right")
-                for a, b in zip(left.tolist(), right.tolist()):
-                    candidates.update(owners[a:b].tolist())
+        sequences = {length: shingler.sequence(words) for length, shingler in self.shinglers.items()}
+        candidates = set().union(*(owners.of(sequences[length]) for length, owners in self.short.items()))
+        if self.groups:
+            sequence = sequences[self.size]
+            low = np.minimum.reduceat(self.scrambled(sequence), np.arange(0, len(sequence), STRIDE), axis=1)
+            reach = 1  # low: minima of windows of so many strides
+            for width, owners in self.groups:
+                while reach < width + 1 and low.shape[1] > 1:  # a window that starts anywhere in its first stride
+                    more = min(reach, width + 1 - reach, low.shape[1] - 1)
+                    low = np.minimum(low[:, :-more], low[:, more:])
+                    reach += more
+                candidates |= owners.of(low)
         if not candidates:
             return []
-        inside = np.unique(sequence)
+        inside = {length: np.unique(sequence) for length, sequence in sequences.items()}
         found = []
         for i in sorted(candidates):
-            name, shingles = self.items[i]
-            at = np.minimum(np.searchsorted(inside, shingles), len(inside) - 1)
-            share = float((inside[at] == shingles).mean())
+            name, length, shingles = self.items[i]
+            at = np.minimum(np.searchsorted(inside[length], shingles), len(inside[length]) - 1)
+            share = float((inside[length][at] == shingles).mean())
             if share >= self.threshold:
                 found.append((name, share))
         return found

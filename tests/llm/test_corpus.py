@@ -132,6 +132,16 @@ def test_benchmark_items_equal_exact_containment(spark):
     assert {r.doc_id for r in left} == {d for d, _ in rows} - {d for d, _ in want}
 
 
+@pytest.mark.parametrize("n", [5, 6, 7, 9, 13, 22])
+def test_small_items_are_never_missed(n):
+    rng = random.Random(n)
+    items = [(i, " ".join(rng.choices(WORDS, k=n))) for i in range(300)]
+    search = decontamination.ItemSearch(items, 5, 24, 0.8)
+    for i, item in items:
+        before, after = (" ".join(rng.choices(WORDS, k=rng.randrange(100, 200))) for _ in range(2))
+        assert i in {name for name, _ in search.find(f"{before} {item} {after}")}
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     words = {"en": "the of and with house water this that", "de": "der die und mit haus wasser dies nicht",
