@@ -30,12 +30,17 @@ STRIDE = 8
 FILTER = 1 << 17
 #: Minima must miss fewer items than this share of them; others are searched for by their shingles.
 NEGLIGIBLE = 1e-6
+#: Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecd\u0edc-\u0edf\u0f40-\u0fbc\u1000-\u103f\u1050-\u109f\u1780-\u17d3\u3005-\u3007\u3041-\u309f"
+            "\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 WORD = re.compile(r"\w+")
+WORD_OR_LETTER = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case letters, digits and underscores between anything else."""
-    return WORD.findall((text or "").lower())
+    """Lower-case letters, digits and underscores between anything else; in scripts without spaces, each letter."""
+    text = (text or "").lower()
+    return (WORD if text.isascii() else WORD_OR_LETTER).findall(text)
 
 
 class Owners:
@@ -67,7 +72,7 @@ class ItemSearch:
         # Of each item its name, the words in one of its shingles, and the shingles.
         self.shinglers, self.items = {size: Shingler(size)}, []
         for name, text in items:
-            if len(words := words_of(text)) >= size:
+            if words := words_of(text):
                 length = min(size, len(words))
                 if length not in self.shinglers:
                     self.shinglers[length] = Shingler(length)
@@ -150,8 +155,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     """Pairs of a document and an item it contains: ``id_col, item_col, containment``.
 
     Containment is the share of the item's distinct word shingles that the document has; letter
-    case, punctuation and white space don't count. Items with fewer than ``shingle_words`` words,
-    null and empty texts match nothing. Repeated items or rows give repeated pairs; null ids stay
+    case, punctuation and white space don't count, and in scripts without spaces each letter is a
+    word. An item with fewer than ``shingle_words`` words is one shingle of all of them, so that a
+    single word is found wherever it occurs. Null texts and those without a word match nothing. Repeated items or rows give repeated pairs; null ids stay
     null. Items are searched for in blocks of ``items_at_once``, so that what a task holds of
     them is bounded; all documents are read for each block.
     """

@@ -121,10 +121,11 @@ def test_benchmark_items_equal_exact_containment(spark):
     rows = [(i, " ".join(rng.choices(WORDS, k=rng.choice((5, 300))))) for i in range(60)] + [(None, None), (70, "")]
     for i in range(0, 40, 2):
         rows[i] = i, f"{rows[i][1]} {items[i][1].upper()}! {rows[i][1]}"
-    def shingles(t):
-        return {tuple(w[i:i + 5]) for w in [decontamination.words_of(t)] for i in range(len(w) - 4)}
+    def shingles(t, n):
+        return {tuple(w[i:i + n]) for w in [decontamination.words_of(t)] for i in range(len(w) - n + 1)}
 
-    want = {(d, i) for (d, text), (i, item) in product(rows, items) if (s := shingles(item)) and len(s & shingles(text)) >= 0.8 * len(s)}
+    want = {(d, i) for (d, text), (i, item) in product(rows, items) if (n := min(5, len(decontamination.words_of(item))))
+            and len((s := shingles(item, n)) & shingles(text, n)) >= 0.8 * len(s)}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.contained_items(docs(spark, rows), benchmark, items_at_once=16)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and want
@@ -142,6 +143,15 @@ def test_small_items_are_never_missed(n):
         assert i in {name for name, _ in search.find(f"{before} {item} {after}")}
 
 
+def test_items_shorter_than_a_shingle_and_without_spaces():
+    items = [("one", "Zebra!"), ("three", "not a zebra"), ("clause", "天地玄黄宇宙洪荒"), ("two", "日月"), ("none", "?!")]
+    search = decontamination.ItemSearch(items, 5, 24, 0.8)
+    assert search.find("This is not a ZEBRA, but a horse") == [("one", 1.0), ("three", 1.0)]
+    assert search.find("not a zebra") == [("one", 1.0), ("three", 1.0)]
+    assert search.find("千字文以天地玄黄宇宙洪荒日月盈昃开头") == [("clause", 1.0), ("two", 1.0)]
+    assert search.find("a zebras not") == search.find("月日") == search.find("") == []
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(5)
     words = {"en": "the of and with house water this that", "de": "der die und mit haus wasser dies nicht",
