@@ -18,9 +18,10 @@ from mentionflow.session import materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language of the corpus; texts without a letter go.
+    """Documents with the language of the corpus that their text is most like; texts without a letter go.
 
-    The predicted language replaces the one that the source stated.
+    The predicted language replaces the one that the source stated, also where the text is in a
+    language that the corpus doesn't label.
     """
     model = language_id.train_language_model(docs)
     found, score = free_name(docs, "found_lang"), free_name(docs, "lang_score")
