@@ -1,10 +1,10 @@
 """Links documents whose word shingles have a high Jaccard similarity, without comparing all pairs.
 
 Two sets that are similar enough must share a shingle among the first few under any order of all
-shingles. Two such orders filter the candidates one after the other: in the order of the shingles'
-hashes, most documents find none of their first shingles anywhere else and are done; among those
-left, rare shingles come first, so that passages which many documents share bring nobody together.
-Candidates that pass both filters are verified on their whole sets.
+shingles. Two such orders are used one after the other. In the order of the shingles' hashes, most
+documents find too few of their first shingles anywhere else and are done. Those left are paired by
+an order in which rare shingles come first, so that passages which many documents share bring nobody
+together. These pairs are verified on their whole sets.
 
 Documents with equal sets are one node. Within a large group of similar documents, each is first
 held against one leader; only documents that are still in different groups are then compared.
