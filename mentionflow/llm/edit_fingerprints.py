@@ -42,60 +42,68 @@ def _random(seed: int, size: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _tables() -> tuple[np.ndarray, list[list[bytes]], np.ndarray, np.ndarray]:
-    """Steps that each walk stays on a character, and on several; the times that each bit may be seen at; its salt.
+def _tables() -> tuple[np.ndarray, list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
+    """Steps that each walk stays on a character; its next phase after several; the times that bits may be seen at; the bits' salt.
 
-    Steps depend on the kind of character and the time, modulo ``PERIOD``, at which the walk gets there.
+    With the times, in a row for each further one, comes the least of each row.
+
+    Steps depend on the kind of character and the phase, which is the time modulo ``PERIOD``, at which
+    the walk gets there.
     """
     phase = np.arange(PERIOD)
     moves = (_random(1, WALKS * KINDS * PERIOD) & np.uint64(1)).astype(bool).reshape(WALKS, KINDS, PERIOD)
-    moves[:, :, 31::32] = True  # so that the steps on a few characters fit a byte
+    moves[:, :, 31::32] = True  # so that a stride takes less than a period
     following = np.minimum.accumulate(np.where(moves, phase, PERIOD)[:, :, ::-1], axis=2)[:, :, ::-1]
     stays = following - phase + 1
     groups = np.indices((KINDS,) * STRIDE).reshape(STRIDE, -1, 1)
-    several = []
+    after = []
     for own in stays:
         now = phase
         for kind in groups:
             now = now + own[kind, now % PERIOD]
-        several.append([x.tobytes() for x in (now - phase).astype(np.uint8)])
+        after.append([x.tobytes() for x in (now % PERIOD).astype(np.uint8)])
     # A time is uniform among all times of a text, and changes rarely as the text goes on.
-    times = [np.zeros(BITS)]
+    times = [np.zeros(BITS, np.int64)]
     for i in range(60):
         share = (_random(100 + i, BITS) >> np.uint64(11)).astype(float) / (1 << 53) + 2.0 ** -54
-        times.append(np.minimum(np.floor((times[-1] + 1) / share), 2.0 ** 60))
-    return stays, several, np.stack(times, axis=1), _random(2, BITS)
-
-
-def _seen(kinds: np.ndarray, length: int, stays: np.ndarray, several: list[bytes], times: np.ndarray) -> np.ndarray:
-    """The places in the text where a walk stands at its times; ``kinds`` has a row for each stride."""
-    now = 0
-    rows = (kinds @ KINDS ** np.arange(STRIDE - 1, -1, -1)).tolist()
-    ends = np.array([now := now + steps[now % PERIOD] for steps in map(several.__getitem__, rows)])
-    starts = np.concatenate([[0], ends[:-1]])
-    end = int(starts[-1])
-    for kind in kinds[-1][:(length - 1) % STRIDE + 1].tolist():
-        end += int(stays[kind, end % PERIOD])
-    at = times[np.arange(len(times)), (times < end).sum(axis=1) - 1]
-    row = np.searchsorted(ends, at, side="right")
-    now, step = starts[row], np.zeros(len(row), int)
-    for _ in range(STRIDE - 1):
-        after = now + stays[kinds[row, step], now % PERIOD]
-        now, step = np.where(at >= after, after, now), step + (at >= after)
-    return row * STRIDE + step
+        times.append(np.minimum(np.floor((times[-1] + 1) / share), 2.0 ** 60).astype(np.int64))
+    return stays, after, np.stack(times), np.stack(times).min(axis=1), _random(2, BITS)
 
 
 def fingerprint(text: str | None) -> np.ndarray:
     """The fingerprint of a text as signed 64-bit integers; null and empty texts have only zeros."""
     if not text:
         return np.zeros(BITS // 64, np.int64)
-    stays, several, times, salt = _tables()
+    stays, after, times, least, salt = _tables()
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     kinds = np.zeros((len(codes) + STRIDE - 1) // STRIDE * STRIDE, np.int64)
     kinds[:len(codes)] = mix(codes) % np.uint64(KINDS)
-    seen = np.empty(BITS, np.uint64)
-    for walk in range(WALKS):
-        seen[walk::WALKS] = codes[_seen(kinds.reshape(-1, STRIDE), len(codes), stays[walk], several[walk], times[walk::WALKS])]
+    kinds = kinds.reshape(-1, STRIDE)
+    strides = (kinds @ KINDS ** np.arange(STRIDE - 1, -1, -1)).astype(np.uint8).tobytes()
+
+    # The times at which each walk begins its strides, and the end of its last character.
+    begun, walks = np.zeros((WALKS, len(kinds) + 1), np.int64), np.arange(WALKS)
+    for walk, table in enumerate(after):
+        phase = 0
+        phases = bytes([phase := steps[phase] for steps in map(table.__getitem__, strides)])
+        begun[walk, 1:] = np.frombuffer(phases, np.uint8)
+    begun = np.concatenate([begun[:, :1], np.cumsum(np.diff(begun) % PERIOD, axis=1)], axis=1)
+    end = begun[:, -2]
+    for kind in kinds[-1, :(len(codes) - 1) % STRIDE + 1]:
+        end = end + stays[walks, kind, end % PERIOD]
+
+    # Bits are dealt out to the walks in turn.
+    walk = np.arange(BITS) % WALKS
+    possible = times[:np.searchsorted(least, end.max())]
+    at = possible[(possible < end[walk]).sum(axis=0) - 1, np.arange(BITS)]
+    row = np.empty(BITS, np.int64)
+    for i in walks:
+        row[i::WALKS] = np.searchsorted(begun[i], at[i::WALKS], side="right") - 1
+    now, step = begun[walk, row], np.zeros(BITS, np.int64)
+    for _ in range(STRIDE - 1):
+        later = now + stays[walk, kinds[row, step], now % PERIOD]
+        now, step = np.where(at >= later, later, now), step + (at >= later)
+    seen = codes[row * STRIDE + step]
     return np.packbits((mix(seen * STEP + salt) & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
