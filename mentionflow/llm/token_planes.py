@@ -12,6 +12,7 @@ folder with two Parquet tables, written by Spark tasks and therefore safe agains
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -64,7 +65,24 @@ def _encoder(model: str, by_word: bool):
 
     if not by_word:
         return encode
-    codes = PieceCodes(encode)
+    suffix = json.loads(model)["model"].get("end_of_word_suffix")
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Words of letters are encoded many at a time and told apart by the tokens that end a word."""
+        codes = {}
+        plain = [w for w in words if suffix and w.isalpha()]
+        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        for group, found in zip(groups, encode([" ".join(g) for g in groups])):
+            after = np.flatnonzero(ends[np.frombuffer(found, "<u4")]) + 1
+            if len(after) == len(group):  # else a letter of theirs ends words
+                codes.update(zip(group, (found[4 * a:4 * b] for a, b in zip([0, *after.tolist()], after.tolist()))))
+        others = [w for w in words if w not in codes]
+        codes.update(zip(others, encode(others)))
+        return [codes[w] for w in words]
+
+    codes = PieceCodes(encode_words)
     return lambda texts: list(codes.texts(lambda t: [t] if SEPARATORS.search(t) else t.split(), texts))
 
 
