@@ -66,16 +66,16 @@ def train_language_model(labelled: DataFrame, *, text_col: str = "text", lang_co
                          texts_per_language: int = 1000, rounds: int = 12) -> dict:
     """Learn families and languages from texts with a language code.
 
-    Of each language about ``texts_per_language`` texts are used, chosen by a hash of the text;
-    rows without text or code are left out. Returns a model for :func:`predict_languages`.
+    Of each language about ``texts_per_language`` distinct texts are used, chosen by a hash of the
+    text; rows without text or code are left out. Returns a model for :func:`predict_languages`.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text rlike '\\\\p{L}' and lang is not null")
-    chosen, counts = sample_per_label(rows, "lang", "text", texts_per_language)
+    chosen, counts = sample_per_label(rows, rows.select(F.xxhash64("text").alias("text_hash"), F.col("lang").alias("label")), texts_per_language)
     langs = sorted(counts)
     if not langs:
         return {"families": {}, "machines": {}}
     family = F.create_map(*(F.lit(x) for lang in langs for x in (lang, FAMILY_OF.get(lang, lang))))
-    examples = materialize(chosen.select("lang", family[F.col("lang")].alias("family"), features_of("text").alias("features")), "language-examples")
+    examples = materialize(chosen.select(F.col("label").alias("lang"), family[F.col("label")].alias("family"), features_of("text").alias("features")), "language-examples")
     examples = examples.withColumn("features", array_to_vector("features")).coalesce(4).cache()
     families: dict[str, list[str]] = {}
     for lang in langs:

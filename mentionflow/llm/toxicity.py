@@ -137,17 +137,20 @@ def calibrate(profiles: np.ndarray, toxic: np.ndarray, share: np.ndarray, penalt
     return centre, scale, weights
 
 
-def train_toxicity(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic", texts_per_label: int = 4000) -> tuple | None:
-    """A model for :func:`score_toxicity`, from texts labelled 1 (toxic) or 0.
+def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   texts_per_label: int = 4000) -> tuple | None:
+    """A model for :func:`score_toxicity`, from the texts of ``docs`` that ``labels`` says are toxic (1) or not (0).
 
     About ``texts_per_label`` texts of each label are brought to the driver, chosen by a hash of
-    the text; copies count once. With fewer than two labels all texts score 0.
+    the text; copies count once, as toxic if one of them is. With fewer than two labels all texts score 0.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null")
-    chosen, counts = sample_per_label(rows, "toxic", "text", texts_per_label)
+    texts = docs.where(F.col(text_col).isNotNull())
+    hashes = texts.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    labelled = hashes.join(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")), "id")
+    chosen, counts = sample_per_label(texts.select(F.col(text_col).alias("text")), labelled, texts_per_label)
     if len(counts) < 2:
         return None
-    texts = {x["text"]: x["toxic"] for x in chosen.toLocalIterator()}
+    texts = {x["text"]: x["label"] for x in chosen.toLocalIterator()}
     names = sorted(texts)
     trained = train_dictionaries([t for t in names if texts[t]], [t for t in names if not texts[t]])
     gains, toxic = Gains(*trained), np.array([texts[t] for t in names])
@@ -163,7 +166,10 @@ def _gains(*trained: bytes) -> Gains:
 
 
 def score_toxicity(docs: DataFrame, model: tuple | None, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with a score from 0 to 1 for each whole text; null texts score like empty ones."""
+    """``docs`` with a score from 0 to 1 for each whole text; null texts score like empty ones.
+
+    An existing column named ``score_col`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -181,6 +187,5 @@ def score_toxicity(docs: DataFrame, model: tuple | None, *, text_col: str = "tex
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labels of four fifths of them."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", held_out("doc_id", 5, 0).alias("held_out"))
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    model = train_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = train_toxicity(docs.where("not held_out"), table(spark, tables_dir, "labels"))
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -175,12 +175,16 @@ def test_toxicity_on_held_out_texts(spark):
             words[rng.randrange(60)] = rng.choice(["grobblefink", "snarkwuzzle", "blatherskite"])
         rows.append((i, " ".join(words), int(toxic)))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train_toxicity(df.where("doc_id < 600"))
+    # A toxic and an ordinary text that repeat thousands of times count once each.
+    copies = df.where("doc_id < 2").withColumn("doc_id", F.explode(F.sequence(F.col("doc_id") + 10_000, F.lit(20_000), F.lit(2))))
+    learnt = df.where("doc_id < 600").unionByName(copies)
+    model = toxicity.train_toxicity(learnt.drop("toxic"), learnt.select("doc_id", "toxic"))
     found = toxicity.score_toxicity(df.where("doc_id >= 600"), model).collect()
     assert sum((r.score >= 0.5) == r.toxic for r in found) >= 0.95 * len(found)
     odd = toxicity.score_toxicity(docs(spark, ODD), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
-    assert toxicity.train_toxicity(df.limit(0)) is None
+    assert toxicity.train_toxicity(df.limit(0), df) is None
+    assert toxicity.train_toxicity(copies, copies) is not None
 
 
 def test_url_parts_rules_and_reputation(spark):
@@ -289,3 +293,12 @@ def test_fixed_split_follows_the_checksum(spark):
     rows = language_id.held_out("doc_id", 3, 1)
     found = spark.range(200).select(F.col("id").alias("doc_id")).withColumn("x", rows).collect()
     assert all(r.x == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in found)
+
+
+def test_pages_with_broken_markup_keep_their_text():
+    cases = {"<p>if a<![b] then</p>": "if a", "<p>if a<![b then": "if a<![b then", "<p>one</i></div></section> two": "one two", "<p>a < b <": "a < b <"}
+    for html, text in cases.items():
+        assert " ".join(" ".join(x[3] for x in page_text.PageBlocks(html).blocks).split()) == text
+    # Each would take hours if the parser looked again at what it has seen.
+    for html in ("<p>" + " a<b" * 250_000, "<div>" * 30_000 + "</section></ul>" * 60_000 + "end", "<!-- " * 200_000):
+        page_text.PageBlocks(html)
