@@ -14,6 +14,7 @@ text that varies.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -70,10 +71,26 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, int, int, int, int]] = [("page", 0, 0, 0, 0)]
         self.blocks: list[tuple[int, int, int, str]] = []
         self.parts: list[str] = []
-        self.feed(html or "")
+        self.opened: Counter[str] = Counter()
+        # What looks like a tag after the last ">" is text; the parser would look for its end again and again.
+        whole, ending, rest = (html or "").rpartition(">")
+        self.feed(whole + ending + rest.replace("<", "&lt;"))
         self.close()
         self.end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>``, which has no meaning in pages."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def close_elements(self, first: int) -> None:
+        """Close the open element at place ``first`` and all within it."""
+        self.opened.subtract(x[0] for x in self.open[first:])
+        del self.open[first:]
+
+    def open_element(self, *element) -> None:
+        self.opened[element[0]] += 1
+        self.open.append(element)
+
     def end_block(self) -> None:
         if self.parts:
             _, _, place, aside, article = self.open[-1]
@@ -105,14 +122,14 @@ class PageBlocks(HTMLParser):
             if (aside := self.aside_of(tag, names, attrs)) != self.open[-1][3]:  # its text must not run into the block around it
                 self.end_block()
                 _, depth, place, _, article = self.open[-1]
-                self.open.append((tag, depth, place, aside, article))
+                self.open_element(tag, depth, place, aside, article)
             return
         self.end_block()
         if tag in VOID:
             return
         closing = CLOSING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         while self.open[-1][0] in closing:
-            self.open.pop()
+            self.close_elements(len(self.open) - 1)
         aside = self.aside_of(tag, names, attrs)
         _, depth, place, _, article = self.open[-1]
         if depth < DEEPEST:
@@ -123,16 +140,14 @@ class PageBlocks(HTMLParser):
         if tag in ("article", "main") and (not article or (tag == "main" and self.articles[article][0] != "main")):
             self.articles.append((tag, aside))
             article = len(self.articles) - 1
-        self.open.append((tag, depth, place, aside, article))
+        self.open_element(tag, depth, place, aside, article)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE and self.open[-1][0] != tag:
             return
         self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.opened[tag]:
+            self.close_elements(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
 
     def marked_article(self) -> int | None:
         """The aside around the page's article, if the page marks a single one that has text."""
