@@ -20,12 +20,8 @@ def note_metadata(notes: DataFrame) -> DataFrame:
 
 def pending_notes(hits: DataFrame, notes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Search hits that no ledger row names, with the metadata the ledger needs."""
-    done = ledger.select("doc_id").distinct()
-    return (
-        hits.select("doc_id").distinct()
-        .join(note_metadata(notes), "doc_id")
-        .join(done, "doc_id", "left_anti")
-    )
+    wanted = hits.select("doc_id").join(ledger.select("doc_id"), "doc_id", "left_anti")
+    return note_metadata(notes.select(*METADATA_COLUMNS).join(wanted, "doc_id", "left_semi"))
 
 
 def number_work_items(pending: DataFrame, notes: DataFrame) -> DataFrame:
@@ -38,19 +34,17 @@ def number_work_items(pending: DataFrame, notes: DataFrame) -> DataFrame:
     return numbered.join(text, "doc_id", "left").select("rn", *METADATA_COLUMNS, "text")
 
 
-def number_work_keys(pending: DataFrame, notes: DataFrame) -> DataFrame:
-    """Like ``number_work_items`` but without the text: rn, metadata and ``has_text``.
+def number_work_keys(pending: DataFrame, texts: DataFrame) -> DataFrame:
+    """Like ``number_work_items`` but without the text: rn, metadata and ``has_text``, which ``texts``
+    states for each doc_id.
 
-    An incremental run stores this once; the text of each wave of batches is fetched when the
-    wave is processed, so the stored work list never copies note text.
+    An incremental run stores this once; the text of pending notes is fetched when they are
+    processed, so the stored work list never copies note text.
     """
     numbered = dense_rank_positions(pending.select(*METADATA_COLUMNS), ["doc_id"], "rn")
-    keys = bounded_broadcast(numbered.select("doc_id"))
     present = (
-        notes.select("doc_id", F.col("text").isNotNull().alias("has_text"))
-        .join(keys, "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max("has_text").alias("has_text"))
+        texts.join(bounded_broadcast(numbered.select("doc_id")), "doc_id", "left_semi")
+        .groupBy("doc_id").agg(F.max("has_text").alias("has_text"))
     )
     return numbered.join(present, "doc_id", "left").select(
         "rn", *METADATA_COLUMNS, F.coalesce("has_text", F.lit(False)).alias("has_text")

@@ -10,8 +10,9 @@ Exactly-once without transactions:
   is in the ledger; readers use ``committed_output`` and never see unledgered notes.
 * Notes with null text, and notes with a mention that the scorer could not score, are quarantined
   with a reason and kept out of the ledger, so a later run retries them.
-* Which rules are invalid is decided once, over all notes, and stored with the work list. The text
-  of pending notes is read once for all waves.
+* What a run finds out about notes, whether the search list finds them and which rules they make
+  invalid, is kept for later runs. Of notes seen before only the ids are read again, unless they are
+  still pending. The text of pending notes is read once for all waves.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from mentionflow.operators import search
 from mentionflow.operators import worklist as wl
-from mentionflow.plans.extraction import EXTRACT_COLUMNS, MentionExtraction, invalid_mention_rules
+from mentionflow.plans.extraction import EXTRACT_COLUMNS, MentionExtraction
+from mentionflow.plans.seen_notes import rows_of, rules_invalid_so_far, searched_notes
 from mentionflow.schemas import LEDGER, QUARANTINE, SCORED_MENTION
-from mentionflow.session import materialize
+from mentionflow.session import materialize, scratch_path
 from mentionflow.sources.files import read_parquet_or_empty
-from mentionflow.sources.lists import parse_search_terms
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +47,13 @@ FAILURE = StructType([StructField("doc_id", LongType()), StructField("batch_id",
 @dataclass
 class RunPaths:
     """Where a run keeps its tables: output and ledger are shared across runs; ``run_dir`` is
-    private to one run id and holds its work list and quarantine table."""
+    private to one run id and holds its work list and quarantine table. ``seen``, shared as well, keeps
+    what is known of notes; without it every run searches and judges all its notes."""
 
     output: str
     ledger: str
     run_dir: str
+    seen: str | None = None
 
     @property
     def work_list(self) -> str:
@@ -138,17 +141,17 @@ def work_list(
         log.info("resuming from stored work list %s", paths.work_list)
         report.search_hits = summary["search_hits"]
         return spark.read.parquet(paths.work_list), report, summary["invalid_rules"]
-    phrases = parse_search_terms(inputs.search_terms)
-    hits = materialize(search.search_documents(inputs.notes.select("doc_id", "text"), phrases), "search-hits")
-    ledger = read_ledger(spark, paths.ledger)
-    pending = wl.pending_notes(hits, inputs.notes, ledger)
-    work = wl.number_work_keys(pending, inputs.notes).withColumn("batch_no", wl.batch_no("rn", batch_size))
+    seen = paths.seen or scratch_path(spark, "seen-notes")
+    searched = materialize(searched_notes(inputs.notes, inputs.search_terms, seen), "searched-notes")
+    hits = searched.where("found").select("doc_id")
+    pending = wl.pending_notes(hits, inputs.notes, read_ledger(spark, paths.ledger))
+    work = wl.number_work_keys(pending, searched).withColumn("batch_no", wl.batch_no("rn", batch_size))
     work.write.mode("overwrite").parquet(paths.work_list)
     stored = spark.read.parquet(paths.work_list)
     report.search_hits = hits.count()
     invalid = inputs.invalid_rules
     if invalid is None:
-        invalid = invalid_mention_rules(inputs.notes, inputs.rule_lines)
+        invalid = rules_invalid_so_far(inputs.notes, inputs.rule_lines, seen)
     summary = [(report.search_hits, sorted(invalid))]
     spark.createDataFrame(summary, WORK_SUMMARY).coalesce(1).write.mode("overwrite").parquet(paths.work_summary)
     return stored, report, sorted(invalid)
@@ -178,11 +181,11 @@ def run_incremental(
     report.batches = todo
     if todo:
         items = work.where(F.col("has_text")).withColumn("batch_id", _batch_id_col(run_id)).join(done, "batch_id", "left_anti")
-        extracted = materialize(extract_work_items(items, inputs, invalid), "extracted-mentions")
-    for start in range(0, len(todo), batches_per_job):
-        wave = todo[start:start + batches_per_job]
+        extracted = _by_wave(extract_work_items(items, inputs, invalid), batches_per_job)
+    for number, batches in groupby(todo, lambda batch: batch // batches_per_job):
+        wave = list(batches)
         in_wave = F.col("batch_no").isin(wave)
-        scored = materialize(scorer(extracted.where(in_wave)).withColumn("batch_id", _batch_id_col(run_id)), "scored-mentions")
+        scored = materialize(scorer(extracted.where(F.col("wave") == number).drop("wave")).withColumn("batch_id", _batch_id_col(run_id)), "scored-mentions")
         failed = scored.where(F.col("prediction").isNull()).select("doc_id", "batch_id").distinct()
         _write_partitions(failed, paths.failures)
         good = scored.join(failed, ["doc_id", "batch_id"], "left_anti")
@@ -203,6 +206,14 @@ def run_incremental(
     return report
 
 
+def _by_wave(mentions: DataFrame, batches_per_job: int) -> DataFrame:
+    """``mentions`` stored in a folder for each wave of batches, so that a wave reads its own only."""
+    spark, path = mentions.sparkSession, scratch_path(mentions.sparkSession, "extracted-mentions")
+    placed = mentions.withColumn("wave", F.floor(F.col("batch_no") / batches_per_job).cast("long"))
+    placed.repartition("batch_no").write.partitionBy("wave").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
+
+
 def _write_quarantine(spark: SparkSession, work: DataFrame, paths: RunPaths, report: RunReport) -> None:
     """Store the notes that the run set aside, with the reason, and count them."""
     failed = read_parquet_or_empty(spark, paths.failures, FAILURE).select("doc_id").distinct()
@@ -221,7 +232,7 @@ def _batch_id_col(run_id: str):
 
 def extract_work_items(items: DataFrame, inputs: RunInputs, invalid_rules: list[int]) -> DataFrame:
     """Categorised mentions of the given work items, with ``batch_no``."""
-    notes = wl.attach_text(items.select("doc_id"), inputs.notes)
+    notes = wl.attach_text(items.select("doc_id"), rows_of(inputs.notes, items))
     extraction = MentionExtraction(notes, inputs.rule_lines, invalid_rules=invalid_rules)
     extracted = extraction.extract(inputs.term_categories).select(*EXTRACT_COLUMNS)
     return extracted.join(items.select("doc_id", "batch_no"), "doc_id")

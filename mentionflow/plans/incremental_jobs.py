@@ -86,7 +86,7 @@ def quarantine_notes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per work batch: items, quarantined, matched notes and mentions."""
     notes = read_table(spark, tables_dir, "notes")
-    keys = wl.number_work_keys(pending(spark, tables_dir), notes)
+    keys = wl.number_work_keys(pending(spark, tables_dir), notes.select("doc_id", F.col("text").isNotNull().alias("has_text")))
     items = materialize(keys.withColumn("batch_no", wl.batch_no("rn")), "work-list")
     with_text = wl.attach_text(items.where(F.col("has_text")), notes)
     rules = read_table(spark, tables_dir, "rule_lines")

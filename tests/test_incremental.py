@@ -1,10 +1,12 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.plans import incremental as inc
+from mentionflow.plans.seen_notes import rules_invalid_so_far
 from mentionflow.streaming.extraction_stream import stream_mentions
 from tests.helpers import dim_df, rule_lines_df
 
@@ -78,6 +80,53 @@ def test_second_run_adds_nothing(spark, tmp_path):
     assert inc.read_output(spark, paths.output).count() == first
 
 
+def _spoil_column(file, name):
+    """Overwrite a column's pages in a Parquet file that the test made, so that reading it fails."""
+    meta = pq.ParquetFile(file).metadata
+    column = next(c for i in range(meta.num_columns) if (c := meta.row_group(0).column(i)).path_in_schema == name)
+    with open(file, "r+b") as f:
+        f.seek(column.dictionary_page_offset or column.data_page_offset)
+        f.write(b"\xff" * column.total_compressed_size)
+
+
+def test_later_run_reads_the_text_of_new_notes_only(spark, tmp_path):
+    """Text made up for the test. The text of old notes can't be read any more when the second run starts."""
+    folder, seen = str(tmp_path / "notes"), str(tmp_path / "seen")
+    _notes(spark).coalesce(1).write.parquet(folder)
+    paths = _paths(tmp_path, spark)
+    paths.seen = seen
+    inc.run_incremental(spark, _inputs(spark, spark.read.parquet(folder)), paths, "r1", _scorer, batch_size=2)
+    for file in tmp_path.glob("notes/*.parquet"):
+        _spoil_column(file, "text")
+    for file in tmp_path.glob("notes/.*.crc"):
+        file.unlink()
+    with pytest.raises(Exception):
+        spark.read.parquet(folder).select("text").collect()
+
+    new = spark.createDataFrame([(20, 9, 9, "501", T0, "One oak. An oak once more.")], NOTES)
+    new.write.mode("append").parquet(folder)
+    later = inc.RunPaths(paths.output, paths.ledger, str(tmp_path / "run2"), seen)
+    report = inc.run_incremental(spark, _inputs(spark, spark.read.parquet(folder)), later, "r2", _scorer, batch_size=2)
+    assert (report.search_hits, report.pending_notes, report.mentions) == (5, 1, 2)
+
+    whole = inc.RunPaths(*(str(tmp_path / x) for x in ("full-out", "full-ledger", "full-run")))
+    inc.run_incremental(spark, _inputs(spark, _notes(spark).union(new)), whole, "r3", _scorer)
+    rows = [sorted(tuple(r) for r in inc.committed_output(spark, p).select(*inc.OUTPUT_COLUMNS).fillna("-").collect()) for p in (paths, whole)]
+    assert rows[0] == rows[1]
+
+
+def test_rules_stay_invalid_in_later_runs(spark, tmp_path):
+    """The rule matches empty text in the first note only, which later runs don't judge again."""
+    rules = rule_lines_df(spark, (r"(?=zz)|oak@tree", r"elm@tree"), ())
+    notes = [spark.createDataFrame([(i, text)], "doc_id long, text string") for i, text in enumerate(["a zz and an oak", "an oak", "an elm"])]
+    seen = str(tmp_path / "seen")
+    assert rules_invalid_so_far(notes[1], rules, seen) == set()
+    first = rules_invalid_so_far(notes[0].union(notes[1]), rules, seen)
+    assert len(first) == 1
+    assert rules_invalid_so_far(notes[1].union(notes[2]), rules, seen) == first
+    assert rules_invalid_so_far(notes[1], rules.where("line like 'elm%'"), seen) == set()
+
+
 def test_null_text_note_found_by_search_is_quarantined_not_ledgered(spark, tmp_path):
     paths = _paths(tmp_path, spark, with_ledger=False)
     rows = [(7, 1, 1, "1", T0, "oak"), (8, 1, 1, "1", T0, None)]
