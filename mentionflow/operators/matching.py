@@ -2,8 +2,10 @@
 
 Every mention rule is a Java regular expression applied on its own to each sentence (one
 alternation would lose overlapping matches). Patterns are literals in one projection, so each
-compiles once per task. A cheap guard avoids the expensive calls: one combined ``rlike`` per
-sentence, then one ``rlike`` per rule, and only then ``regexp_extract_all`` for positions.
+compiles once per task. Cheap guards avoid the expensive calls. One search for the words that rules
+can't match without says which rules are possible in a sentence (``rule_words``); each of these is tried
+with ``rlike``, and only then ``regexp_extract_all`` gives positions. Rules that need no word share one
+combined ``rlike``.
 
 Positions come from matching ``((?s:.*?))(?:rule)``: group 1 is the text skipped before each
 match, so the running sum of the match lengths gives every match's offset, also for repeated,
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import collapse_whitespace, instance_id
+from mentionflow.operators.rule_words import letter_tree, required_words, rules_by_word
 from mentionflow.sources.lists import Rule
 
 log = logging.getLogger(__name__)
@@ -109,8 +112,8 @@ def _probe_has_empty(pattern: str):
     return lambda x: F.array_contains(F.regexp_extract_all(x, F.lit(pattern), 0), F.lit(""))
 
 
-def _located(sentence: Column, rule: Rule) -> Column:
-    """(rule_id, tag, has_empty, hits) of one rule in a sentence it matches."""
+def _pieces(sentence: Column, rule: Rule) -> Column:
+    """(rule_id, tag, full, skipped) of one rule in a sentence it matches: each match with the text skipped before it."""
     if _has_backreference(rule.pattern):  # the rule's groups must keep their numbers
         texts = F.regexp_extract_all(sentence, F.lit(rule.pattern), 0)
         skipped = F.slice(F.split(sentence, rule.pattern, -1), F.lit(1), F.size(texts))
@@ -119,12 +122,23 @@ def _located(sentence: Column, rule: Rule) -> Column:
         wrapped = "((?s:.*?))(?:" + rule.pattern + ")"
         full = F.regexp_extract_all(sentence, F.lit(wrapped), 0)
         skipped = F.regexp_extract_all(sentence, F.lit(wrapped), 1)
+    return F.struct(
+        F.lit(rule.rule_id).cast("int").alias("rule_id"),
+        F.lit(rule.tag).alias("tag"),
+        full.alias("full"),
+        skipped.alias("skipped"),
+    )
+
+
+def _located(pieces: Column) -> Column:
+    """(rule_id, tag, has_empty, hits) from the pieces of a rule."""
+    full, skipped = pieces["full"], pieces["skipped"]
     has_empty = F.exists(
         F.zip_with(full, skipped, lambda f, s: F.length(f) == F.length(s)), lambda e: e
     )
     return F.struct(
-        F.lit(rule.rule_id).cast("int").alias("rule_id"),
-        F.lit(rule.tag).alias("tag"),
+        pieces["rule_id"].alias("rule_id"),
+        pieces["tag"].alias("tag"),
         has_empty.alias("has_empty"),
         F.when(has_empty, F.array().cast(f"array<{_HIT}>"))
         .otherwise(_positions(full, skipped))
@@ -148,31 +162,65 @@ def _suspect(sentence: Column, rule: Rule) -> Column:
     return (
         F.when(matched & (first == ""), empty_hit)
         .when(matched & F.array_contains(texts, F.lit("")), empty_hit)
-        .when(matched, _located(sentence, rule))
+        .when(matched, _located(_pieces(sentence, rule)))
     )
 
 
-def rule_hits(sentence: Column, rules: tuple[Rule, ...], suspects: set[int] = frozenset()) -> Column:
+def possible_rules(sentence: Column, required: dict[int, set[str]]) -> Column:
+    """Ids of the rules of which ``sentence`` holds a required word."""
+    by_word = rules_by_word(required)
+    tree = letter_tree(set(by_word))
+    ids = F.create_map(*(x for word, rules in by_word.items() for x in (F.lit(word), F.array(*map(F.lit, rules)))))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(sentence), F.lit(f"(?=({tree}))"), 1))
+    found = F.flatten(F.transform(words, lambda word: F.element_at(ids, word)))
+    return F.when(F.lower(sentence).rlike(tree), found).otherwise(F.array().cast("array<int>"))
+
+
+class RuleGuards:
+    """Tells from a sentence, cheaply, which of ``rules`` may match it.
+
+    ``possible`` is a column to be computed once for each sentence; the other methods refer to it
+    by ``name``.
+    """
+
+    def __init__(self, rules: tuple[Rule, ...], name: str = "_possible"):
+        words = {r.rule_id: required_words(r.pattern) for r in rules}
+        self.required = {rule: own for rule, own in words.items() if own}
+        self.free = tuple(r for r in rules if r.rule_id not in self.required)
+        self.combined, self.name = any_rule_pattern(self.free), name
+
+    def possible(self, sentence: Column) -> Column:
+        return possible_rules(sentence, self.required) if self.required else F.array().cast("array<int>")
+
+    def any_rule(self, sentence: Column) -> Column:
+        """False only where no rule matches."""
+        free = F.lit(False) if not self.free else F.lit(True) if self.combined is None else sentence.rlike(self.combined)
+        return (F.size(self.name) > 0) | free
+
+    def matches(self, sentence: Column, rule: Rule) -> Column:
+        matched = sentence.rlike(rule.pattern)
+        return F.array_contains(self.name, F.lit(rule.rule_id)) & matched if rule.rule_id in self.required else matched
+
+
+def rule_hits(sentence: Column, rules: tuple[Rule, ...], guards: RuleGuards, suspects: set[int] = frozenset()) -> Column:
     """Array of (rule_id, tag, has_empty, hits) for the rules that match ``sentence``.
 
     ``has_empty`` marks a zero-length match in this sentence; such a rule is invalid everywhere,
     so its hits are not located (which would cost one entry per word boundary). Regular rules sit
-    behind one combined ``rlike``; ``suspects`` are tried on every sentence.
+    behind ``guards``; ``suspects`` are tried on every sentence.
     """
     regular = tuple(r for r in rules if r.rule_id not in suspects)
     odd = tuple(r for r in rules if r.rule_id in suspects)
     empty = F.array().cast(_RULE_HITS)
     parts = []
     if regular:
-        block = F.array(*[F.when(sentence.rlike(r.pattern), _located(sentence, r)) for r in regular])
-        combined = any_rule_pattern(regular)
-        parts.append(block if combined is None else F.when(sentence.rlike(combined), block).otherwise(empty))
+        found = F.filter(F.array(*[F.when(guards.matches(sentence, r), _pieces(sentence, r)) for r in regular]), lambda x: x.isNotNull())
+        parts.append(F.when(guards.any_rule(sentence), F.transform(found, _located)).otherwise(empty))
     if odd:
-        parts.append(F.array(*[_suspect(sentence, r) for r in odd]))
+        parts.append(F.filter(F.array(*[_suspect(sentence, r) for r in odd]), lambda x: x.isNotNull()))
     if not parts:
         return empty
-    joined = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return F.filter(joined, lambda x: x.isNotNull())
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
 def candidate_sentences(
@@ -182,14 +230,14 @@ def candidate_sentences(
 
     The observation is filled by the first action on the returned frame, over every sentence
     that any rule matches; ``invalid_rule_ids`` reads it. Without suspect rules, sentences that
-    no rule matches are dropped by one combined ``rlike`` before anything else is computed.
+    no rule can match are dropped before anything else is computed.
     """
     sentence = F.col("sentence")
-    out = sentences
-    combined = any_rule_pattern(rules)
-    if combined is not None and not suspects:
-        out = out.where(sentence.rlike(combined))
-    out = out.withColumn("rule_hits", rule_hits(sentence, rules, suspects))
+    guards = RuleGuards(tuple(r for r in rules if r.rule_id not in suspects))
+    out = sentences.withColumn(guards.name, guards.possible(sentence))
+    if not suspects:
+        out = out.where(guards.any_rule(sentence))
+    out = out.withColumn("rule_hits", rule_hits(sentence, rules, guards, suspects)).drop(guards.name)
     # Ids of rules with an empty match in this sentence; the per-rule flags below are then plain
     # (code-generated) array lookups rather than one lambda per rule.
     out = out.withColumn(
@@ -214,12 +262,13 @@ def rules_with_empty_match(sentences: DataFrame, rules: tuple[Rule, ...]) -> set
     """Ids of rules with a zero-length match in any ``sentence``: one aggregate over all of them."""
     if not rules:
         return set()
-    sentence = F.col("sentence")
+    sentence, guards = F.col("sentence"), RuleGuards(rules)
     flags = [
-        F.max(sentence.rlike(r.pattern) & F.array_contains(F.regexp_extract_all(sentence, F.lit(r.pattern), 0), F.lit("")))
+        F.max(guards.matches(sentence, r) & F.array_contains(F.regexp_extract_all(sentence, F.lit(r.pattern), 0), F.lit("")))
         .alias(str(r.rule_id)) for r in rules
     ]
-    return {int(k) for k, v in sentences.agg(*flags).first().asDict().items() if v}
+    found = sentences.withColumn(guards.name, guards.possible(sentence)).where(guards.any_rule(sentence)).agg(*flags).first()
+    return {int(k) for k, v in found.asDict().items() if v}
 
 
 def _valid(rule_hits_col: Column, invalid: set[int]) -> Column:
