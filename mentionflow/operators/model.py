@@ -289,6 +289,16 @@ def reviewer_label(c) -> Column:
     return label_of(c, {**ADJUDICATION_CLASSES, **REVIEWER_EXTRA_CLASSES})
 
 
+def reviewed_examples(mentions: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Training examples from reviewers' verdicts: ``text, label`` of every verdict that names a class.
+
+    The text is the mention's marked context with its markers in upper case.
+    """
+    contexts = mentions.dropDuplicates(["instance_id"]).select("instance_id", F.regexp_replace("marker_context", r"(?i)\[(/?)term\]", "[$1TERM]").alias("text"))
+    labels = annotations.select("instance_id", reviewer_label("annotated_prediction").alias("label")).where("label is not null")
+    return labels.join(contexts, "instance_id").select("text", "label")
+
+
 def confusion_counts(pairs: DataFrame) -> DataFrame:
     """(label, prediction, n) over pairs of class names."""
     return pairs.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))

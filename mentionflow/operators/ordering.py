@@ -94,6 +94,25 @@ def grouped_positions(
     return out.drop("_range", "_local", "_first", "_n", "_last_first", "_before", "_after")
 
 
+def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str]) -> DataFrame:
+    """Replace each of ``value_cols`` by its sum over the row and all earlier ones of its group.
+
+    Keys of ``group_cols`` and ``order_cols`` together must be distinct. As a group may hold a large share of all rows,
+    sums run within ranges; what earlier ranges hold of the group comes from one small row per range and group.
+    """
+    stored = _ranged(df, group_cols + order_cols)
+    local = Window.partitionBy("_range", *group_cols).orderBy("_local")
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = stored.groupBy("_range", *group_cols).agg(*[F.sum(c).alias(c) for c in value_cols])
+    before = per_range.select(F.col("_range").alias("_r"), *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+                              *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in value_cols])
+    same = F.col("_range") == F.col("_r")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    summed = stored.withColumns({f"_sum_{c}": F.sum(c).over(local) for c in value_cols}).join(before, same)
+    return summed.withColumns({c: F.col(f"_sum_{c}") + F.col(f"_before_{c}") for c in value_cols}).select(df.columns)
+
+
 def _held_before(edges: list, near: str, far: str) -> list[int]:
     """For each range, how many rows of its ``near`` group the ranges before it in the list hold."""
     held, group, rows = [], None, 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions.html import render_snippet
 from mentionflow.functions.text import strip_whitespace
 from mentionflow.operators.joins import bounded_broadcast
-from mentionflow.operators.ordering import dense_rank_positions, grouped_positions
+from mentionflow.operators.ordering import dense_rank_positions, grouped_positions, running_totals
 
 REVIEW_COLUMNS = (
     "instance_id", "subject_id", "norm_term", "category1", "prediction", "probability", "snippet",
@@ -420,18 +420,16 @@ def subject_cohort(rows: DataFrame, reviewed: DataFrame, subject_annotations: Da
         F.coalesce("verdicts", F.array().cast("array<string>")).alias("verdicts"), F.coalesce("known", F.lit(False)).alias("recorded"))
 
 
-def publish_mentions(scored: DataFrame, stored: DataFrame, notes: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Review rows after a run's scored mentions replaced stored ones of the same ``instance_id``.
+def review_cutoffs(pairs: DataFrame, open_mentions: DataFrame) -> DataFrame:
+    """Per prediction and cut-off, how often reviewers agreed at or above it and how many open mentions lie there.
 
-    ``stored`` are review rows. Of several rows of a scored mention, that with the lowest category
-    counts. ``origin`` is run or stored; ``reviewed`` says whether a reviewer's verdict is stored.
+    ``pairs`` has ``label, prediction, probability`` of reviewed mentions, ``open_mentions`` the last two of those without
+    a verdict. Every distinct probability among a prediction's pairs is a cut-off.
     """
-    values = ["doc_id", "norm_term", "prediction", "probability", "marker_context"]
-    lowest = F.min(F.struct(F.col("category1").isNull().alias("none"), "category1", *values)).alias("x")
-    subjects = notes.where("subject_id is not null").select("doc_id", "subject_id").dropDuplicates(["doc_id"])
-    fresh = (scored.groupBy("instance_id").agg(lowest).select("instance_id", "x.*").join(subjects, "doc_id", "left")
-             .withColumnRenamed("marker_context", "snippet").select(*REVIEW_COLUMNS, F.lit("run").alias("origin")))
-    kept = stored.join(scored.select("instance_id"), "instance_id", "left_anti").select(*REVIEW_COLUMNS, F.lit("stored").alias("origin"))
-    verdicts = annotations.select("instance_id", F.lit(True).alias("has_verdict")).distinct()
-    return (fresh.unionByName(kept).join(verdicts, "instance_id", "left")
-            .withColumn("reviewed", F.coalesce("has_verdict", F.lit(False))).drop("has_verdict"))
+    counted = (pairs.select("prediction", "probability", F.lit(1).alias("n_reviewed"), (F.col("label") == F.col("prediction")).cast("int").alias("n_agree"), F.lit(0).alias("n_open"))
+               .unionByName(open_mentions.select("prediction", "probability", F.lit(0).alias("n_reviewed"), F.lit(0).alias("n_agree"), F.lit(1).alias("n_open"))))
+    counts = ["n_reviewed", "n_agree", "n_open"]
+    steps = counted.groupBy("prediction", "probability").agg(*[F.sum(c).alias(c) for c in counts], (F.sum("n_reviewed") > 0).alias("is_cutoff"))
+    totals = running_totals(steps.withColumn("falling", -F.col("probability")), ["prediction"], ["falling"], counts)
+    return totals.where("is_cutoff").select("prediction", F.col("probability").alias("cutoff"), "n_reviewed", "n_agree",
+                                            (F.col("n_agree") / F.col("n_reviewed")).alias("agreement"), "n_open")

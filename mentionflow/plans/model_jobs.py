@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from mentionflow.operators import context as ctx
 from mentionflow.operators import model as md
+from mentionflow.operators.review import review_cutoffs
 from mentionflow.plans.extraction_jobs import extraction
-from mentionflow.session import scratch_path
+from mentionflow.session import materialize, scratch_path
 from mentionflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -133,6 +134,35 @@ def classifier_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.classification_report(pairs)
 
 
+def retrain_with_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classifier with and without reviewers' verdicts among its training examples, per class on the same test split."""
+    parts = split(spark, tables_dir).select("text", "label", "split")
+    train, valid = (parts.where(F.col("split") == x).select("text", "label") for x in ("train", "valid"))
+    held = parts.where("split <> 'train'").select("text").distinct()
+    reviewed = md.reviewed_examples(read_table(spark, tables_dir, "review_mentions"), read_table(spark, tables_dir, "instance_annotations"))
+    reviewed = materialize(reviewed.join(held, "text", "left_anti"), "reviewed-examples")
+    classes = spark.createDataFrame(list(enumerate(md.CLASS_NAMES)), "id int, class_name string")
+    reports = []
+    for name, examples in (("before", train), ("after", train.unionByName(reviewed))):
+        model = md.train_with_early_stopping(examples, valid, md.CONFIG_B).model
+        path = scratch_path(spark, f"model-{name}")
+        md.save_model(model, path)
+        log.info("saved the model of %s to %s", name, path)
+        report = md.classification_report(test_predictions(spark, tables_dir, model).select(md.class_name("label").alias("label"), "prediction"))
+        sizes = examples.groupBy(md.class_name("label").alias("class_name")).agg(F.count("*").alias("n_train"))
+        reports.append(classes.join(sizes, "class_name", "left").join(report.withColumnRenamed("label", "class_name"), "class_name", "left")
+                       .fillna(0).select(F.lit(name).alias("model"), "class_name", "n_train", "support", "precision", "recall", "f1"))
+    return reports[0].unionByName(reports[1])
+
+
+def review_cutoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far reviewers agree with each predicted class, by probability, and what is still open there."""
+    mentions = read_table(spark, tables_dir, "review_mentions").select("instance_id", "prediction", "probability").dropDuplicates(["instance_id"])
+    verdicts = read_table(spark, tables_dir, "instance_annotations")
+    labels = verdicts.select("instance_id", md.class_name(md.reviewer_label("annotated_prediction")).alias("label")).where("label is not null")
+    return review_cutoffs(labels.join(mentions, "instance_id"), mentions.join(verdicts.select("instance_id"), "instance_id", "left_anti"))
+
+
 def model_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both training configurations by validation log-loss per round; the best is saved."""
     runs = [fit(spark, tables_dir, cfg) for cfg in (md.CONFIG_A, md.CONFIG_B)]
@@ -186,6 +216,18 @@ SELECT split, s.label, n.class_name, count(*) AS n FROM split s JOIN names n USI
 GROUP BY split, s.label, n.class_name
 """
 CONFUSION_COUNTS_SQL = LABELS_CTE + "SELECT label, prediction, count(*) AS n FROM pairs GROUP BY ALL"
+REVIEW_CUTOFFS_SQL = LABELS_CTE + """
+, mentions AS (SELECT DISTINCT instance_id, prediction, probability FROM review_mentions)
+, judged AS (
+    SELECT m.prediction, m.probability, (n.class_name = m.prediction)::INT AS agrees
+    FROM instance_annotations a JOIN review_labels r ON r.key = lower(trim(a.annotated_prediction))
+    JOIN names n ON n.label = r.label JOIN mentions m USING (instance_id)
+), unjudged AS (SELECT * FROM mentions WHERE instance_id NOT IN (SELECT instance_id FROM instance_annotations))
+SELECT c.prediction, c.cutoff, count(*) AS n_reviewed, sum(agrees)::BIGINT AS n_agree, avg(agrees) AS agreement,
+    (SELECT count(*) FROM unjudged u WHERE u.prediction = c.prediction AND u.probability >= c.cutoff) AS n_open
+FROM (SELECT DISTINCT prediction, probability AS cutoff FROM judged) c
+JOIN judged j ON j.prediction = c.prediction AND j.probability >= c.cutoff GROUP BY c.prediction, c.cutoff
+"""
 CLASSIFICATION_REPORT_SQL = LABELS_CTE + """
 , classes AS (SELECT label AS c FROM pairs UNION SELECT prediction FROM pairs)
 , per AS (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from mentionflow.operators.review import canonical_verdict, parsed_subject_id
+from mentionflow.operators.review import REVIEW_COLUMNS, canonical_verdict, parsed_subject_id
 from mentionflow.schemas import SCORED_MENTION
 from mentionflow.sources.files import read_parquet_or_empty
 from mentionflow.sources.merged_table import MergedTable
@@ -21,13 +21,19 @@ PUBLISHED = StructType([*SCORED_MENTION.fields, StructField("subject_id", LongTy
 CHANGES = StructType([StructField(x, t) for x, t in (("subject_id", LongType()), ("category1", StringType()), ("n", LongType()), ("merge_id", StringType()))])
 
 
-def run_mentions(scored: DataFrame, notes: DataFrame) -> DataFrame:
-    """One row per mention of a run, with the subject of its note; of several category rows that with the lowest ``category1``."""
+def to_publish(scored: DataFrame, notes: DataFrame) -> DataFrame:
+    """One row per mention; of several category rows that with the lowest ``category1``.
+
+    A mention without a subject gets that of its note.
+    """
+    given = F.col("subject_id") if "subject_id" in scored.columns else F.lit(None).cast("long")
     others = [c for c in SCORED_MENTION.names if c not in ("instance_id", "category1")]
-    lowest = F.min(F.struct(F.col("category1").isNull().alias("none"), "category1", *others)).alias("x")
+    lowest = F.min(F.struct(F.col("category1").isNull().alias("none"), "category1", *others, given.alias("given"))).alias("x")
     one = scored.groupBy("instance_id").agg(lowest).select("instance_id", "x.*").drop("none")
-    subjects = notes.where("subject_id is not null").select("doc_id", "subject_id").join(one.select("doc_id"), "doc_id", "left_semi")
-    return one.join(subjects.dropDuplicates(["doc_id"]), "doc_id", "left").select(PUBLISHED.names)
+    wanted = one.where("given is null").select("doc_id")
+    subjects = notes.where("subject_id is not null").select("doc_id", "subject_id").join(wanted, "doc_id", "left_semi")
+    return (one.join(subjects.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn("subject_id", F.coalesce("given", "subject_id"))
+            .select(PUBLISHED.names))
 
 
 class PublishedMentions:
@@ -60,6 +66,18 @@ class PublishedMentions:
                 .agg(F.sum("n").alias("n_mentions")).where("n_mentions <> 0"))
 
 
+def published_rows(published: PublishedMentions, run: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Review rows of all published mentions.
+
+    ``origin`` is 'run' for those that ``run`` holds, else 'stored'; ``reviewed`` says whether a reviewer's verdict is stored.
+    """
+    rows = published.read().withColumnRenamed("marker_context", "snippet").select(*REVIEW_COLUMNS)
+    mine = run.select("instance_id", F.lit("run").alias("origin")).distinct()
+    verdicts = annotations.select("instance_id", F.lit(True).alias("reviewed")).distinct()
+    return (rows.join(mine, "instance_id", "left").join(verdicts, "instance_id", "left")
+            .select(*REVIEW_COLUMNS, F.coalesce("origin", F.lit("stored")).alias("origin"), F.coalesce("reviewed", F.lit(False)).alias("reviewed")))
+
+
 def new_evidence(published: PublishedMentions, merge_id: str | None, new: DataFrame, subject_annotations: DataFrame) -> DataFrame:
     """Subjects and categories with mentions that a merge brought for the first time, and the subject's verdicts so far.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from mentionflow.operators import matching
 from mentionflow.operators.categories import report_repeated_keys
 from mentionflow.operators.model import predict_batch_scorer
-from mentionflow.operators.review import publish_mentions
 from mentionflow.operators.sentences import break_pattern
 from mentionflow.plans import incremental as inc
 from mentionflow.plans.extraction_jobs import rule_changes
@@ -96,17 +95,3 @@ def test_rule_changes(spark):
     found = sorted((r.matched_term, r.change, r.old_tag, r.new_tag) for r in rule_changes(old, new).collect())
     assert found == [("ash", "added", None, "tree"), ("elm", "removed", "tree", None), ("oak", "retagged", "tree", "plant")]
     assert rule_changes(old, old).count() == 0
-
-
-def test_published_mentions_replace_stored_ones(spark):
-    scored = spark.createDataFrame(
-        [("1_0_2", 1, "oak", c, "Patient", 0.9, "[TERM] oak [/TERM]") for c in ("Mixed", None, "Atoll")] + [("2_0_2", 2, "elm", None, "Other", 0.5, "x")],
-        "instance_id string, doc_id long, norm_term string, category1 string, prediction string, probability double, marker_context string")
-    stored = spark.createDataFrame([("1_0_2", 7, "old", "Atoll", "Other", 0.4, "y"), ("3_0_2", 8, "ash", "Atoll", "Other", 0.4, "z")],
-                                   "instance_id string, subject_id long, norm_term string, category1 string, prediction string, probability double, snippet string")
-    notes = spark.createDataFrame([(1, 10), (1, 10), (2, None)], "doc_id long, subject_id long")
-    verdicts = spark.createDataFrame([("3_0_2",), ("3_0_2",)], "instance_id string")
-    found = sorted((r.instance_id, r.subject_id, r.norm_term, r.category1, r.origin, r.reviewed)
-                   for r in publish_mentions(scored, stored, notes, verdicts).collect())
-    assert found == [("1_0_2", 10, "oak", "Atoll", "run", False), ("2_0_2", None, "elm", None, "run", False),
-                     ("3_0_2", 8, "ash", "Atoll", "stored", True)]

@@ -21,6 +21,7 @@ CASES = [
     (mj.split_sizes_job, mj.SPLIT_SIZES_SQL),
     (mj.confusion_counts_job, mj.CONFUSION_COUNTS_SQL),
     (mj.classification_report_job, mj.CLASSIFICATION_REPORT_SQL),
+    (mj.review_cutoffs_job, mj.REVIEW_CUTOFFS_SQL),
     (ij.pending_notes_job, ij.PENDING_NOTES_SQL),
     (ij.number_work_items_job, ij.NUMBER_WORK_ITEMS_SQL),
     (ij.assign_batches_job, ij.ASSIGN_BATCHES_SQL),

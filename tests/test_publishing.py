@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.operators.review import subject_counts, review_rows
-from mentionflow.plans.publishing import PUBLISHED, PublishedMentions, new_evidence
+from mentionflow.plans.publishing import PUBLISHED, PublishedMentions, new_evidence, published_rows, to_publish
 from mentionflow.sources.annotations import SharedAnnotations
 
 NOTES = "doc_id long, subject_id long"
@@ -94,3 +94,20 @@ def test_overlapping_saves_leave_one_verdict_and_report_the_others(spark, tmp_pa
             assert {r.instance_id: r.n_refused for r in shared.verdicts().collect()} == {"old": 1, "m": 2, "n": 1, "o": 0}
             assert {k: sorted((r.instance_id, r.reason) for r in shared.refused(k).collect()) for k in sent} == {
                 "ann": [("m", "later_than_another"), ("old", "already_stored")], "bob": [("m", "later_than_another")], "cat": [("n", "later_than_another")]}
+
+
+def test_published_mentions_replace_stored_ones(spark, tmp_path):
+    def scored(rows):
+        df = spark.createDataFrame(rows, "instance_id string, doc_id long, subject_id long, norm_term string, category1 string, prediction string, probability double")
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PUBLISHED])
+
+    run = scored([("1_0_2", 1, None, "oak", c, "Patient", 0.9) for c in ("Mixed", None, "Atoll")] + [("2_0_2", 2, None, "elm", None, "Other", 0.5)]).drop("subject_id")
+    stored = scored([("1_0_2", 1, 7, "old", "Atoll", "Other", 0.4), ("3_0_2", 3, 8, "ash", "Atoll", "Other", 0.4)] * 2 + [("4_0_2", 4, None, "fir", None, "Other", 0.4)])
+    notes = spark.createDataFrame([(1, 10), (1, 10), (2, None), (3, 11), (4, 12)], NOTES)
+    published = PublishedMentions(spark, str(tmp_path / "p"))
+    published.publish(to_publish(stored, notes))
+    published.publish(to_publish(run, notes))
+    verdicts = spark.createDataFrame([("3_0_2",), ("3_0_2",)], "instance_id string")
+    found = sorted((r.instance_id, r.subject_id, r.norm_term, r.category1, r.origin, r.reviewed) for r in published_rows(published, run, verdicts).collect())
+    assert found == [("1_0_2", 10, "oak", "Atoll", "run", False), ("2_0_2", None, "elm", None, "run", False),
+                     ("3_0_2", 8, "ash", "Atoll", "stored", True), ("4_0_2", 12, "fir", None, "stored", False)]
