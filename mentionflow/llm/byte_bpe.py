@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.pieces import PieceCodes
-from mentionflow.llm.tables import table
+from mentionflow.llm.tables import release_memory, table
 
 #: How the rank files of this kind cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -147,7 +147,7 @@ def _codec(lines: bytes, pattern: str) -> tuple[PieceCodes, object, list[bytes]]
     vocabulary = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         vocabulary[rank] = token
-    return PieceCodes(MergeReplay(ranks).encode), regex.compile(pattern).findall, vocabulary
+    return PieceCodes(MergeReplay(ranks).encode, limit=150_000), regex.compile(pattern).findall, vocabulary
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", text_col: str = "text",
@@ -163,6 +163,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", te
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         codes, split, vocabulary = _codec(shared.value, pattern)
         for batch in batches:
             for start in range(0, len(batch), 250):

@@ -28,7 +28,7 @@ class WordHashes(dict):
 class Shingler:
     """Turns word lists into sets of shingle hashes; remembers about ``limit`` word hashes."""
 
-    def __init__(self, size: int = 5, limit: int = 300_000):
+    def __init__(self, size: int = 5, limit: int = 150_000):
         self.size, self.limit, self.known = size, limit, WordHashes()
 
     def sequence(self, words: Sequence) -> np.ndarray:

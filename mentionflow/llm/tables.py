@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,8 +24,21 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def release_memory() -> None:
+    """Give back to the system what earlier tasks of this Python worker freed.
+
+    Workers live on from task to task and stage to stage. What they keep of an earlier stage would add
+    to what the next one needs.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not in every C library
+        trim(0)
+
+
 def small_batches(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
     """The same rows in smaller pieces, so that what is made from them takes less memory at a time."""
+    release_memory()
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.iloc[start:start + rows]
