@@ -12,7 +12,6 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.pieces import PieceCodes
-from mentionflow.llm.tables import release_memory, table
+from mentionflow.llm.tables import release_memory, table, worker_cache
 
 #: How the rank files of this kind cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,7 +139,7 @@ class MergeReplay:
         return out
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def _codec(lines: bytes, pattern: str) -> tuple[PieceCodes, object, list[bytes]]:
     """A worker's encoder, its piece splitter and the bytes of each id; kept between tasks."""
     ranks = read_ranks(lines)
@@ -163,7 +162,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", te
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        release_memory()
+        release_memory(keep=_codec)
         codes, split, vocabulary = _codec(shared.value, pattern)
         for batch in batches:
             for start in range(0, len(batch), 250):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from mentionflow.llm.sampling import held_out, sample_per_label
-from mentionflow.llm.tables import free_name, table
+from mentionflow.llm.tables import free_name, release_memory, table
 from mentionflow.session import materialize
 
 #: Families of common languages by ISO 639-1 code; a code that isn't listed is a family of its own.
@@ -48,6 +48,7 @@ def trigram_features(text: str) -> np.ndarray:
 
 @F.pandas_udf(ArrayType(FloatType()))
 def features_of(texts: pd.Series) -> pd.Series:
+    release_memory()
     return texts.map(trigram_features)
 
 
@@ -124,6 +125,7 @@ def predict_languages(docs: DataFrame, model: dict, *, text_col: str = "text", o
 
     @F.pandas_udf(f"{out_col} string, {score_col} double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        release_memory()
         families, machines = shared.value["families"], shared.value["machines"]
         lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         known = np.array([bool(families) and t is not None and any(map(str.isalpha, t)) for t in texts], bool)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import ctypes
 import gc
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -24,12 +25,24 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def release_memory() -> None:
-    """Give back to the system what earlier tasks of this Python worker freed.
+_caches: list = []
 
-    Workers live on from task to task and stage to stage. What they keep of an earlier stage would add
-    to what the next one needs.
+
+def worker_cache(make: Callable) -> Callable:
+    """Keeps what ``make`` returned for its last arguments, from task to task of a Python worker."""
+    _caches.append(lru_cache(maxsize=1)(make))
+    return _caches[-1]
+
+
+def release_memory(keep: Callable | None = None) -> None:
+    """Drop what other stages kept in this Python worker, and give back to the system what was freed.
+
+    Workers live on from task to task and stage to stage. What they hold of an earlier stage would add
+    to what the next one needs. ``keep`` is the cache that this stage uses itself.
     """
+    for cache in _caches:
+        if cache is not keep:
+            cache.cache_clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not in every C library

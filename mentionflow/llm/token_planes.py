@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mentionflow.llm.pieces import PieceCodes
-from mentionflow.llm.tables import table
+from mentionflow.llm.tables import table, worker_cache
 from mentionflow.session import scratch_path
 
 #: White space for Python's ``str.split`` but not for the tokenizers library.
@@ -52,7 +51,7 @@ def from_planes(planes: list[bytes], size: int) -> np.ndarray:
     return np.ascontiguousarray(octets.T).view("<u4").reshape(-1)
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def _encoder(model: str, by_word: bool):
     """A worker's function from texts to ids; kept between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.sampling import held_out, sample_per_label
-from mentionflow.llm.tables import table
+from mentionflow.llm.tables import table, worker_cache
 
 #: Gains of more bytes than this count as this many.
 MOST = 10
@@ -159,7 +158,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     return *trained, calibrate(np.stack([gains.profile(t) for t in names]), toxic, share / share.mean())
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def _gains(*trained: bytes) -> Gains:
     """A worker's gains so far; kept between tasks."""
     return Gains(*trained)
