@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.shingles import Shingler
-from mentionflow.llm.tables import free_name, release_memory, table
+from mentionflow.llm.tables import free_name, map_small_frames, table
 from mentionflow.session import materialize
 
 #: Windows start every STRIDE shingles.
@@ -170,13 +170,12 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            release_memory()
             index = ItemSearch(shared.value, shingle_words, hashes, threshold)
             for batch in batches:
                 hits = [(doc, *hit) for doc, text in zip(batch["id"], batch["text"]) for hit in index.find(text)]
                 yield pd.DataFrame(hits, columns=["id", "item", "containment"])
 
-        found = found.unionByName(rows.mapInPandas(search, found.schema))
+        found = found.unionByName(map_small_frames(rows, search, "id string, item string, containment double"))
     return found.select(F.col("id").cast(kinds[0]).alias(id_col), F.col("item").cast(kinds[1]).alias(item_col), "containment")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mentionflow.llm.components import connected_components
 from mentionflow.llm.hash_filter import HashFilter, hash_filter
 from mentionflow.llm.shingles import Shingler
-from mentionflow.llm.tables import free_name, small_batches, table
+from mentionflow.llm.tables import free_name, map_small_frames, table
 from mentionflow.session import materialize
 
 
@@ -63,12 +63,12 @@ def linked_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
-        for batch in small_batches(batches):
+        for batch in batches:
             nodes, sets = zip(*shingle_sets(batch["text"], shingler))
             yield pd.DataFrame({"id": batch["id"], "node": nodes, "n": [len(x) for x in sets],
                                 "first": [x[:first_shingles(len(x), percent)].view(np.int64) if len(x) else x.view(np.int64) for x in sets]})
 
-    members = materialize(rows.mapInPandas(first, "id string, node long, n long, first array<long>"), "shingle-sets")
+    members = materialize(map_small_frames(rows, first, "id string, node long, n long, first array<long>"), "shingle-sets")
     labels = _components(rows, members.where("n > 0"), percent, shingle_words)
     nodes = members.where("n > 0").groupBy("node").agg(F.min(F.col("id").cast(kind)).alias("smallest"))
     nodes = materialize(nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "nodes")
@@ -139,7 +139,7 @@ def _whole_sets(rows: DataFrame, wanted: HashFilter, shingle_words: int) -> Data
     """The shingle sets of the nodes that pass a filter; each task gives a node once."""
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, given = Shingler(shingle_words), set()
-        for batch in small_batches(batches):
+        for batch in batches:
             out = []
             for node, found in shingle_sets(batch["text"], shingler):
                 if len(found) and node not in given and wanted.test(np.array([node]))[0]:
@@ -147,7 +147,7 @@ def _whole_sets(rows: DataFrame, wanted: HashFilter, shingle_words: int) -> Data
                     out.append((node, len(found), found.view(np.int64)))
             yield pd.DataFrame(out, columns=["node", "n", "shingles"])
 
-    return rows.select("text").mapInPandas(whole, "node long, n long, shingles array<long>")
+    return map_small_frames(rows.select("text"), whole, "node long, n long, shingles array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -10,6 +10,8 @@ from functools import lru_cache
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +57,23 @@ def small_batches(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.iloc[start:start + rows]
+
+
+def map_small_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 500) -> DataFrame:
+    """Like ``DataFrame.mapInPandas``, but only ``rows`` rows at a time become Python objects.
+
+    Spark hands over thousands of rows at once; as Arrow data they take a fraction of the memory.
+    """
+    names = to_arrow_schema(StructType.fromDDL(schema))
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                yield batch.slice(start, rows).to_pandas()
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        for frame in function(frames(batches)):
+            yield pa.RecordBatch.from_pandas(frame, schema=names, preserve_index=False)
+
+    return df.mapInArrow(mapped, schema)
