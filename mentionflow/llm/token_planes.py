@@ -32,6 +32,8 @@ from mentionflow.session import scratch_path
 #: White space for Python's ``str.split`` but not for the tokenizers library.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
+MARKS = tuple(".,;:!?")
+
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
     """The byte planes of unsigned 32-bit ids, lowest byte first, or their 32 bit planes."""
@@ -69,13 +71,15 @@ def _encoder(model: str, by_word: bool):
     ends[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def encode_words(words: list[str]) -> list[bytes]:
-        """Words of letters are encoded many at a time and told apart by the tokens that end a word."""
+        """Words of letters, also before a punctuation mark, are encoded many at a time and told apart by the tokens that end a word."""
         codes = {}
-        plain = [w for w in words if suffix and w.isalpha()]
+        plain = [w for w in words if suffix and (w.isalpha() or (w[-1:] in MARKS and w[:-1].isalpha()))]
         groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         for group, found in zip(groups, encode([" ".join(g) for g in groups])):
             after = np.flatnonzero(ends[np.frombuffer(found, "<u4")]) + 1
-            if len(after) == len(group):  # else a letter of theirs ends words
+            last = np.cumsum([2 - w.isalpha() for w in group])  # a mark is a word of its own
+            if len(after) == last[-1]:  # else a letter of theirs ends words
+                after = after[last - 1]
                 codes.update(zip(group, (found[4 * a:4 * b] for a, b in zip([0, *after.tolist()], after.tolist()))))
         others = [w for w in words if w not in codes]
         codes.update(zip(others, encode(others)))
