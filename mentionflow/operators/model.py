@@ -289,12 +289,27 @@ def reviewer_label(c) -> Column:
     return label_of(c, {**ADJUDICATION_CLASSES, **REVIEWER_EXTRA_CLASSES})
 
 
+def upper_case_markers(c) -> Column:
+    """Marked text with its markers as the classifier knows them, whatever their case."""
+    return F.regexp_replace(c, r"(?i)\[(/?)term\]", "[$1TERM]")
+
+
+def rescored(mentions: DataFrame, model: PipelineModel) -> DataFrame:
+    """``mentions`` once per ``instance_id``, with the model's prediction and probability in place of the stored ones.
+
+    All other columns are unchanged; ``old_prediction`` is added.
+    """
+    one = mentions.dropDuplicates(["instance_id"]).withColumnRenamed("prediction", "old_prediction").drop("probability")
+    marked = one.withColumn("marked", upper_case_markers(F.coalesce("marker_context", F.lit(""))))
+    return classify(model, marked, "marked").select(*mentions.columns, "old_prediction")
+
+
 def reviewed_examples(mentions: DataFrame, annotations: DataFrame) -> DataFrame:
     """Training examples from reviewers' verdicts: ``text, label`` of every verdict that names a class.
 
     The text is the mention's marked context with its markers in upper case.
     """
-    contexts = mentions.dropDuplicates(["instance_id"]).select("instance_id", F.regexp_replace("marker_context", r"(?i)\[(/?)term\]", "[$1TERM]").alias("text"))
+    contexts = mentions.dropDuplicates(["instance_id"]).select("instance_id", upper_case_markers("marker_context").alias("text"))
     labels = annotations.select("instance_id", reviewer_label("annotated_prediction").alias("label")).where("label is not null")
     return labels.join(contexts, "instance_id").select("text", "label")
 

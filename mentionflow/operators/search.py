@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionflow.operators.joins import bounded_broadcast
-from mentionflow.session import spread
+from mentionflow.session import materialize, spread
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
@@ -108,3 +108,29 @@ def search_misses(mentions: DataFrame, hits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_mentions"),
         F.array_sort(F.collect_set("matched_term")).alias("terms"),
     )
+
+
+def search_variants(notes: DataFrame, phrases: DataFrame, max_edits: int = 2, min_length: int = 5) -> DataFrame:
+    """Tokens of the notes that are nearly a search word but are not searched for.
+
+    Columns: ``variant, search_word, distance, n_notes, n_missed``, where distance counts inserted, deleted
+    and replaced characters, and ``n_missed`` the notes with the variant that no phrase finds. Search words
+    are the phrases of one word; only those of at least ``min_length`` characters have variants.
+
+    Each distinct token is held against the search words of nearly its length, and the notes are gone
+    through again for the few tokens that are variants.
+    """
+    words = phrases.where("n_words = 1").select(F.col("phrase").alias("search_word"))
+    near = F.sequence(F.length("search_word") - max_edits, F.length("search_word") + max_edits)
+    long = words.where(F.length("search_word") >= min_length).select("search_word", F.explode(near).alias("length"))
+    tokens = note_tokens(notes)
+    unknown = tokens.select("token").distinct().join(bounded_broadcast(words), F.col("token") == F.col("search_word"), "left_anti")
+    distance = F.levenshtein("token", "search_word", max_edits)
+    variants = materialize(unknown.join(bounded_broadcast(long), F.length("token") == F.col("length")).withColumn("distance", distance)
+                           .where("distance >= 0").select(F.col("token").alias("variant"), "search_word", "distance"), "variants")
+    listed = bounded_broadcast(variants.select("variant").distinct())
+    held = materialize(tokens.join(listed, F.col("token") == F.col("variant")).select("doc_id", "variant").distinct(), "variant-notes")
+    found = search_documents(notes, phrases).select("doc_id", F.lit(1).alias("found"))
+    counts = held.join(found, "doc_id", "left").groupBy("variant").agg(
+        F.count("*").alias("n_notes"), F.count(F.when(F.col("found").isNull(), 1)).alias("n_missed"))
+    return variants.join(counts, "variant").select("variant", "search_word", "distance", "n_notes", "n_missed")

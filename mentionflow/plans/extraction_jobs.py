@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from mentionflow.operators import context as ctx
 from mentionflow.operators.categories import repeated_dimension_keys, report_repeated_keys
+from mentionflow.operators.charts import subject_charts
+from mentionflow.operators.copies import copied_mentions
 from mentionflow.operators.ordering import dense_rank_positions
 from mentionflow.operators.sentences import split_sentences
 from mentionflow.plans.extraction import MentionExtraction
@@ -232,10 +234,24 @@ def rule_changes(current: DataFrame, revised: DataFrame) -> DataFrame:
         "change", "old_tag", "new_tag")
 
 
+def revised_rules(lines: DataFrame) -> DataFrame:
+    """The rule list with the revision that the impact job tries."""
+    before_all = lines.agg((F.least(F.min("line_no"), F.lit(1)) - 1).cast("int").alias("line_no"))
+    return lines.where(f"rule_set <> 'mention' or line_no <> {RETIRED_RULE}").select("rule_set", "line_no", "line").unionByName(
+        before_all.select(F.lit("mention").alias("rule_set"), "line_no", F.lit(NEW_RULE).alias("line")))
+
+
 def rule_change_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mention gained, lost or tagged differently under a revised rule list, before it is adopted."""
     notes, lines = read_table(spark, tables_dir, "notes"), read_table(spark, tables_dir, "rule_lines")
-    before_all = lines.agg((F.least(F.min("line_no"), F.lit(1)) - 1).cast("int").alias("line_no"))
-    revised = lines.where(f"rule_set <> 'mention' or line_no <> {RETIRED_RULE}").select("rule_set", "line_no", "line").unionByName(
-        before_all.select(F.lit("mention").alias("rule_set"), "line_no", F.lit(NEW_RULE).alias("line")))
-    return rule_changes(extraction(spark, tables_dir).mentions, MentionExtraction(notes, revised).mentions)
+    return rule_changes(extraction(spark, tables_dir).mentions, MentionExtraction(notes, revised_rules(lines)).mentions)
+
+
+def copied_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions that only repeat what an earlier note of the same subject says in the same words."""
+    return copied_mentions(extraction(spark, tables_dir).mentions, read_table(spark, tables_dir, "notes"))
+
+
+def subject_chart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every note of the subjects with mentions, in order of time, with its mentions highlighted."""
+    return subject_charts(read_table(spark, tables_dir, "notes"), extraction(spark, tables_dir).mentions)

@@ -114,7 +114,7 @@ def committed_output(spark: SparkSession, paths: RunPaths) -> DataFrame:
     return read_output(spark, paths.output).join(ledgered, ["batch_id", "doc_id"], "left_semi")
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
+def write_batches(df: DataFrame, path: str) -> None:
     """Replace exactly the ``batch_id`` partitions present in ``df`` (dynamic overwrite).
 
     A batch has a fixed number of notes, so one task can write it, into one file.
@@ -187,13 +187,13 @@ def run_incremental(
         in_wave = F.col("batch_no").isin(wave)
         scored = materialize(scorer(extracted.where(F.col("wave") == number).drop("wave")).withColumn("batch_id", _batch_id_col(run_id)), "scored-mentions")
         failed = scored.where(F.col("prediction").isNull()).select("doc_id", "batch_id").distinct()
-        _write_partitions(failed, paths.failures)
+        write_batches(failed, paths.failures)
         good = scored.join(failed, ["doc_id", "batch_id"], "left_anti")
-        _write_partitions(good.select(*OUTPUT_COLUMNS, "batch_id"), paths.output)
+        write_batches(good.select(*OUTPUT_COLUMNS, "batch_id"), paths.output)
         if on_stage:
             on_stage("output", wave)
         ledger_rows = items.where(in_wave).join(failed.select("doc_id"), "doc_id", "left_anti")
-        _write_partitions(ledger_rows.select(*LEDGER_COLUMNS), paths.ledger)
+        write_batches(ledger_rows.select(*LEDGER_COLUMNS), paths.ledger)
         if on_stage:
             on_stage("ledger", wave)
 

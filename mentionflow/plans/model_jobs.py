@@ -163,6 +163,16 @@ def review_cutoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_cutoffs(labels.join(mentions, "instance_id"), mentions.join(verdicts.select("instance_id"), "instance_id", "left_anti"))
 
 
+def rescore_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored review mentions scored with a newly trained classifier, and which of them change class."""
+    _, path = saved_model(spark, tables_dir)
+    scored = materialize(md.rescored(read_table(spark, tables_dir, "review_mentions"), md.load_model(path, spark)), "rescored-mentions")
+    verdicts = read_table(spark, tables_dir, "instance_annotations").select(
+        "instance_id", md.class_name(md.reviewer_label("annotated_prediction")).alias("verdict"))
+    return scored.join(verdicts, "instance_id", "left").select(
+        "instance_id", "old_prediction", "prediction", "probability", (~F.col("prediction").eqNullSafe(F.col("old_prediction"))).alias("changed"), "verdict")
+
+
 def model_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both training configurations by validation log-loss per round; the best is saved."""
     runs = [fit(spark, tables_dir, cfg) for cfg in (md.CONFIG_A, md.CONFIG_B)]
