@@ -1,10 +1,10 @@
 """Links documents whose word shingles have a high Jaccard similarity, without comparing all pairs.
 
 Two sets that are similar enough must share a shingle among the first few under any order of all
-shingles. Two such orders are used one after the other. In the order of the shingles' hashes, most
-documents find too few of their first shingles anywhere else and are done. Those left are paired by
-an order in which rare shingles come first, so that passages which many documents share bring nobody
-together. These pairs are verified on their whole sets.
+shingles. Two such orders are used. In the order of the shingles' hashes, most documents find too few of
+their first shingles anywhere else and are done. Those left are paired by an order in which rare
+shingles come first, so that passages which many documents share bring nobody together. Pairs that also
+share enough first shingles in the order of hashes are verified on their whole sets.
 
 Documents with equal sets are one node. Within a large group of similar documents, each is first
 held against one leader; only documents that are still in different groups are then compared.
@@ -116,13 +116,23 @@ def _components(rows: DataFrame, members: DataFrame, percent: int, shingle_words
     mixed = materialize(grouped.join(largest, "shingle"), "mixed-keys")
     minor = mixed.where("label <> largest").select("shingle", F.col("node").alias("a"), F.col("n").alias("size_a"), F.col("rest").alias("rest_a"), F.col("label").alias("label_a"))
     others = mixed.select("shingle", F.col("node").alias("b"), F.col("n").alias("size_b"), F.col("rest").alias("rest_b"), F.col("label").alias("label_b"), "largest")
-    pairs = (minor.join(others, "shingle").where("label_a <> label_b and (label_b = largest or a < b)")
-             # From their first common shingle on, two sets have no more in common than what either still shares with any other.
-             .where(F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
-             .select("a", "size_a", "b", "size_b").distinct())
+    pairs = (minor.join(fitting_kinds(mixed, percent), ["shingle", "size_a", "rest_a"]).join(others, ["shingle", "size_b", "rest_b"])
+             .where("label_a <> label_b and (label_b = largest or a < b)").select("a", "size_a", "b", "size_b").distinct())
     return connected_components(links.union(_verified(pairs, sets, percent)))
 
 
+def fitting_kinds(keys: DataFrame, percent: int) -> DataFrame:
+    """Which kinds of ``keys`` can belong to linked sets: ``shingle, size_a, rest_a, size_b, rest_b``.
+
+    A kind is a shingle, a set's size and what the set still shares with any other from that shingle on.
+    From their first common shingle on, two sets have no more in common than either's rest. Texts made from
+    one template have few kinds, so those that can't link are told apart here without pairing them.
+    """
+    kinds = keys.select("shingle", "n", "rest").distinct()
+    one, two = (kinds.select("shingle", F.col("n").alias(f"size_{x}"), F.col("rest").alias(f"rest_{x}")) for x in "ab")
+    return one.join(two, "shingle").where(F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
+
+
 def least_shared_sql(percent: int):
     return F.expr(f"(n * {percent} + 99) div 100")
 
@@ -151,12 +161,19 @@ def _whole_sets(rows: DataFrame, wanted: HashFilter, shingle_words: int) -> Data
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough."""
+    """The pairs ``a, b`` whose whole sets are similar enough.
+
+    Pairs come from the rare-first order. Those that don't share enough first shingles in the order of hashes as
+    well are dropped before whole sets are compared: of the common shingles, the first ones of either set hold
+    more than an eighth of its size.
+    """
     pairs = materialize(pairs, "pairs")
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
+    first = [F.slice(f"set_{x}", F.lit(1), F.expr(f"int(size_{x} - (size_{x} * {percent} + 99) div 100 + 1 + size_{x} div 8)")) for x in "ab"]
+    in_both_orders = F.size(F.array_intersect(*first)) > F.expr("least(size_a, size_b) div 8")
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.col("size_a") + F.col("size_b") - both) * percent).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(in_both_orders).where(both * 100 >= (F.col("size_a") + F.col("size_b") - both) * percent).select("a", "b")
 
 
 def drop_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:

@@ -109,6 +109,17 @@ def test_similar_documents_equal_brute_force(spark, seed):
     assert sorted(((r.doc_id or -1, r.n_shingles, r.component_id) for r in found), key=str) == similar_groups(rows)
 
 
+def test_texts_of_one_template_are_not_paired(spark):
+    # Texts of 32 words that differ in one in the middle have 23 of 28 shingles in common: too few for a link.
+    words = WORDS[:32]
+    rows = [(i, " ".join([*words[:15], f"name{i}", *words[16:]])) for i in range(300)]
+    found = ngram_join.linked_documents(docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, 28, i) for i in range(300)]
+    keys = spark.range(300).select(F.lit(7).alias("shingle"), F.lit(28).alias("n"), F.lit(23).alias("rest"))
+    assert ngram_join.fitting_kinds(keys, 80).count() == 0
+    assert ngram_join.fitting_kinds(keys.withColumn("rest", F.lit(25)), 80).count() == 1
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (5, 5)], "a long, b long")
     labels = {r.node: r.label for r in components.connected_components(links).collect()}
