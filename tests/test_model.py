@@ -113,3 +113,17 @@ def test_first_or_default(spark):
     )
     got = [r.t for r in df.select(first_or_default("hits", "text").alias("t")).collect()]
     assert got == ["oak clinic", "None", "None"]
+
+
+def test_rescoring_changes_predictions_only_and_ignores_the_case_of_markers(spark):
+    # made-up contexts for the test
+    examples = spark.createDataFrame([("a [TERM] oak [/TERM] born", 1), ("an [TERM] elm [/TERM] street", 0)] * 5, "text string, label int")
+    model = md.train_classifier(examples, rounds=5)
+    rows = [("m1", "a [term] oak [/Term] born", "Other", 0.4, 7), ("m2", "a [TERM] oak [/TERM] born", "Patient", 0.9, 8), ("m3", None, "Other", 0.5, 9)]
+    mentions = spark.createDataFrame(rows + rows[:1], "instance_id string, marker_context string, prediction string, probability double, subject_id long")
+    found = {r.instance_id: r for r in md.rescored(mentions, model).collect()}
+    assert {i: (r.marker_context, r.old_prediction, r.subject_id) for i, r in found.items()} == {r[0]: (r[1], r[2], r[4]) for r in rows}
+    assert found["m1"].prediction == found["m2"].prediction == "Patient" and found["m1"].probability == found["m2"].probability
+    assert all(1 / 8 <= r.probability <= 1 for r in found.values())
+    again = md.rescored(md.rescored(mentions, model).drop("old_prediction"), model)
+    assert again.where("prediction <> old_prediction").count() == 0
