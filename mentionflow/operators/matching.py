@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import collapse_whitespace, instance_id
-from mentionflow.operators.rule_words import letter_tree, required_words, rules_by_word
+from mentionflow.operators.rule_words import letter_tree, may_match_empty, required_words, rules_by_word
 from mentionflow.sources.lists import Rule
 
 log = logging.getLogger(__name__)
@@ -192,6 +192,10 @@ class RuleGuards:
     def possible(self, sentence: Column) -> Column:
         return possible_rules(sentence, self.required) if self.required else F.array().cast("array<int>")
 
+    def any_in_note(self, text: Column) -> Column:
+        """False only where no sentence of ``text`` has a match. A rule that needs no word may match in any note."""
+        return F.lit(True) if self.free or not self.required else F.lower(text).rlike(letter_tree(set(rules_by_word(self.required))))
+
     def any_rule(self, sentence: Column) -> Column:
         """False only where no rule matches."""
         free = F.lit(False) if not self.free else F.lit(True) if self.combined is None else sentence.rlike(self.combined)
@@ -259,16 +263,25 @@ def invalid_rule_ids(observation: Observation) -> set[int]:
 
 
 def rules_with_empty_match(sentences: DataFrame, rules: tuple[Rule, ...]) -> set[int]:
-    """Ids of rules with a zero-length match in any ``sentence``: one aggregate over all of them."""
-    if not rules:
-        return set()
-    sentence, guards = F.col("sentence"), RuleGuards(rules)
-    flags = [
-        F.max(guards.matches(sentence, r) & F.array_contains(F.regexp_extract_all(sentence, F.lit(r.pattern), 0), F.lit("")))
-        .alias(str(r.rule_id)) for r in rules
-    ]
-    found = sentences.withColumn(guards.name, guards.possible(sentence)).where(guards.any_rule(sentence)).agg(*flags).first()
-    return {int(k) for k, v in found.asDict().items() if v}
+    """Ids of rules with a zero-length match in any ``sentence``.
+
+    Only rules whose pattern allows an empty match are tried, and each only until a sentence shows one.
+    Sentences are all gone through only if such a rule has no empty match in any of them.
+    """
+    sentence, found = F.col("sentence"), set()
+    while rest := [r for r in rules if r.rule_id not in found and may_match_empty(r.pattern)]:
+        empty = F.array(*[F.when(_has_empty_match(sentence, r), F.lit(r.rule_id)) for r in rest])
+        shown = sentences.select(F.array_compact(empty).alias("ids")).where(F.size("ids") > 0).first()
+        if shown is None:
+            break
+        found.update(shown["ids"])
+    return found
+
+
+def _has_empty_match(sentence: Column, rule: Rule) -> Column:
+    first = F.regexp_extract(sentence, rule.pattern, 0)
+    every = F.regexp_extract_all(sentence, F.lit(rule.pattern), 0)
+    return sentence.rlike(rule.pattern) & ((first == "") | F.array_contains(every, F.lit("")))
 
 
 def _valid(rule_hits_col: Column, invalid: set[int]) -> Column:

@@ -2,7 +2,8 @@
 
 Stages (all lazy DataFrame plans):
 
-    notes -> one row per doc_id (hash partitioned by doc_id)
+    notes -> those that hold a word some rule needs      (one search of the text)
+          -> one row per doc_id (hash partitioned by doc_id)
           -> sentences with their context window        (one window per note, no shuffle)
           -> sentences where some rule matches           (checkpointed: small, reused)
           -> valid rules (no zero-length match anywhere) (tiny aggregate of the checkpoint)
@@ -27,6 +28,7 @@ from mentionflow.operators import context as ctx
 from mentionflow.operators.categories import map_categories
 from mentionflow.operators.exclusions import flag_exclusions
 from mentionflow.operators.matching import (
+    RuleGuards,
     candidate_sentences,
     dedupe_spans,
     invalid_rule_ids,
@@ -35,6 +37,7 @@ from mentionflow.operators.matching import (
     uncompilable_rules,
     zero_length_suspects,
 )
+from mentionflow.operators.rule_words import may_match_empty
 from mentionflow.operators.sentences import MAX_SENTENCE_LEN, distinct_notes, sentence_frame
 from mentionflow.session import materialize
 from mentionflow.sources.lists import RuleBook, load_rule_book, split_rule_lines
@@ -50,8 +53,8 @@ EXTRACT_COLUMNS = (
 def invalid_mention_rules(notes: DataFrame, rule_lines: DataFrame) -> set[int]:
     """Ids of mention rules that match empty text in any sentence of any note.
 
-    Reads every text once and shuffles none. Jobs that extract from parts of the notes decide
-    this first, so that every part is matched with the same rules.
+    Reads texts only for rules whose pattern allows an empty match, and shuffles none. Jobs that extract
+    from parts of the notes decide this first, so that every part is matched with the same rules.
     """
     spark = notes.sparkSession
     rules = load_rule_book(split_rule_lines(rule_lines)).mention
@@ -97,17 +100,29 @@ class MentionExtraction:
 
     @cached_property
     def sentences(self) -> DataFrame:
-        return sentence_frame(distinct_notes(self.notes, self.partitions), max_len=self.max_len, radius=self.radius)
+        return self._sentences(self.notes)
+
+    def _sentences(self, notes: DataFrame) -> DataFrame:
+        return sentence_frame(distinct_notes(notes, self.partitions), max_len=self.max_len, radius=self.radius)
 
     @cached_property
     def _materialized(self) -> tuple[DataFrame, set[int]]:
-        suspects = zero_length_suspects(self.notes.sparkSession, self.book.mention)
-        cand, observation = candidate_sentences(self.sentences, self.book.mention, suspects)
+        rules, invalid = self.book.mention, self.decided or set()
+        suspects = zero_length_suspects(self.notes.sparkSession, rules)
+        if self.decided is None and suspects:
+            # Mostly the first sentence settles it; then these rules need not be tried on all others.
+            texts = sentence_frame(self.notes.select("doc_id", "text").where(F.col("text").isNotNull()), max_len=self.max_len)
+            invalid = rules_with_empty_match(texts.select("sentence"), tuple(r for r in rules if r.rule_id in suspects))
+        rules, suspects = tuple(r for r in rules if r.rule_id not in invalid), suspects - invalid
+        notes = self.notes if suspects else self.notes.where(RuleGuards(rules).any_in_note(F.col("text")))
+        cand, observation = candidate_sentences(self._sentences(notes), rules, suspects)
         stored = materialize(
             cand.select("doc_id", "sent_num", "sent_start", "sentence", "window", "rule_hits"),
             "candidate-sentences",
         )
-        return stored, invalid_rule_ids(observation) if self.decided is None else self.decided
+        if self.decided is None and any(may_match_empty(r.pattern) for r in rules):
+            invalid = invalid | invalid_rule_ids(observation)
+        return stored, invalid
 
     @property
     def candidates(self) -> DataFrame:
