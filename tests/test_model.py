@@ -73,6 +73,17 @@ def test_early_stopping_keeps_the_best_round(spark):
         assert len(run.losses) - run.best_round == cfg.patience
 
 
+def test_early_stopping_fits_no_round_after_the_last(spark, monkeypatch):
+    parts = md.split_examples(_toy(spark, 80).withColumn("adjudication", F.lit(None)))
+    # Validation labels made wrong for the test: the better the fit, the higher the loss.
+    train, valid = parts.where("split = 'train'"), parts.where("split <> 'train'").withColumn("label", 1 - F.col("label"))
+    fitted, classifier = [], md._classifier
+    monkeypatch.setattr(md, "_classifier", lambda config, rounds: fitted.append(rounds) or classifier(config, rounds))
+    run = md.train_with_early_stopping(train, valid, md.TrainingConfig("T", (1,) * 8, patience=2, max_rounds=12))
+    assert len(run.losses) == 3
+    assert sorted(fitted) == list(range(1, len(run.losses) + 1))
+
+
 def test_decode_label_and_conform(spark):
     from pyspark.sql.types import StringType, StructField, StructType
 
