@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionflow.plans.extraction import MentionExtraction, invalid_mention_rules
 from mentionflow.plans.incremental import (
-    OUTPUT_COLUMNS, RunInputs, RunPaths, Scorer, committed_output, read_ledger, write_batches,
+    OUTPUT_COLUMNS, RunInputs, RunPaths, Scorer, committed_output, read_ledger, replace_output,
 )
 from mentionflow.plans.seen_notes import rows_of
 from mentionflow.session import materialize
@@ -45,5 +45,5 @@ def adopt_rules(spark: SparkSession, inputs: RunInputs, paths: RunPaths, scorer:
 
     # A batch that has lost all its mentions is replaced by a row without a note, which no reader sees.
     emptied = stored.select("batch_id").distinct().join(updated.select("batch_id"), "batch_id", "left_anti")
-    write_batches(updated.drop("origin").unionByName(emptied, allowMissingColumns=True), paths.output)
+    replace_output(updated.drop("origin").unionByName(emptied, allowMissingColumns=True), paths)
     return updated

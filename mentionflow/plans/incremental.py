@@ -30,7 +30,7 @@ from mentionflow.operators import worklist as wl
 from mentionflow.plans.extraction import EXTRACT_COLUMNS, MentionExtraction
 from mentionflow.plans.seen_notes import rows_of, rules_invalid_so_far, searched_notes
 from mentionflow.schemas import LEDGER, QUARANTINE, SCORED_MENTION
-from mentionflow.session import materialize, scratch_path
+from mentionflow.session import default_partitions, materialize, scratch_path
 from mentionflow.sources.files import read_parquet_or_empty
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,8 @@ STORED_MENTION = StructType([*SCORED_MENTION.fields, StructField("batch_id", Str
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 WORK_SUMMARY = StructType([StructField("search_hits", LongType()), StructField("invalid_rules", ArrayType(IntegerType()))])
 FAILURE = StructType([StructField("doc_id", LongType()), StructField("batch_id", StringType())])
+#: Folders for the mentions of packed batches.
+PACKS = 64
 
 
 @dataclass
@@ -100,12 +102,36 @@ def batch_id(run_id: str, batch: int) -> str:
     return f"{run_id}-{batch:04d}"
 
 
+def _packed(path: str) -> str:
+    return f"{path.rstrip('/')}-packed"
+
+
+def _with_packed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    own, packed = (read_parquet_or_empty(spark, x, schema).select(schema.names) for x in (path, _packed(path)))
+    return own.unionByName(packed)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_or_empty(spark, path, LEDGER)
+    return _with_packed(spark, path, LEDGER)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_or_empty(spark, path, STORED_MENTION)
+    return _with_packed(spark, path, STORED_MENTION)
+
+
+def take_over_ledger(ledger: DataFrame, path: str) -> None:
+    """Make the rows of an existing ledger part of the one at ``path``, which has none taken over yet."""
+    ledger.select(*LEDGER_COLUMNS).write.parquet(_packed(path))
+
+
+def replace_output(mentions: DataFrame, paths: RunPaths) -> None:
+    """Replace the stored mentions of every batch in ``mentions``, which holds all batches that have any stored."""
+    spark = mentions.sparkSession
+    own = read_parquet_or_empty(spark, paths.ledger, LEDGER).select("batch_id")
+    packed = read_parquet_or_empty(spark, _packed(paths.ledger), LEDGER).select("batch_id").join(own, "batch_id", "left_anti").distinct()
+    write_batches(mentions.join(packed, "batch_id", "left_anti"), paths.output)
+    pack = F.pmod(F.xxhash64("batch_id"), F.lit(PACKS)).cast("int")
+    _replace_folders(mentions.join(packed, "batch_id", "left_semi").withColumn("pack", pack), "pack", _packed(paths.output))
 
 
 def committed_output(spark: SparkSession, paths: RunPaths) -> DataFrame:
@@ -119,12 +145,11 @@ def write_batches(df: DataFrame, path: str) -> None:
 
     A batch has a fixed number of notes, so one task can write it, into one file.
     """
-    (
-        df.repartition("batch_id").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    _replace_folders(df, "batch_id", path)
+
+
+def _replace_folders(df: DataFrame, key: str, path: str) -> None:
+    df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
 
 
 def work_list(
@@ -207,10 +232,13 @@ def run_incremental(
 
 
 def _by_wave(mentions: DataFrame, batches_per_job: int) -> DataFrame:
-    """``mentions`` stored in a folder for each wave of batches, so that a wave reads its own only."""
+    """``mentions`` stored in a folder for each wave of batches, so that a wave reads its own only.
+
+    A wave's mentions are dealt over many files, as each file is scored in one task.
+    """
     spark, path = mentions.sparkSession, scratch_path(mentions.sparkSession, "extracted-mentions")
     placed = mentions.withColumn("wave", F.floor(F.col("batch_no") / batches_per_job).cast("long"))
-    placed.repartition("batch_no").write.partitionBy("wave").parquet(path)
+    placed.repartition(default_partitions(spark), "doc_id").write.partitionBy("wave").parquet(path)
     return spark.read.schema(placed.schema).parquet(path)
 
 

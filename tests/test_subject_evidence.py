@@ -119,3 +119,21 @@ def test_notes_with_a_mention_that_cannot_be_scored_stay_as_they_were(spark, tmp
     adopt_rules(spark, revised, paths, lambda df: df.withColumns({"prediction": F.lit(None).cast("string"), "probability": F.lit(None).cast("double")}))
     after = sorted((r.doc_id, r.matched_term) for r in inc.committed_output(spark, paths).collect())
     assert after == [x for x in before if x[0] == 4]
+
+
+def test_many_small_batches_taken_over_make_few_folders(spark, tmp_path):
+    paths, inputs = _paths(tmp_path, spark, with_ledger=False), _inputs(spark)
+    rows = [(doc, 12, 500, "503", DAY, f"old-{doc:04d}") for doc in [5, *range(1000, 1300)]]
+    inc.take_over_ledger(spark.createDataFrame(rows, inc.LEDGER), paths.ledger)
+    inc.run_incremental(spark, inputs, paths, "r1", _scorer)
+    ledger = sorted((r.doc_id, r.batch_id) for r in inc.read_ledger(spark, paths.ledger).collect())
+    assert ledger == sorted([(r[0], r[5]) for r in rows] + [(doc, "r1-0000") for doc in (1, 2, 4, 6)])
+
+    def stored():
+        return sorted((r.doc_id, r.matched_term, r.batch_id) for r in inc.committed_output(spark, paths).collect())
+
+    adopt_rules(spark, replace(inputs, rule_lines=rule_lines_df(spark, (r"(?i)\b(elm|match)\b@word",))), paths, _scorer)
+    assert stored() == [(4, "elm", "r1-0000"), (5, "match", "old-0005")]
+    adopt_rules(spark, replace(inputs, rule_lines=rule_lines_df(spark, (r"(?i)\belm\b@word",))), paths, _scorer)
+    assert stored() == [(4, "elm", "r1-0000")]
+    assert len({f.parent for f in tmp_path.rglob("*.parquet") if "run" not in f.parts}) < 10
