@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mentionflow.functions.text import collapse_whitespace, instance_id
-from mentionflow.operators.rule_words import letter_tree, may_match_empty, required_words, rules_by_word
+from mentionflow.operators.rule_words import any_word, may_match_empty, required_words, rules_by_word
 from mentionflow.sources.lists import Rule
 
 log = logging.getLogger(__name__)
@@ -169,7 +169,7 @@ def _suspect(sentence: Column, rule: Rule) -> Column:
 def possible_rules(sentence: Column, required: dict[int, set[str]]) -> Column:
     """Ids of the rules of which ``sentence`` holds a required word."""
     by_word = rules_by_word(required)
-    tree = letter_tree(set(by_word))
+    tree = any_word(set(by_word))
     ids = F.create_map(*(x for word, rules in by_word.items() for x in (F.lit(word), F.array(*map(F.lit, rules)))))
     words = F.array_distinct(F.regexp_extract_all(F.lower(sentence), F.lit(f"(?=({tree}))"), 1))
     found = F.flatten(F.transform(words, lambda word: F.element_at(ids, word)))
@@ -194,7 +194,7 @@ class RuleGuards:
 
     def any_in_note(self, text: Column) -> Column:
         """False only where no sentence of ``text`` has a match. A rule that needs no word may match in any note."""
-        return F.lit(True) if self.free or not self.required else F.lower(text).rlike(letter_tree(set(rules_by_word(self.required))))
+        return F.lit(True) if self.free or not self.required else F.lower(text).rlike(any_word(set(rules_by_word(self.required))))
 
     def any_rule(self, sentence: Column) -> Column:
         """False only where no rule matches."""

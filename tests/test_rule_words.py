@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from mentionflow.operators.matching import RuleGuards
-from mentionflow.operators.rule_words import letter_tree, required_words, rules_by_word
+from mentionflow.operators.rule_words import any_word, letter_tree, required_words, rules_by_word
 from mentionflow.sources.lists import Rule
 
 
@@ -61,3 +61,12 @@ def test_guards_let_every_match_through(spark):
         want = [row[f"plain_{r.rule_id}"] for r in rules]
         assert [row[f"with_{r.rule_id}"] for r in rules] == want, row.sentence
         assert row.any_rule or not any(want)
+
+
+def test_any_word_tells_places_by_their_first_characters(spark):
+    words = {"oak", "oa-k", "el]m", "^sh\\", "a&&b", "é\U0001F600n"}
+    texts = ["an oak", "oa-k", "xel]m", "^sh\\", "a&&b", "é\U0001F600n", "oa k elm", "", "sh"]
+    pattern = any_word(words)
+    assert pattern.startswith("(?=[") and any_word({"a", "oak"}).startswith("(?=[ao])") and any_word({""}) == any_word(set()) == "(?!)"
+    found = spark.createDataFrame([(t,) for t in texts], "t string").where(F.col("t").rlike(pattern)).collect()
+    assert {r.t for r in found} == {t for t in texts if any(w in t for w in words)}
