@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import html
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mentionflow.functions.html import HIGHLIGHT_CLOSE, HIGHLIGHT_OPEN
 from mentionflow.operators.ordering import grouped_positions
 
+NOTES_AT_ONCE = 100
+
 
 def highlighted_runs(mentions: DataFrame) -> DataFrame:
     """For each note its mentions' number and the longest runs of characters that they cover.
@@ -39,11 +41,23 @@ def highlight(text: str, starts, ends) -> str:
     return f"<pre>{''.join(parts)}{html.escape(text[at:], quote=False)}</pre>"
 
 
-@pandas_udf(StringType())
-def highlighted_html(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+def with_highlights(notes: DataFrame) -> DataFrame:
+    """``notes`` with ``html`` in place of ``text, starts, ends``.
+
+    Spark hands over thousands of notes at once. Only a few at a time become Python texts, and their HTML goes back at once.
+    """
     # SQL's substring walks a text from its start each time, which is too slow for long notes with many runs.
-    return pd.Series([None if t is None else highlight(t, () if s is None else s, () if e is None else e)
-                      for t, s, e in zip(text, starts, ends)], dtype=object)
+    kept = [c for c in notes.columns if c not in ("text", "starts", "ends")]
+
+    def highlighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, NOTES_AT_ONCE):
+                part = batch.slice(at, NOTES_AT_ONCE)
+                rows = zip(*(part[c].to_pylist() for c in ("text", "starts", "ends")))
+                made = pa.array([None if t is None else highlight(t, s or (), e or ()) for t, s, e in rows], pa.string())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), made], names=[*kept, "html"])
+
+    return notes.mapInArrow(highlighted, StructType([*notes.select(kept).schema, StructField("html", StringType())]))
 
 
 def subject_charts(notes: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -59,6 +73,6 @@ def subject_charts(notes: DataFrame, mentions: DataFrame) -> DataFrame:
     numbered = grouped_positions(charted.select("subject_id", "entered_at", "doc_id").dropDuplicates(["doc_id"]), ["subject_id"],
                                  ["entered_at", "doc_id"], "note_no")
     texts = charted.select("doc_id", "note_title", "text").dropDuplicates(["doc_id"])
-    return texts.join(numbered, "doc_id").join(runs, "doc_id", "left").select(
+    return with_highlights(texts.join(numbered, "doc_id").join(runs, "doc_id", "left").select(
         "subject_id", F.col("note_no").cast("int").alias("note_no"), "doc_id", "note_title", "entered_at",
-        F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"), highlighted_html("text", "starts", "ends").alias("html"))
+        F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"), "text", "starts", "ends"))

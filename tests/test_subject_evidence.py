@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from mentionflow.operators.charts import subject_charts
+from mentionflow.operators.charts import NOTES_AT_ONCE, highlight, subject_charts, with_highlights
 from mentionflow.operators.copies import copied_mentions
 from mentionflow.operators.search import search_documents, search_variants
 from mentionflow.plans import incremental as inc
@@ -57,6 +57,17 @@ def test_charts_show_all_notes_of_subjects_with_mentions(notes, mentions):
             assert html.unescape(re.sub("<[^>]*>", "", r.html)) == texts[d]
 
 
+def test_few_notes_at_a_time_become_html(spark):
+    # made-up notes for the test, more than are turned into Python texts at once
+    day = F.lit(DAY)
+    rows = spark.range(0, 3 * NOTES_AT_ONCE + 1, numPartitions=1).select(
+        "id", day.alias("entered_at"), F.when(F.col("id") % 7 > 0, F.format_string("<%d> oak", "id")).alias("text"),
+        F.when(F.col("id") % 2 > 0, F.array(F.lit(0))).alias("starts"), F.when(F.col("id") % 2 > 0, F.array(F.lit(0))).alias("ends"))
+    assert list(with_highlights(rows).columns) == ["id", "entered_at", "html"]
+    found = {r.id: (r.entered_at, r.html) for r in with_highlights(rows).collect()}
+    assert found == {i: (DAY, highlight(f"<{i}> oak", [0] * (i % 2), [0] * (i % 2)) if i % 7 else None) for i in range(3 * NOTES_AT_ONCE + 1)}
+
+
 def test_copied_mentions_name_their_first_note(notes, mentions):
     found = sorted((r.doc_id, r.subject_id, r.source_doc_id, r.n_earlier) for r in copied_mentions(mentions, notes).collect())
     assert found == [(1, 7, 2, 1), (3, 7, 2, 2)]
