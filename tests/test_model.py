@@ -81,7 +81,7 @@ def test_early_stopping_fits_no_round_after_the_last(spark, monkeypatch):
     monkeypatch.setattr(md, "_classifier", lambda config, rounds: fitted.append(rounds) or classifier(config, rounds))
     run = md.train_with_early_stopping(train, valid, md.TrainingConfig("T", (1,) * 8, patience=2, max_rounds=12))
     assert len(run.losses) == 3
-    assert sorted(fitted) == list(range(1, len(run.losses) + 1))
+    assert fitted == [run.best_round] == [1]
 
 
 def test_decode_label_and_conform(spark):
