@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.pieces import PieceCodes
-from mentionflow.llm.tables import release_memory, table, worker_cache
+from mentionflow.llm.tables import map_small_frames, table, worker_cache
 
 #: How the rank files of this kind cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -162,18 +162,16 @@ def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", te
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        release_memory(keep=_codec)
         codes, split, vocabulary = _codec(shared.value, pattern)
-        for batch in batches:
-            for start in range(0, len(batch), 250):
-                part = batch.iloc[start:start + 250]
-                ids = list(codes.texts(split, part["text"].tolist()))
-                decoded = [b"".join(map(vocabulary.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]
-                yield pd.DataFrame({"id": part["id"], "ids": ids, "decoded": decoded})
+        for part in batches:
+            ids = list(codes.texts(split, part["text"].tolist()))
+            decoded = [b"".join(map(vocabulary.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]
+            yield pd.DataFrame({"id": part["id"], "ids": ids, "decoded": decoded})
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(encode, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_col)
+    encoded = map_small_frames(rows, encode, f"id {kind}, ids binary, decoded binary", rows=250, keep=_codec)
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:

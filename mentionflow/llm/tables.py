@@ -59,10 +59,12 @@ def small_batches(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[
             yield batch.iloc[start:start + rows]
 
 
-def map_small_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 500) -> DataFrame:
+def map_small_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 500,
+                     keep: Callable | None = None) -> DataFrame:
     """Like ``DataFrame.mapInPandas``, but only ``rows`` rows at a time become Python objects.
 
-    Spark hands over thousands of rows at once; as Arrow data they take a fraction of the memory.
+    Spark hands over thousands of rows at once; as Arrow data they take a fraction of the memory. A worker that
+    waits for its next task holds no more than the cache ``keep``.
     """
     names = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -72,8 +74,9 @@ def map_small_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]],
                 yield batch.slice(start, rows).to_pandas()
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+        release_memory(keep)
         for frame in function(frames(batches)):
             yield pa.RecordBatch.from_pandas(frame, schema=names, preserve_index=False)
+        release_memory(keep)
 
     return df.mapInArrow(mapped, schema)
