@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,9 @@ from mentionflow.llm.pieces import PieceCodes
 from mentionflow.llm.tables import table, worker_cache
 from mentionflow.session import scratch_path
 
-#: White space for Python's ``str.split`` but not for the tokenizers library.
+#: White space for Arrow but not for the tokenizers library.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
-MARKS = tuple(".,;:!?")
-
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
     """The byte planes of unsigned 32-bit ids, lowest byte first, or their 32 bit planes."""
@@ -71,13 +70,13 @@ def _encoder(model: str, by_word: bool):
     ends[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def encode_words(words: list[str]) -> list[bytes]:
-        """Words of letters, also before a punctuation mark, are encoded many at a time and told apart by the tokens that end a word."""
+        """Words of letters, also before punctuation marks, are encoded many at a time and told apart by the tokens that end a word."""
         codes = {}
-        plain = [w for w in words if suffix and (w.isalpha() or (w[-1:] in MARKS and w[:-1].isalpha()))]
+        plain = [w for w in words if suffix and w.rstrip(punctuation).isalpha()]
         groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         for group, found in zip(groups, encode([" ".join(g) for g in groups])):
             after = np.flatnonzero(ends[np.frombuffer(found, "<u4")]) + 1
-            last = np.cumsum([2 - w.isalpha() for w in group])  # a mark is a word of its own
+            last = np.cumsum([2 - w.isalpha() for w in group])  # the marks after a word are one of their own
             if len(after) == last[-1]:  # else a letter of theirs ends words
                 after = after[last - 1]
                 codes.update(zip(group, (found[4 * a:4 * b] for a, b in zip([0, *after.tolist()], after.tolist()))))
@@ -86,7 +85,14 @@ def _encoder(model: str, by_word: bool):
         return [codes[w] for w in words]
 
     codes = PieceCodes(encode_words)
-    return lambda texts: list(codes.texts(lambda t: [t] if SEPARATORS.search(t) else t.split(), texts))
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        found = list(codes.spaced(texts))
+        for i in [i for i, text in enumerate(texts) if SEPARATORS.search(text)]:
+            found[i] = encode(texts[i:i + 1])[0]
+        return found
+
+    return encode_texts
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int, id_col: str = "doc_id",
